@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analyses
+from salesmart.plans import analyses, reports
 from salesmart.plans.star import Star
 
 
@@ -56,3 +56,133 @@ def cohort_retention_full(spark: SparkSession, folder: str) -> DataFrame:
 def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Load summary: revenue, transactions, ticket, revenue before and from 2024."""
     return analyses.sales_summary(Star.from_raw(spark, folder))
+
+
+def core_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Additive and ratio report measures for every calendar month."""
+    return reports.core_measures_by_month(Star.from_raw(spark, folder))
+
+
+def time_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Period-to-date, previous-month and last-year revenue per calendar month."""
+    return reports.time_measures_by_month(Star.from_raw(spark, folder))
+
+
+def revenue_to_date_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue with to-date totals and last year's year-to-date."""
+    return reports.revenue_to_date_daily(Star.from_raw(spark, folder))
+
+
+def agent_year_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent and year: revenue, monthly mean, target and attainment."""
+    return reports.agent_year_attainment(Star.from_raw(spark, folder))
+
+
+def cancellation_rate_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled share of each agent's current sales."""
+    return reports.cancellation_rate_by_agent(Star.from_raw(spark, folder))
+
+
+def units_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed units and revenue per category and month."""
+    return reports.units_by_category_month(Star.from_raw(spark, folder))
+
+
+def margin_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, cost, margin and margin ratio per category and year."""
+    return reports.margin_by_category_year(Star.from_raw(spark, folder))
+
+
+def sliced_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures under the report's year, quarter, category and zone slicers."""
+    return reports.sliced_measures(Star.from_raw(spark, folder))
+
+
+def exec_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Executive cards: revenue, transactions, ticket, margin ratio, buyers."""
+    return reports.exec_kpis(Star.from_raw(spark, folder))
+
+
+def exec_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue next to the same month a year earlier."""
+    return reports.exec_monthly_trend(Star.from_raw(spark, folder))
+
+
+def exec_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per product category, largest first."""
+    return reports.exec_by_category(Star.from_raw(spark, folder))
+
+
+def exec_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per agent zone."""
+    return reports.exec_by_zone(Star.from_raw(spark, folder))
+
+
+def exec_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, year-on-year ratio and margin ratio per year."""
+    return reports.exec_by_year(Star.from_raw(spark, folder))
+
+
+def agent_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent matrix with subtotals, dense rank and attainment band."""
+    return reports.agent_matrix(Star.from_raw(spark, folder))
+
+
+def agent_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per agent with the mean monthly target as reference."""
+    return reports.agent_vs_target(Star.from_raw(spark, folder))
+
+
+def attainment_gauge(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall target attainment with the gauge scale."""
+    return reports.attainment_gauge(Star.from_raw(spark, folder))
+
+
+def product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by category and subcategory with subtotals."""
+    return reports.product_hierarchy(Star.from_raw(spark, folder))
+
+
+def price_vs_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: list price, margin ratio and revenue."""
+    return reports.price_vs_margin(Star.from_raw(spark, folder))
+
+
+def top_ten_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten product names with the most revenue, ties kept."""
+    return reports.top_ten_products(Star.from_raw(spark, folder))
+
+
+def customer_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer cards: buyers, revenue per buyer, cancellation rate."""
+    return reports.customer_kpis(Star.from_raw(spark, folder))
+
+
+def customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and buyers per customer segment."""
+    return reports.customers_by_segment(Star.from_raw(spark, folder))
+
+
+def customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer region."""
+    return reports.customers_by_region(Star.from_raw(spark, folder))
+
+
+def customer_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, buyers and ticket per segment and region."""
+    return reports.customer_detail(Star.from_raw(spark, folder))
+
+
+def trend_ytd(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date revenue by month number, 2024 next to 2023."""
+    return reports.trend_ytd(Star.from_raw(spark, folder))
+
+
+def trend_mom(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-on-month ratio per calendar month, flagged when negative."""
+    return reports.trend_mom(Star.from_raw(spark, folder))
+
+
+def trend_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend cards for 2024: YTD revenue, YTD growth, MoM and YoY ratios."""
+    return reports.trend_kpis(Star.from_raw(spark, folder))
