@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analyses, reports
+from salesmart.plans import access, analyses, checks, extras, reports
 from salesmart.plans.star import Star
+from salesmart.sources.raw import read_physical
 
 
 def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,3 +187,108 @@ def trend_mom(spark: SparkSession, folder: str) -> DataFrame:
 def trend_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Trend cards for 2024: YTD revenue, YTD growth, MoM and YoY ratios."""
     return reports.trend_kpis(Star.from_raw(spark, folder))
+
+
+def agent_monthly_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent and month: revenue, target attainment and rank in the zone."""
+    return extras.agent_monthly_attainment(Star.from_raw(spark, folder))
+
+
+def category_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of completed revenue in every month."""
+    return extras.category_monthly_share(Star.from_raw(spark, folder))
+
+
+def top_products_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best products of each agent zone, ties kept."""
+    return extras.top_products_by_zone(Star.from_raw(spark, folder))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, revenue known at the month's close versus now, and late sales."""
+    return extras.month_close_restatement(Star.from_raw(spark, folder))
+
+
+def approx_unique_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per month."""
+    return extras.approx_unique_customers_by_month(Star.from_raw(spark, folder))
+
+
+def approx_value_quartile_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated customer-value quartile boundaries."""
+    return extras.approx_value_quartile_cuts(Star.from_raw(spark, folder))
+
+
+def rfm_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM scores and segments of every customer at each month end."""
+    return extras.rfm_monthly_snapshots(Star.from_raw(spark, folder))
+
+
+def rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers moving between RFM segments from end 2023 to end 2024."""
+    return extras.rfm_segment_migration(Star.from_raw(spark, folder))
+
+
+def formatted_exec_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Executive cards as Argentine display text."""
+    return extras.formatted_exec_kpis(Star.from_raw(spark, folder))
+
+
+def measure_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """All 25 measures by agent zone and year with subtotals."""
+    return extras.measure_evaluation(Star.from_raw(spark, folder))
+
+
+def role_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, revenue and transactions each report role sees."""
+    return access.role_filter(Star.from_raw(spark, folder))
+
+
+def user_role_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's roles and the sales visible under their union."""
+    return access.user_role_filter(Star.from_raw(spark, folder))
+
+
+def role_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Filtered roles plus unassigned zones against the unrestricted revenue."""
+    return access.role_revenue_reconciliation(Star.from_raw(spark, folder))
+
+
+def role_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly growth analysis per report role."""
+    return access.role_monthly_growth(Star.from_raw(spark, folder))
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated primary keys in each raw table."""
+    return checks.primary_key_check(Star.from_raw(spark, folder))
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales with references missing from their dimension."""
+    return checks.foreign_key_check(Star.from_raw(spark, folder))
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and published rows per table."""
+    return checks.table_counts(Star.from_raw(spark, folder))
+
+
+def discount_tier_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales whose discount is not their volume tier."""
+    return checks.discount_tier_audit(Star.from_raw(spark, folder))
+
+
+def line_pricing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales whose price or amount breaks the pricing rule."""
+    return checks.line_pricing_audit(Star.from_raw(spark, folder))
+
+
+def sale_zone_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales whose zone is not their agent's zone."""
+    return checks.sale_zone_audit(Star.from_raw(spark, folder))
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared-type, null and text-length counts for every raw column."""
+    return checks.conform_schema({t: read_physical(spark, folder, t) for t in checks.CONFORM_TABLES})

@@ -34,28 +34,31 @@ def completed(star: Star) -> DataFrame:
 
 # ---------------------------------------------------------------- monthly growth
 
-def monthly_growth(star: Star, first: str | None = None, last: str | None = None) -> DataFrame:
+def monthly_growth(star: Star, first: str | None = None, last: str | None = None,
+                   partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Monthly revenue, transactions, buyers and ticket with MoM and YoY change.
 
     One row per month with completed sales in [first, last]. The comparison
     looks back 1 and 12 *output rows*, so a month without sales shifts it.
+    ``partition_by`` runs the analysis per group (for example per role).
     """
     first = first or star.calendar_start
     last = last or star.calendar_end
     sales = completed(star).where(in_range("sale_date", first, last))
-    months = sales.groupBy(year_month("sale_date").alias("year_month")).agg(
+    months = sales.groupBy(*partition_by, year_month("sale_date").alias("year_month")).agg(
         F.sum("amount").alias("_revenue"),
         F.count(F.lit(1)).alias("transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("amount").alias("_amount_sum"),
         F.count("amount").alias("_amount_rows"),
     )
-    # One row per month: a bounded input, so an unpartitioned window is fine.
-    w = Window.orderBy("year_month")
+    # One row per month (and group): a bounded input per window partition.
+    w = Window.partitionBy(*partition_by).orderBy("year_month")
     prev = F.lag("_revenue", 1).over(w)
     prev12 = F.lag("_revenue", 12).over(w)
     month = F.substring("year_month", 6, 2).cast("int")
     return months.select(
+        *partition_by,
         "year_month",
         month_name(month).alias("month_name"),
         F.substring("year_month", 1, 4).cast("int").alias("year"),
@@ -66,7 +69,7 @@ def monthly_growth(star: Star, first: str | None = None, last: str | None = None
         round_int(prev).alias("prev_month_revenue"),
         pct_change("_revenue", prev).alias("mom_pct"),
         pct_change("_revenue", prev12).alias("yoy_pct"),
-    ).orderBy("year_month")
+    ).orderBy(*partition_by, "year_month")
 
 
 # ---------------------------------------------------------------- agent ranking
