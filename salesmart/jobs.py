@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import access, analyses, checks, extras, reports
+from salesmart.plans import access, analyses, checks, extras, loading, reports
 from salesmart.plans.star import Star
+from salesmart.session import work_folder
 from salesmart.sources.raw import read_physical
 
 
@@ -292,3 +293,32 @@ def sale_zone_audit(spark: SparkSession, folder: str) -> DataFrame:
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Declared-type, null and text-length counts for every raw column."""
     return checks.conform_schema({t: read_physical(spark, folder, t) for t in checks.CONFORM_TABLES})
+
+
+def star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw exports, check them and publish the star; returns the published fact.
+
+    State lives below the session's shared checkpoint folder, one folder per
+    input folder, so a rerun replaces the same tables.
+    """
+    root = work_folder(spark, f"star_load-{loading.source_tag(folder)}")
+    return loading.load(Star.from_raw(spark, folder), root)
+
+
+def star_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the five star tables in the ``salesmart_star`` namespace; counts read back."""
+    location = work_folder(spark, "catalog/salesmart_star.db")
+    return loading.publish_star(Star.from_raw(spark, folder), "salesmart_star", location)
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star's tables as report-dialect CSV and verify the round trip."""
+    root = work_folder(spark, f"csv_export-{loading.source_tag(folder)}")
+    return loading.export_csv(Star.from_raw(spark, folder), root)
+
+
+def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every pending daily export batch to the merged fact; returns the merged fact."""
+    root = work_folder(spark, f"sales_merge-{loading.source_tag(folder)}")
+    source = Star.from_raw(spark, folder).raw["sale_facts"]
+    return loading.merge_batches(spark, source, root)

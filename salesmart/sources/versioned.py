@@ -1,0 +1,64 @@
+"""Tables replaced by versions, with a commit log of what each version applied.
+
+A new version is written to its own folder; only then is a one-row commit
+record written that names the version and the input batches it applied.
+Readers follow the latest commit, so a job stopped mid-write leaves the
+previous version in force, and a rerun rewrites the unfinished version.
+Every path lives in the shared folder, so any executor or a restarted
+driver sees the same state.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_LOG = "_commits"
+
+
+class VersionedTables:
+    """One or more named datasets committed together as numbered versions."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(os.path.join(self.root, _LOG))
+        except AnalysisException:
+            return None
+
+    def state(self) -> tuple[int, set[str]]:
+        """(latest committed version, every batch applied so far); (0, {}) when empty."""
+        log = self._log()
+        if log is None:
+            return 0, set()
+        # The log holds one row per commit: small by construction.
+        rows = log.select("version", "batches").collect()
+        if not rows:
+            return 0, set()
+        applied = {b for r in rows for b in r["batches"]}
+        return max(r["version"] for r in rows), applied
+
+    def read(self, name: str, version: int | None = None) -> DataFrame | None:
+        if version is None:
+            version, _ = self.state()
+        if version == 0:
+            return None
+        return self.spark.read.parquet(os.path.join(self.root, f"v={version}", name))
+
+    def commit(self, datasets: dict[str, DataFrame], batches: list[str]) -> int:
+        """Write every dataset as the next version, then record the commit."""
+        version, _ = self.state()
+        nxt = version + 1
+        for name, df in datasets.items():
+            df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={nxt}", name))
+        record = self.spark.createDataFrame(
+            [(nxt, batches)], "version int, batches array<string>"
+        ).withColumn("committed_at", F.current_timestamp())
+        record.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, _LOG, f"commit={nxt}"))
+        return nxt
