@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import access, analyses, checks, extras, loading, reports
+from salesmart.plans import access, analyses, checks, extras, loading, reports, samples
 from salesmart.plans.star import Star
 from salesmart.session import work_folder
 from salesmart.sources.raw import read_physical
@@ -322,3 +322,28 @@ def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, f"sales_merge-{loading.source_tag(folder)}")
     source = Star.from_raw(spark, folder).raw["sale_facts"]
     return loading.merge_batches(spark, source, root)
+
+
+def segment_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer draw weights from segment, summing to one."""
+    return samples.segment_weights(Star.from_raw(spark, folder))
+
+
+def weighted_sale_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers drawn with replacement in proportion to segment weight."""
+    return samples.weighted_sale_sample(Star.from_raw(spark, folder))
+
+
+def weighted_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales with a payment type drawn from fixed shares."""
+    return samples.weighted_label(Star.from_raw(spark, folder))
+
+
+def conditional_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a segment drawn from their region's mix."""
+    return samples.conditional_label(Star.from_raw(spark, folder))
+
+
+def uniform_jitter(spark: SparkSession, folder: str) -> DataFrame:
+    """Product prices and dates with repeatable jitter."""
+    return samples.uniform_jitter(Star.from_raw(spark, folder))
