@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import access, analyses, checks, extras, loading, reports, samples
+from salesmart.plans import access, analyses, checks, extras, loading, refresh, reports, samples
 from salesmart.plans.star import Star
 from salesmart.session import work_folder
 from salesmart.sources.raw import read_physical
@@ -347,3 +347,9 @@ def conditional_label(spark: SparkSession, folder: str) -> DataFrame:
 def uniform_jitter(spark: SparkSession, folder: str) -> DataFrame:
     """Product prices and dates with repeatable jitter."""
     return samples.uniform_jitter(Star.from_raw(spark, folder))
+
+
+def report_datasets_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all eighteen report datasets for every role; rows per role and dataset."""
+    root = work_folder(spark, f"report_datasets-{loading.source_tag(folder)}")
+    return refresh.refresh_by_role(Star.from_raw(spark, folder), root)
