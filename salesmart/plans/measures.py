@@ -316,8 +316,13 @@ class _Request:
 
     # ---------------------------------------------------------------- all
 
-    def run(self) -> DataFrame:
-        rows = self.with_dimensions(self.reduced_fact())
+    def rows(self) -> DataFrame:
+        """The reduced fact with the needed dimension attributes joined."""
+        return self.with_dimensions(self.reduced_fact())
+
+    def run(self, rows: DataFrame | None = None) -> DataFrame:
+        """Evaluate; ``rows`` may be reduced rows shared with other requests of a finer grain."""
+        rows = self.rows() if rows is None else rows
         parts = [self.plain_measures(rows)]
         if self.time:
             parts.append(self.time_measures(rows))
@@ -435,9 +440,14 @@ def evaluate_levels(star: Star, measures: Sequence[str], levels: Sequence[tuple[
     all_by: list[str] = []
     for _, by in levels:
         all_by.extend(a for a in by if a not in all_by)
+    known = list(known)
+    # The fact is reduced once, at the finest grain; each level aggregates
+    # those same rows, so current versions are derived a single time.
+    finest = _Request(star, measures, all_by, filters or {}, known)
+    shared = finest.rows()
     frames = []
     for label, by in levels:
-        df = evaluate(star, measures, by, filters, known)
+        df = _Request(star, measures, by, filters or {}, known).run(shared)
         frames.append(df.select(F.lit(label).alias("level"),
                                 *[(F.col(a) if a in by else F.lit(None)).alias(a) for a in all_by],
                                 *measures))

@@ -22,6 +22,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Per-key top-k filters (such as each sale's newest version) are applied
+    # after the shuffle only. Keys here are near-unique, so a map-side top-k
+    # would sort every map partition for almost no reduction in shuffle size.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
