@@ -353,3 +353,18 @@ def report_datasets_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """Write all eighteen report datasets for every role; rows per role and dataset."""
     root = work_folder(spark, f"report_datasets-{loading.source_tag(folder)}")
     return refresh.refresh_by_role(Star.from_raw(spark, folder), root)
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue, transactions and share per payment type."""
+    return extras.payment_mix(Star.from_raw(spark, folder))
+
+
+def load_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale month: sales exported late and their delay in days."""
+    return extras.load_latency_by_month(Star.from_raw(spark, folder))
+
+
+def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue, transactions and ticket per weekday."""
+    return extras.weekday_revenue(Star.from_raw(spark, folder))

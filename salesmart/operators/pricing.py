@@ -87,3 +87,19 @@ def sale_zone_audit(sales: DataFrame, agents: DataFrame) -> DataFrame:
     return s.where(~F.col("zone").eqNullSafe(F.col("agent_zone"))).select(
         "sale_id", "agent_id", F.col("zone").alias("sale_zone"), "agent_zone"
     )
+
+
+def assemble_sales(lines: DataFrame, agents: DataFrame, prefix: str = "VT", width: int = 12) -> DataFrame:
+    """Sale rows from priced lines: a formatted id from ``line_id`` and the agent's zone.
+
+    ``lines`` carries line_id, sale_date, customer_id, product_id, agent_id,
+    quantity, unit_price, discount, amount, payment_type and status. The id
+    widens past ``width`` digits instead of truncating.
+    """
+    a = F.broadcast(agents.select("agent_id", "zone"))
+    out = lines.join(a, "agent_id", "left")
+    return out.select(
+        F.format_string(f"{prefix}%0{width}d", F.col("line_id").cast("long")).alias("sale_id"),
+        "sale_date", "customer_id", "product_id", "agent_id", "zone",
+        F.col("quantity").cast("smallint"), "unit_price", "discount", "amount", "payment_type", "status",
+    )

@@ -137,3 +137,24 @@ def weighted_sample(df: DataFrame, key: str, weight: str, n: int, seed: int,
     draws = draws.withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
     hit = draws.join(listed, "_bucket").where((F.col("_u") >= F.col("_low")) & (F.col("_u") < F.col("_high")))
     return hit.select("draw_id", key, *columns)
+
+
+# Month weight of sample sales, January first.
+MONTH_FACTORS = [0.70, 0.70, 0.80, 0.85, 0.88, 0.90, 0.80, 0.82, 0.88, 1.05, 1.25, 1.40]
+
+
+def date_weights(cal: DataFrame, by_month: Sequence[float] = MONTH_FACTORS,
+                 by_year: Mapping[int, float] | None = None, weekend: float = 0.0) -> DataFrame:
+    """Day weight = month factor x year factor x weekend factor, scaled to sum to 1.
+
+    ``cal`` needs ``date``; years missing from ``by_year`` weigh 1.
+    """
+    month = F.element_at(F.array(*[F.lit(float(x)) for x in by_month]), F.month("date"))
+    year = F.lit(1.0)
+    for y, f in (by_year or {}).items():
+        year = F.when(F.year("date") == y, F.lit(float(f))).otherwise(year)
+    day = F.when(F.weekday("date") >= 5, F.lit(float(weekend))).otherwise(F.lit(1.0))
+    w = cal.withColumn("_raw", month * year * day)
+    total = w.agg(F.sum("_raw").alias("_total"))
+    return w.crossJoin(F.broadcast(total)).withColumn("weight", F.col("_raw") / F.col("_total")) \
+        .drop("_raw", "_total")

@@ -198,3 +198,44 @@ def measure_evaluation(star: Star) -> DataFrame:
     ])
     return df.withColumn("year", F.col("year").cast("int")).orderBy("level", "zone", "year")
 
+
+
+def payment_mix(star: Star) -> DataFrame:
+    """Completed revenue, transactions and revenue share per payment type.
+
+    Labels that differ only in case or trailing spaces are one payment type,
+    shown with its most frequent spelling (alphabetically first on ties).
+    """
+    s = completed(star).withColumn("_key", F.lower(F.rtrim("payment_type")))
+    spellings = s.groupBy("_key", "payment_type").agg(F.count(F.lit(1)).alias("_n"))
+    label = spellings.groupBy("_key").agg(
+        F.min_by("payment_type", F.struct((-F.col("_n")).alias("n"), F.col("payment_type").alias("p")))
+        .alias("label"))
+    totals = s.groupBy("_key").agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+    mix = totals.join(F.broadcast(label), totals["_key"].eqNullSafe(label["_key"]), "left").drop(label["_key"])
+    # One row per payment type: a handful of rows, so the share window is bounded.
+    share = ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
+    return mix.select(F.col("label").alias("payment_type"), F.col("revenue").cast(MONEY).alias("revenue"),
+                      F.col("transactions").cast("bigint").alias("transactions"),
+                      share.alias("revenue_share")).orderBy(F.col("revenue").desc_nulls_last(), "payment_type")
+
+
+def load_latency_by_month(star: Star) -> DataFrame:
+    """Per sale month: current sales, sales first exported after their sale day, and delay in days."""
+    first = star.raw["sale_facts"].groupBy("sale_id").agg(F.min("loaded_at").alias("_first"))
+    cur = star.sales.select("sale_id", "sale_date").join(first, "sale_id")
+    delay = F.datediff(F.to_date("_first"), F.col("sale_date"))
+    start, end = star.calendar_start[:7], star.calendar_end[:7]
+    out = cur.groupBy(year_month("sale_date").alias("year_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sales"),
+        F.count_if(delay >= 1).cast("bigint").alias("late_sales"),
+        F.avg(delay).cast("double").alias("avg_delay_days"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )
+    return out.where(F.col("year_month").between(start, end)).orderBy("year_month")
+
+
+def weekday_revenue(star: Star) -> DataFrame:
+    """Completed revenue, transactions and mean ticket per weekday (Monday 0) over the calendar."""
+    df = evaluate(star, ["revenue", "transactions", "avg_ticket"], by=["weekday", "weekday_name"])
+    return df.withColumn("weekday", F.col("weekday").cast("int")).orderBy("weekday")
