@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import access, analyses, checks, extras, loading, refresh, reports, samples
+from salesmart.plans import access, analyses, checks, extras, loading, refresh, reports, samples, steps
 from salesmart.plans.star import Star
 from salesmart.session import work_folder
 from salesmart.sources.raw import read_physical
@@ -368,3 +368,238 @@ def load_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue, transactions and ticket per weekday."""
     return extras.weekday_revenue(Star.from_raw(spark, folder))
+
+
+def project_computed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale with computed columns: month key, line value and a completed flag."""
+    return steps.project_computed(Star.from_raw(spark, folder))
+
+
+def filter_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales that are completed."""
+    return steps.filter_status(Star.from_raw(spark, folder))
+
+
+def filter_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales with quantity 5..19 in months 2024-01..2024-06 (inclusive ranges)."""
+    return steps.filter_range(Star.from_raw(spark, folder))
+
+
+def filter_boolean(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed sales above 100,000, or any sale stored with zone Sur or Oeste."""
+    return steps.filter_boolean(Star.from_raw(spark, folder))
+
+
+def cte_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose completed revenue beats the mean month: the monthly table is read twice."""
+    return steps.cte_reuse(Star.from_raw(spark, folder))
+
+
+def scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's last purchase and days since, against the latest completed sale date of all."""
+    return steps.scalar_subquery(Star.from_raw(spark, folder))
+
+
+def slicer_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed sales passing the slicers year 2024, quarter 4, category Insumos, agent zone Sur or Oeste."""
+    return steps.slicer_filter(Star.from_raw(spark, folder))
+
+
+def join_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed sales joined to their product and calendar day."""
+    return steps.join_dimension(Star.from_raw(spark, folder))
+
+
+def join_preaggregated(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per agent and month, joined to the agent after aggregating."""
+    return steps.join_preaggregated(Star.from_raw(spark, folder))
+
+
+def join_own_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each completed sale with its customer's first completed purchase date."""
+    return steps.join_own_aggregate(Star.from_raw(spark, folder))
+
+
+def left_self_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue of each 2024 month next to the same month of 2023 (null when absent)."""
+    return steps.left_self_join(Star.from_raw(spark, folder))
+
+
+def star_filter_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every agent with its completed revenue on category Insumos; the product filter narrows sales only."""
+    return steps.star_filter_propagation(Star.from_raw(spark, folder))
+
+
+def related_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each completed sale with its product's current unit cost and line cost (null when unknown)."""
+    return steps.related_lookup(Star.from_raw(spark, folder))
+
+
+def group_by_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per year and quarter, grouped on expressions of the sale date."""
+    return steps.group_by_expression(Star.from_raw(spark, folder))
+
+
+def agg_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: completed revenue and the sum of quantity x unit cost."""
+    return steps.agg_sum(Star.from_raw(spark, folder))
+
+
+def agg_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of current sales: rows, rows with a customer, rows with an amount."""
+    return steps.agg_count(Star.from_raw(spark, folder))
+
+
+def agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of completed sales: exact distinct customers, products and agents."""
+    return steps.agg_count_distinct(Star.from_raw(spark, folder))
+
+
+def agg_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer segment: mean completed amount per row and mean completed value per buyer."""
+    return steps.agg_avg(Star.from_raw(spark, folder))
+
+
+def agg_min_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: first and last completed purchase date."""
+    return steps.agg_min_max(Star.from_raw(spark, folder))
+
+
+def agg_global(spark: SparkSession, folder: str) -> DataFrame:
+    """One row over all completed sales: revenue, rows and distinct buyers."""
+    return steps.agg_global(Star.from_raw(spark, folder))
+
+
+def agg_two_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent: mean and best month of completed revenue (agent-month sums, then per agent)."""
+    return steps.agg_two_level(Star.from_raw(spark, folder))
+
+
+def agg_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of current sales: completed revenue, cancelled revenue and pending rows."""
+    return steps.agg_filtered(Star.from_raw(spark, folder))
+
+
+def agg_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue by category and subcategory with rollup subtotals and grouping level."""
+    return steps.agg_subtotals(Star.from_raw(spark, folder))
+
+
+def window_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly completed revenue with the values 1 and 12 rows earlier (one row per month: bounded)."""
+    return steps.window_lag(Star.from_raw(spark, folder))
+
+
+def window_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents ranked by completed revenue, gaps after ties (48 agents: bounded)."""
+    return steps.window_rank(Star.from_raw(spark, folder))
+
+
+def window_rank_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Products ranked by completed revenue within their category."""
+    return steps.window_rank_partitioned(Star.from_raw(spark, folder))
+
+
+def window_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents dense-ranked by completed revenue rounded to whole pesos."""
+    return steps.window_dense_rank(Star.from_raw(spark, folder))
+
+
+def window_ntile(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers in four value buckets (1 = highest), ties broken by customer id; no single-task window."""
+    return steps.window_ntile(Star.from_raw(spark, folder))
+
+
+def window_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of completed revenue (one row per category: bounded)."""
+    return steps.window_share(Star.from_raw(spark, folder))
+
+
+def window_over_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per customer segment next to the grand total of the segment sums."""
+    return steps.window_over_aggregate(Star.from_raw(spark, folder))
+
+
+def window_running_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly completed revenue with a running total that restarts each year."""
+    return steps.window_running_sum(Star.from_raw(spark, folder))
+
+
+def sort_multi_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Agents with sales ordered by zone ascending, then completed revenue descending."""
+    return steps.sort_multi_key(Star.from_raw(spark, folder))
+
+
+def top_k_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """The k buyers with the most completed revenue in each customer region; ties stay."""
+    return steps.top_k_per_group(Star.from_raw(spark, folder))
+
+
+def top_n_by_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """The n buyers with the most completed revenue; ties at the cut stay."""
+    return steps.top_n_by_measure(Star.from_raw(spark, folder))
+
+
+def date_month_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's 'yyyy-MM' month key."""
+    return steps.date_month_key(Star.from_raw(spark, folder))
+
+
+def date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's year, quarter, month and day of month."""
+    return steps.date_parts(Star.from_raw(spark, folder))
+
+
+def date_week_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's ISO week, weekday (Monday 0) and weekend flag."""
+    return steps.date_week_parts(Star.from_raw(spark, folder))
+
+
+def date_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's Spanish month and weekday names."""
+    return steps.date_names(Star.from_raw(spark, folder))
+
+
+def string_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's quarter label ('Q1'..'Q4') and year-quarter label ('2024-Q4')."""
+    return steps.string_labels(Star.from_raw(spark, folder))
+
+
+def date_from_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's month start rebuilt from year and month."""
+    return steps.date_from_parts(Star.from_raw(spark, folder))
+
+
+def date_parse_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's export day (timestamp to date) and a due date 30 days after the sale."""
+    return steps.date_parse_shift(Star.from_raw(spark, folder))
+
+
+def date_diff_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's days from sale date to export day."""
+    return steps.date_diff_days(Star.from_raw(spark, folder))
+
+
+def date_diff_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer: whole months from first to last completed purchase."""
+    return steps.date_diff_months(Star.from_raw(spark, folder))
+
+
+def math_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: completed revenue rounded half up to 0, 1 and 2 places, and mean amount to 4."""
+    return steps.math_round(Star.from_raw(spark, folder))
+
+
+def math_safe_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent: revenue over monthly target (null for a zero or missing target) and change vs last month."""
+    return steps.math_safe_ratio(Star.from_raw(spark, folder))
+
+
+def case_when(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale's size band by amount; the first matching branch wins."""
+    return steps.case_when(Star.from_raw(spark, folder))
+
+
+def format_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: completed revenue as Argentine display text ('$ 1.234.568')."""
+    return steps.format_measures(Star.from_raw(spark, folder))

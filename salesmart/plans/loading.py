@@ -19,7 +19,6 @@ from salesmart.operators.versions import latest_per_key
 from salesmart.plans import checks
 from salesmart.plans.star import Star
 from salesmart.schema import SALES_COLUMNS, SALE_FACTS
-from salesmart.session import work_folder
 from salesmart.sources.catalog import publish
 from salesmart.sources.csv import read_csv, write_csv
 from salesmart.sources.versioned import VersionedTables

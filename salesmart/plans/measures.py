@@ -63,7 +63,6 @@ FACT_ATTRS = {"sale_zone": "zone", "payment_type": "payment_type", "status": "st
 # broadcasting them is safe at any data volume.
 FIXED_DIMENSIONS = ("products", "agents")
 
-BASE = ("revenue", "transactions", "unique_customers", "units_sold", "total_cost", "cancellation_rate")
 TIME = ("revenue_ytd", "revenue_mtd", "revenue_qtd", "revenue_prev_month", "revenue_last_year",
         "revenue_ytd_last_year")
 DERIVED: dict[str, tuple[str, ...]] = {

@@ -7,8 +7,6 @@ drops (inner join) or falls into a null group (left join).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.calendar import CALENDAR_END, CALENDAR_START, calendar
@@ -16,47 +14,77 @@ from salesmart.operators.versions import current_sales
 from salesmart.sources.raw import read_raw
 
 
-@dataclass
+class RawTables(dict):
+    """Raw exports of one folder, each opened on first use and then reused."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self.spark = spark
+        self.folder = folder
+
+    def __missing__(self, table: str) -> DataFrame:
+        df = read_raw(self.spark, self.folder, table)
+        self[table] = df
+        return df
+
+
 class Star:
-    """Five DataFrames and the raw tables they came from.
+    """Five DataFrames and the raw tables they come from.
 
     ``sales`` is the current version of every sale line with the flags
     ``is_completed`` and ``is_cancelled``. ``customers`` has one row per
-    ``customer_id``. All frames are lazy; nothing is read until an action.
+    ``customer_id``. All frames are lazy, and a raw export is opened only
+    when a job uses it.
     """
 
-    spark: SparkSession
-    sales: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    agents: DataFrame
-    calendar: DataFrame
-    raw: dict[str, DataFrame] = field(default_factory=dict)
-    calendar_start: str = CALENDAR_START
-    calendar_end: str = CALENDAR_END
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
+                 calendar_start: str = CALENDAR_START, calendar_end: str = CALENDAR_END,
+                 sales: DataFrame | None = None):
+        self.spark = spark
+        self.raw = raw
+        self.calendar_start = calendar_start
+        self.calendar_end = calendar_end
+        self._sales = sales
+        self._derived: dict[str, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, folder: str, start: str = CALENDAR_START,
                  end: str = CALENDAR_END) -> "Star":
-        """Build the star from the raw exports in ``folder``."""
-        raw = {name: read_raw(spark, folder, name) for name in
-               ("sale_facts", "customer_accounts", "product_catalog", "sales_agents", "role_members")}
-        return cls(
-            spark=spark,
-            sales=current_sales(raw["sale_facts"]),
-            customers=raw["customer_accounts"].dropDuplicates(["customer_id"]),
-            products=raw["product_catalog"],
-            agents=raw["sales_agents"],
-            calendar=calendar(spark, start, end),
-            raw=raw,
-            calendar_start=start,
-            calendar_end=end,
-        )
+        """The star over the raw exports in ``folder``."""
+        return cls(spark, RawTables(spark, folder), start, end)
 
     def with_sales(self, sales: DataFrame) -> "Star":
         """The same star over another set of sales (for example, one role's)."""
-        return Star(self.spark, sales, self.customers, self.products, self.agents,
-                    self.calendar, self.raw, self.calendar_start, self.calendar_end)
+        other = Star(self.spark, self.raw, self.calendar_start, self.calendar_end, sales)
+        other._derived = self._derived
+        return other
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
+
+    @property
+    def sales(self) -> DataFrame:
+        if self._sales is None:
+            self._sales = self._get("sales", lambda: current_sales(self.raw["sale_facts"]))
+        return self._sales
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers", lambda: self.raw["customer_accounts"].dropDuplicates(["customer_id"]))
+
+    @property
+    def products(self) -> DataFrame:
+        return self.raw["product_catalog"]
+
+    @property
+    def agents(self) -> DataFrame:
+        return self.raw["sales_agents"]
+
+    @property
+    def calendar(self) -> DataFrame:
+        return self._get("calendar", lambda: calendar(self.spark, self.calendar_start, self.calendar_end))
 
     @property
     def members(self) -> DataFrame:
