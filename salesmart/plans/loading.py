@@ -15,13 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.versions import latest_per_key
+from salesmart.operators.versions import SALES_BY_MONTH, latest_per_key
 from salesmart.plans import checks
 from salesmart.plans.star import Star
 from salesmart.schema import SALES_COLUMNS, SALE_FACTS
 from salesmart.sources.catalog import publish
 from salesmart.sources.csv import read_csv, write_csv
-from salesmart.sources.versioned import VersionedTables
+from salesmart.sources.versioned import VersionedTables, newest_versions
 
 SALE_COLUMNS = [f.name for f in SALE_FACTS.fields]
 
@@ -125,8 +125,11 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
     applying several pending batches in one commit gives the same table as
     applying them one by one in day order. ``max_batches`` bounds the
     batches per commit (the earliest first); ``only`` restricts to some days.
+
+    The merged fact is kept by sale month and a commit rewrites only the
+    months its batches touch (see ``newest_versions``).
     """
-    tables = VersionedTables(spark, root)
+    tables = VersionedTables(spark, root, {"sales": SALES_BY_MONTH})
     _, applied = tables.state()
     days = source.select(batch_day(F.col("loaded_at")).alias("day")).distinct()
     # One row per export day: bounded by the number of days in the data.
@@ -138,11 +141,7 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
     if pending:
         picked = spark.createDataFrame([(d,) for d in pending], "day string")
         batch = source.join(F.broadcast(picked), batch_day(source["loaded_at"]) == picked["day"], "left_semi")
-        current = tables.read("sales")
-        rows = batch if current is None else current.unionByName(batch)
-        merged = latest_per_key(rows.select(*SALE_COLUMNS))
-        tables.commit({"sales": merged}, batches=pending)
-    out = tables.read("sales")
-    if out is None:
-        return spark.createDataFrame([], SALE_FACTS)
-    return out
+        change = newest_versions(tables, "sales", latest_per_key(batch.select(*SALE_COLUMNS)),
+                                 key="sale_id", order="loaded_at")
+        tables.commit({"sales": change.rows}, batches=pending, replace={"sales": change.touched})
+    return tables.read("sales")

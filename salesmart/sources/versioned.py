@@ -6,29 +6,64 @@ Readers follow the latest commit, so a job stopped mid-write leaves the
 previous version in force, and a rerun rewrites the unfinished version.
 Every path lives in the shared folder, so any executor or a restarted
 driver sees the same state.
+
+A table declared partitioned (the current sales fact, by sale month) is
+not rewritten whole. A version writes only the partitions it changes, and
+its commit record carries the manifest: for every partition, the version
+whose folder holds it. The cost of a commit then follows the partitions a
+batch touches, not the size of the table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from salesmart.session import cut_lineage
 
 _LOG = "_commits"
+_LOG_SCHEMA = ("version int, batches array<string>, committed_at timestamp, "
+               "parts array<struct<dataset: string, part: string, version: int>>")
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table is split into separately versioned partitions."""
+
+    column: str      # folder name of the partition value, not stored in the files
+    expr: str        # SQL expression over a row giving its partition (never null)
+    schema: StructType
+
+
+@dataclass
+class Upsert:
+    """A planned replacement of rows by newer versions of the same keys."""
+
+    winners: DataFrame   # incoming rows newer than the stored ones
+    losers: DataFrame    # stored rows those winners replace
+    rows: DataFrame      # every row of the touched partitions after the change
+    touched: list[str]   # partitions the change rewrites
 
 
 class VersionedTables:
     """One or more named datasets committed together as numbered versions."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 partitioned: Mapping[str, Partitioning] | None = None):
         self.spark = spark
         self.root = root
+        self.partitioned = dict(partitioned or {})
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(os.path.join(self.root, _LOG))
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(self.root, _LOG))
         except AnalysisException:
             return None
 
@@ -44,21 +79,117 @@ class VersionedTables:
         applied = {b for r in rows for b in r["batches"]}
         return max(r["version"] for r in rows), applied
 
-    def read(self, name: str, version: int | None = None) -> DataFrame | None:
+    def manifest(self, version: int) -> dict[str, dict[str, int]]:
+        """Per partitioned dataset: partition -> version holding it, as of ``version``."""
+        log = self._log()
+        if log is None or version == 0:
+            return {}
+        # One row; its manifest is bounded by the number of partitions (months).
+        rows = log.where(F.col("version") == version).select("parts").collect()
+        out: dict[str, dict[str, int]] = {}
+        for entry in (rows[0]["parts"] or []) if rows else []:
+            out.setdefault(entry["dataset"], {})[entry["part"]] = entry["version"]
+        return out
+
+    def read(self, name: str, version: int | None = None,
+             parts: list[str] | None = None) -> DataFrame | None:
+        """A dataset as of ``version`` (default the latest).
+
+        A partitioned dataset is never None: before its first commit it is
+        empty. ``parts`` limits it to some partitions, read by path.
+        """
         if version is None:
             version, _ = self.state()
+        spec = self.partitioned.get(name)
+        if spec is not None:
+            held = self.manifest(version).get(name, {})
+            wanted = held if parts is None else {p: held[p] for p in parts if p in held}
+            if not wanted:
+                return self.spark.createDataFrame([], spec.schema)
+            paths = [self._part_path(name, spec, v, p) for p, v in sorted(wanted.items())]
+            return self.spark.read.schema(spec.schema).parquet(*paths)
         if version == 0:
             return None
         return self.spark.read.parquet(os.path.join(self.root, f"v={version}", name))
 
-    def commit(self, datasets: dict[str, DataFrame], batches: list[str]) -> int:
-        """Write every dataset as the next version, then record the commit."""
+    def _part_path(self, name: str, spec: Partitioning, version: int, part: str) -> str:
+        return os.path.join(self.root, f"v={version}", name, f"{spec.column}={part}")
+
+    def _written_parts(self, path: str, column: str) -> set[str]:
+        """Partitions present in a folder just written, from its file listing."""
+        try:
+            files = self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:
+            return set()
+        found = set()
+        for f in files:
+            for piece in f.split("/"):
+                if piece.startswith(column + "="):
+                    found.add(unquote(piece[len(column) + 1:]))
+        return found
+
+    def commit(self, datasets: dict[str, DataFrame], batches: list[str],
+               replace: Mapping[str, list[str]] | None = None) -> int:
+        """Write every dataset as the next version, then record the commit.
+
+        For a partitioned dataset, ``replace[name]`` lists the partitions the
+        given rows stand for; the rows must hold all of those partitions'
+        rows and nothing else. Other partitions stay where they are.
+        """
         version, _ = self.state()
+        manifest = self.manifest(version)
         nxt = version + 1
         for name, df in datasets.items():
-            df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={nxt}", name))
+            path = os.path.join(self.root, f"v={nxt}", name)
+            spec = self.partitioned.get(name)
+            if spec is None:
+                df.write.mode("overwrite").parquet(path)
+                continue
+            touched = set((replace or {}).get(name, []))
+            held = {p: v for p, v in manifest.get(name, {}).items() if p not in touched}
+            if touched:
+                (df.withColumn(spec.column, F.expr(spec.expr))
+                   .write.mode("overwrite").partitionBy(spec.column).parquet(path))
+                # A touched partition left without rows is dropped from the manifest.
+                held.update({p: nxt for p in self._written_parts(path, spec.column) & touched})
+            manifest[name] = held
+        entries = [(n, p, v) for n, held in manifest.items() for p, v in sorted(held.items())]
         record = self.spark.createDataFrame(
-            [(nxt, batches)], "version int, batches array<string>"
-        ).withColumn("committed_at", F.current_timestamp())
+            [(nxt, batches, entries)],
+            "version int, batches array<string>, "
+            "parts array<struct<dataset: string, part: string, version: int>>",
+        ).select("version", "batches", F.current_timestamp().alias("committed_at"), "parts")
         record.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, _LOG, f"commit={nxt}"))
         return nxt
+
+
+def newest_versions(tables: VersionedTables, name: str, incoming: DataFrame,
+                    key: str, order: str) -> Upsert:
+    """Plan replacing stored rows of a partitioned dataset by newer incoming versions.
+
+    ``incoming`` holds at most one row per ``key``. An incoming row wins when
+    its key is new or its ``order`` is greater than the stored row's (ties
+    keep the stored row). Only ``key``, ``order`` and the partition of the
+    stored rows are read to find what changes; full stored rows are read
+    only from the touched partitions: where winners go and where the rows
+    they replace lived (a version may move a row to another partition).
+    """
+    spec = tables.partitioned[name]
+    version, _ = tables.state()
+    current = tables.read(name, version)
+    cols = incoming.columns
+    old = current.select(F.col(key).alias("_o_key"), F.col(order).alias("_o_order"),
+                         F.expr(spec.expr).alias("_o_part"))
+    joined = incoming.join(old, incoming[key] == old["_o_key"], "left")
+    newer = F.col("_o_key").isNull() | (F.col(order) > F.col("_o_order"))
+    # Materialised once: the partition list and every later step see the same winners.
+    won = cut_lineage(joined.where(newer).withColumn("_part", F.expr(spec.expr)))
+    moved = won.select(F.col("_part").alias("p")).union(
+        won.where(F.col("_o_key").isNotNull()).select(F.col("_o_part").alias("p")))
+    # Distinct partitions (months): bounded by the calendar, not by the data.
+    touched = sorted(r["p"] for r in moved.distinct().collect())
+    winners = won.select(*cols)
+    before = tables.read(name, version, parts=touched)
+    losers = before.join(winners.select(key), key, "left_semi")
+    rows = before.join(winners.select(key), key, "left_anti").unionByName(winners)
+    return Upsert(winners=winners, losers=losers, rows=rows, touched=touched)

@@ -4,13 +4,16 @@ Sale versions arrive as Parquet files in export order. Each micro-batch is
 applied with ``foreachBatch``:
 
 1. the batch is reduced to its newest version per sale;
-2. the current fact's rows for those sales are looked up (a join on
-   ``sale_id``, never a scan of the whole history in the driver);
-3. versions newer than the stored ones win; for every winner, the old
-   version's contribution to each aggregate is retracted and the new one
-   added, so a sale later cancelled or repriced moves out of the totals;
-4. fact and aggregates are committed together as one new version, with
-   the micro-batch id in the commit log.
+2. the current fact's key, load time and month are joined to it on
+   ``sale_id`` to find which versions are newer than the stored ones;
+3. for every winner, the old version's contribution to each aggregate is
+   retracted and the new one added, so a sale later cancelled or repriced
+   moves out of the totals;
+4. the fact is kept by sale month: only the months where winners land or
+   the replaced versions lived are rewritten, and they are committed with
+   the aggregates as one new version, with the micro-batch id in the log.
+   The aggregates are keyed by day or by agent and month, so their size is
+   bounded by the calendar and the agent list, and they are rewritten whole.
 
 A replayed micro-batch (after a failure between write and checkpoint) finds
 its id in the log and is skipped, and the stream's checkpoint folder lets a
@@ -28,9 +31,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.labels import is_completed
 from salesmart.functions.numbers import MONEY
-from salesmart.operators.versions import latest_per_key
+from salesmart.operators.versions import SALES_BY_MONTH, latest_per_key
 from salesmart.schema import SALE_FACTS
-from salesmart.sources.versioned import VersionedTables
+from salesmart.sources.versioned import VersionedTables, newest_versions
 
 SALE_COLUMNS = [f.name for f in SALE_FACTS.fields]
 
@@ -77,7 +80,7 @@ class CurrentFactSink:
     """``foreachBatch`` target keeping the current fact and its rollups."""
 
     def __init__(self, spark: SparkSession, root: str, rollups: Sequence[Rollup] = ()):
-        self.tables = VersionedTables(spark, root)
+        self.tables = VersionedTables(spark, root, {"sales": SALES_BY_MONTH})
         self.rollups = list(rollups)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,26 +89,13 @@ class CurrentFactSink:
         if tag in applied:
             return
         incoming = latest_per_key(batch.select(*SALE_COLUMNS))
-        current = self.tables.read("sales")
-        if current is None:
-            winners, losers, fact = incoming, None, incoming
-        else:
-            old = current.select(*[F.col(c).alias(f"_o_{c}") for c in SALE_COLUMNS])
-            j = incoming.join(old, incoming["sale_id"] == old["_o_sale_id"], "left")
-            newer = F.col("_o_loaded_at").isNull() | (F.col("loaded_at") > F.col("_o_loaded_at"))
-            won = j.where(newer)
-            winners = won.select(*SALE_COLUMNS)
-            losers = won.where(F.col("_o_sale_id").isNotNull()).select(
-                *[F.col(f"_o_{c}").alias(c) for c in SALE_COLUMNS])
-            kept = current.join(winners.select("sale_id"), "sale_id", "left_anti")
-            fact = kept.unionByName(winners)
-        datasets = {"sales": fact}
+        change = newest_versions(self.tables, "sales", incoming, key="sale_id", order="loaded_at")
+        datasets = {"sales": change.rows}
         for rollup in self.rollups:
-            delta = _contributions(winners, rollup, 1)
-            if losers is not None:
-                delta = delta.unionByName(_contributions(losers, rollup, -1))
+            delta = _contributions(change.winners, rollup, 1).unionByName(
+                _contributions(change.losers, rollup, -1))
             datasets[rollup.name] = _apply(self.tables.read(rollup.name), delta, list(rollup.keys))
-        self.tables.commit(datasets, batches=[tag])
+        self.tables.commit(datasets, batches=[tag], replace={"sales": change.touched})
 
     def read(self, name: str) -> DataFrame | None:
         return self.tables.read(name)

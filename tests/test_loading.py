@@ -40,6 +40,43 @@ def test_merge_resumes_and_ignores_replays(spark, sf0001):
     assert_same(result, sf0001, reference_sql("sales_incremental_merge"))
 
 
+def test_merge_rewrites_only_touched_months(spark):
+    from salesmart.operators.versions import SALES_BY_MONTH
+    from salesmart.schema import SALE_FACTS
+    from salesmart.sources.versioned import VersionedTables
+    from tests.builders import sale
+
+    rows = [
+        # Export day 2024-03-20: one sale in each of January, February and March.
+        sale("S1", "2024-01-10", 100, loaded="2024-03-20T10:00:00"),
+        sale("S2", "2024-02-10", 200, loaded="2024-03-20T10:00:00"),
+        sale("S3", "2024-03-10", 300, loaded="2024-03-20T10:00:00"),
+        # Export day 2024-03-21: S3 cancelled, S2's date corrected into March,
+        # a new April sale exported twice (the later export wins).
+        sale("S3", "2024-03-10", 300, status="Cancelada", loaded="2024-03-21T10:00:00"),
+        sale("S2", "2024-03-11", 200, loaded="2024-03-21T11:00:00"),
+        sale("S4", "2024-04-01", 40, loaded="2024-03-21T09:00:00"),
+        sale("S4", "2024-04-01", 50, loaded="2024-03-21T12:00:00"),
+        # Export day 2024-03-19, applied last: an older version of S1 that must lose.
+        sale("S1", "2024-01-10", 90, loaded="2024-03-19T10:00:00"),
+    ]
+    source = spark.createDataFrame(rows, SALE_FACTS)
+    root = tempfile.mkdtemp(prefix="merge-months-", dir=os.environ.get("TMPDIR", "/tmp"))
+    tables = VersionedTables(spark, root, {"sales": SALES_BY_MONTH})
+
+    loading.merge_batches(spark, source, root, only=["2024-03-20"])
+    assert tables.manifest(1) == {"sales": {"2024-01": 1, "2024-02": 1, "2024-03": 1}}
+    loading.merge_batches(spark, source, root, only=["2024-03-21"])
+    # January untouched; February emptied by the moved sale; March and April rewritten.
+    assert tables.manifest(2) == {"sales": {"2024-01": 1, "2024-03": 2, "2024-04": 2}}
+    result = loading.merge_batches(spark, source, root)
+    assert tables.manifest(3) == tables.manifest(2)
+
+    got = sorted((r.sale_id, r.sale_date.isoformat(), float(r.amount), r.status) for r in result.collect())
+    assert got == [("S1", "2024-01-10", 100.0, "Completada"), ("S2", "2024-03-11", 200.0, "Completada"),
+                   ("S3", "2024-03-10", 300.0, "Cancelada"), ("S4", "2024-04-01", 50.0, "Completada")]
+
+
 def test_csv_dialect_round_trip(spark):
     # Made-up product rows with quotes, commas, accents, spaces, a line break and nulls.
     rows = [("PR9001", 'Panel 27" 4K, edición', "Informática", "Pantallas", 100.5, None),
