@@ -67,6 +67,22 @@ def load(star: Star, root: str) -> DataFrame:
     return star.spark.read.parquet(os.path.join(root, f"v={version}", "sales")).select(*SALES_COLUMNS)
 
 
+def published_star(spark: SparkSession, root: str, folder: str) -> Star:
+    """The star as last written by ``load`` under ``root``, over the raw exports in ``folder``.
+
+    Load once, then run many analyses: they read the kept current fact
+    (one file set per sale month, so date filters skip row groups) instead
+    of picking current versions from the raw exports again.
+    """
+    version, _ = VersionedTables(spark, root).state()
+    if version == 0:
+        raise ValueError(f"no star has been loaded under {root}")
+    base = os.path.join(root, f"v={version}")
+    sales = spark.read.parquet(os.path.join(base, "sales")).select(*SALES_COLUMNS)
+    customers = spark.read.parquet(os.path.join(base, "customers"))
+    return Star.from_kept(spark, folder, sales, customers)
+
+
 def publish_star(star: Star, database: str, location: str) -> DataFrame:
     """Replace the five star tables in ``database``; read back rows and columns per table."""
     spark = star.spark

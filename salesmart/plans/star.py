@@ -53,6 +53,20 @@ class Star:
         """The star over the raw exports in ``folder``."""
         return cls(spark, RawTables(spark, folder), start, end)
 
+    @classmethod
+    def from_kept(cls, spark: SparkSession, folder: str, sales: DataFrame,
+                  customers: DataFrame | None = None) -> "Star":
+        """The star over current sales kept elsewhere (for example, a published fact).
+
+        ``sales`` must already hold one current version per sale with the
+        status flags; the raw exports in ``folder`` still serve the sale
+        history, the dimensions and the role members.
+        """
+        star = cls(spark, RawTables(spark, folder), sales=sales)
+        if customers is not None:
+            star._derived["customers"] = customers
+        return star
+
     def with_sales(self, sales: DataFrame) -> "Star":
         """The same star over another set of sales (for example, one role's)."""
         other = Star(self.spark, self.raw, self.calendar_start, self.calendar_end, sales)

@@ -28,6 +28,18 @@ def test_load_twice_gives_same_fact(spark, odd):
     assert first.select("sale_id").distinct().count() == first.count()
 
 
+@pytest.mark.parametrize("analysis", ["monthly_growth", "top_products", "rfm_segments", "cohort_retention"])
+def test_analyses_over_published_star(spark, odd, analysis):
+    from salesmart.plans import analyses
+
+    root = tempfile.mkdtemp(prefix="star-", dir=os.environ.get("TMPDIR", "/tmp"))
+    loading.load(Star.from_raw(spark, odd), root)
+    kept = getattr(analyses, analysis)(loading.published_star(spark, root, odd))
+    fresh = getattr(analyses, analysis)(Star.from_raw(spark, odd))
+    assert kept.columns == fresh.columns
+    assert loading.same_rows(kept, fresh)
+
+
 def test_merge_resumes_and_ignores_replays(spark, sf0001):
     source = Star.from_raw(spark, sf0001).raw["sale_facts"]
     root = tempfile.mkdtemp(prefix="merge-", dir=os.environ.get("TMPDIR", "/tmp"))
