@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import elapsed_months, month_name, weekday_name, year_month
 from salesmart.functions.numbers import MONEY, pct_change, ratio, round_int
 from salesmart.operators.quartiles import ntile
+from salesmart.operators.ranking import top_ranked
 from salesmart.plans.analyses import completed
 from salesmart.plans.extras import argentine_money
 from salesmart.plans.star import Star
@@ -294,12 +295,12 @@ def top_k_per_group(star: Star, k: int = 2) -> DataFrame:
 def top_n_by_measure(star: Star, n: int = 5) -> DataFrame:
     """The n buyers with the most completed revenue; ties at the cut stay.
 
-    The top-n filter on a global rank is planned as a per-partition limit
-    before the final single-partition step, so only n rows per task move.
+    Buyers grow with the data, so the rank window runs only over the buyers
+    at or above the n-th revenue (see ``top_ranked``).
     """
     per = completed(star).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.sum("amount").alias("rev"))
-    ranked = per.withColumn("rank", F.rank().over(Window.orderBy(F.col("rev").desc())))
-    return ranked.where(F.col("rank") <= n).select("customer_id", _money(F.col("rev")).alias("revenue"), "rank")
+    ranked = top_ranked(per, n, "rev")
+    return ranked.select("customer_id", _money(F.col("rev")).alias("revenue"), "rank")
 
 
 # ---------------------------------------------------------------- scalar functions

@@ -78,3 +78,19 @@ def test_literal_dimension_rejects_repeated_keys(spark):
     assert dimension(spark, [("Sur", "Sur y Oeste"), ("Oeste", "Sur y Oeste")], schema).count() == 2
     with pytest.raises(ValueError):
         dimension(spark, [("Sur", "a"), ("Sur", "b")], schema)
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 5, 9, 20])
+def test_top_ranked_matches_global_rank(spark, n):
+    from pyspark.sql import Window
+
+    from salesmart.operators.ranking import top_ranked
+
+    # Values with ties at several cuts, nulls, and fewer rows than the largest n.
+    values = [50, 40, 40, 40, 30, None, 20, 20, None, 10]
+    df = spark.createDataFrame([(f"K{i}", v) for i, v in enumerate(values)], "key string, v int").repartition(4)
+    got = sorted(tuple(r) for r in top_ranked(df, n, "v").collect())
+    full = df.withColumn("rank", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
+    want = sorted(tuple(r) for r in full.where(F.col("rank") <= n).collect())
+    assert got == want
+    assert top_ranked(df.where("v > 100"), n, "v").count() == 0
