@@ -33,7 +33,7 @@ def price_lines(lines: DataFrame, products: DataFrame, factor: Column | str = "f
     The amount uses the unrounded unit price; both round half up to cents.
     """
     f = F.col(factor) if isinstance(factor, str) else factor
-    p = lines.join(F.broadcast(products.select("product_id", "list_price")), "product_id")
+    p = lines.join(products.select("product_id", "list_price"), "product_id")
     discount = tier_discount(F.col("quantity"))
     raw_unit = F.col("list_price").cast("decimal(20,6)") * (F.lit(1) - discount) * f.cast("decimal(12,8)")
     return p.withColumns({
@@ -60,7 +60,7 @@ def line_pricing_audit(sales: DataFrame, products: DataFrame, tolerance: str = "
     unit price x quantity within the rounding of the unrounded unit price.
     """
     s = sales.where(F.col("quantity").isNotNull() & F.col("amount").isNotNull())
-    s = s.join(F.broadcast(products.select("product_id", "list_price")), "product_id")
+    s = s.join(products.select("product_id", "list_price"), "product_id")
     base = F.col("list_price") * (F.lit(1) - F.col("discount"))
     tol = F.lit(tolerance).cast("decimal(4,2)")
     cent = F.lit("0.01").cast("decimal(3,2)")
@@ -82,7 +82,7 @@ def line_pricing_audit(sales: DataFrame, products: DataFrame, tolerance: str = "
 
 def sale_zone_audit(sales: DataFrame, agents: DataFrame) -> DataFrame:
     """Sales of known agents whose stored zone is not the agent's zone (exact compare)."""
-    a = F.broadcast(agents.select("agent_id", F.col("zone").alias("agent_zone")))
+    a = agents.select("agent_id", F.col("zone").alias("agent_zone"))
     s = sales.join(a, "agent_id")
     return s.where(~F.col("zone").eqNullSafe(F.col("agent_zone"))).select(
         "sale_id", "agent_id", F.col("zone").alias("sale_zone"), "agent_zone"
@@ -96,7 +96,7 @@ def assemble_sales(lines: DataFrame, agents: DataFrame, prefix: str = "VT", widt
     quantity, unit_price, discount, amount, payment_type and status. The id
     widens past ``width`` digits instead of truncating.
     """
-    a = F.broadcast(agents.select("agent_id", "zone"))
+    a = agents.select("agent_id", "zone")
     out = lines.join(a, "agent_id", "left")
     return out.select(
         F.format_string(f"{prefix}%0{width}d", F.col("line_id").cast("long")).alias("sale_id"),

@@ -18,7 +18,7 @@ def agent_monthly_attainment(star: Star) -> DataFrame:
     """Per agent and month: revenue, attainment of the monthly target, rank in the zone."""
     monthly = completed(star).groupBy("agent_id", year_month("sale_date").alias("year_month")).agg(
         F.sum("amount").alias("revenue"))
-    a = monthly.join(F.broadcast(star.agents.select("agent_id", "agent_name", "zone", "monthly_target")),
+    a = monthly.join(star.agents.select("agent_id", "agent_name", "zone", "monthly_target"),
                      "agent_id")
     # Agents per zone and month are bounded by the fixed agent dimension.
     w = Window.partitionBy("zone", "year_month").orderBy(F.col("revenue").desc())
@@ -42,8 +42,8 @@ def top_products_by_zone(star: Star, k: int = 3) -> DataFrame:
     """The k products with the most completed revenue in each agent zone; ties kept."""
     pairs = completed(star).groupBy("agent_id", "product_id").agg(
         F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"))
-    pairs = pairs.join(F.broadcast(star.agents.select("agent_id", "zone")), "agent_id") \
-        .join(F.broadcast(star.products.select("product_id", "product_name")), "product_id")
+    pairs = pairs.join(star.agents.select("agent_id", "zone"), "agent_id") \
+        .join(star.products.select("product_id", "product_name"), "product_id")
     per_zone = pairs.groupBy("zone", "product_id", "product_name").agg(
         F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
     w = Window.partitionBy("zone").orderBy(F.col("revenue").desc())
@@ -212,7 +212,7 @@ def payment_mix(star: Star) -> DataFrame:
         F.min_by("payment_type", F.struct((-F.col("_n")).alias("n"), F.col("payment_type").alias("p")))
         .alias("label"))
     totals = s.groupBy("_key").agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
-    mix = totals.join(F.broadcast(label), totals["_key"].eqNullSafe(label["_key"]), "left").drop(label["_key"])
+    mix = totals.join(label, totals["_key"].eqNullSafe(label["_key"]), "left").drop(label["_key"])
     # One row per payment type: a handful of rows, so the share window is bounded.
     share = ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
     return mix.select(F.col("label").alias("payment_type"), F.col("revenue").cast(MONEY).alias("revenue"),

@@ -59,10 +59,6 @@ DIMENSIONS: dict[str, tuple[str, str, tuple[str, ...]]] = {
 # Attributes stored on the sale itself; the sale's own zone is ``sale_zone``.
 FACT_ATTRS = {"sale_zone": "zone", "payment_type": "payment_type", "status": "status"}
 
-# Dimensions whose size is fixed by the business (240 products, 48 agents), so
-# broadcasting them is safe at any data volume.
-FIXED_DIMENSIONS = ("products", "agents")
-
 TIME = ("revenue_ytd", "revenue_mtd", "revenue_qtd", "revenue_prev_month", "revenue_last_year",
         "revenue_ytd_last_year")
 DERIVED: dict[str, tuple[str, ...]] = {
@@ -211,8 +207,6 @@ class _Request:
             d = d.select(*[F.col(c).alias(f"_d_{c}" if c == key else c) for c in cols])
             if key in wanted:
                 d = d.withColumn(key, F.col(f"_d_{key}"))
-            if dim in FIXED_DIMENSIONS:
-                d = F.broadcast(d)
             how = "inner" if (restricted or dim in self.known) else "left"
             rows = rows.join(d, rows[f"_fk_{dim}"] == d[f"_d_{key}"], how).drop(f"_d_{key}")
         return rows
@@ -413,7 +407,7 @@ def _attach(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame
     s = small.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
                      *[c for c in small.columns if c not in keys])
     cond = [left[k].eqNullSafe(s[f"_s_{k}"]) for k in keys]
-    return left.join(F.broadcast(s), cond, "left").drop(*[f"_s_{k}" for k in keys])
+    return left.join(s, cond, "left").drop(*[f"_s_{k}" for k in keys])
 
 
 def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (),

@@ -72,8 +72,8 @@ def scalar_subquery(star: Star) -> DataFrame:
 
 def slicer_filter(star: Star) -> DataFrame:
     """Completed sales passing the slicers year 2024, quarter 4, category Insumos, agent zone Sur or Oeste."""
-    p = F.broadcast(star.products.where(F.col("category") == "Insumos").select("product_id"))
-    a = F.broadcast(star.agents.where(F.col("zone").isin("Sur", "Oeste")).select("agent_id"))
+    p = star.products.where(F.col("category") == "Insumos").select("product_id")
+    a = star.agents.where(F.col("zone").isin("Sur", "Oeste")).select("agent_id")
     s = completed(star).where((F.year("sale_date") == 2024) & (F.quarter("sale_date") == 4))
     return s.join(p, "product_id", "left_semi").join(a, "agent_id", "left_semi").select("sale_id", "amount")
 
@@ -82,7 +82,7 @@ def slicer_filter(star: Star) -> DataFrame:
 
 def join_dimension(star: Star) -> DataFrame:
     """Completed sales joined to their product and calendar day."""
-    s = completed(star).join(F.broadcast(star.products.select("product_id", "category")), "product_id")
+    s = completed(star).join(star.products.select("product_id", "category"), "product_id")
     s = s.join(F.broadcast(star.calendar.select(F.col("date").alias("sale_date"), "month_name")), "sale_date")
     return s.select("sale_id", "category", "month_name")
 
@@ -90,7 +90,7 @@ def join_dimension(star: Star) -> DataFrame:
 def join_preaggregated(star: Star) -> DataFrame:
     """Revenue per agent and month, joined to the agent after aggregating."""
     m = completed(star).groupBy("agent_id", year_month("sale_date").alias("year_month")).agg(F.sum("amount").alias("revenue"))
-    m = m.join(F.broadcast(star.agents.select("agent_id", "agent_name")), "agent_id")
+    m = m.join(star.agents.select("agent_id", "agent_name"), "agent_id")
     return m.select("agent_id", "year_month", "agent_name", _money(F.col("revenue")).alias("revenue"))
 
 
@@ -114,7 +114,7 @@ def left_self_join(star: Star) -> DataFrame:
 
 def star_filter_propagation(star: Star) -> DataFrame:
     """Every agent with its completed revenue on category Insumos; the product filter narrows sales only."""
-    p = F.broadcast(star.products.where(F.col("category") == "Insumos").select("product_id"))
+    p = star.products.where(F.col("category") == "Insumos").select("product_id")
     rev = completed(star).join(p, "product_id", "left_semi").groupBy("agent_id").agg(F.sum("amount").alias("revenue"))
     return star.agents.select("agent_id", "agent_name").join(rev, "agent_id", "left") \
         .select("agent_id", "agent_name", _money(F.col("revenue")).alias("revenue"))
@@ -122,7 +122,7 @@ def star_filter_propagation(star: Star) -> DataFrame:
 
 def related_lookup(star: Star) -> DataFrame:
     """Each completed sale with its product's current unit cost and line cost (null when unknown)."""
-    p = F.broadcast(star.products.select("product_id", "unit_cost"))
+    p = star.products.select("product_id", "unit_cost")
     s = completed(star).join(p, "product_id", "left")
     return s.select("sale_id", "unit_cost",
                     (F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost")).cast(MONEY).alias("line_cost"))
@@ -138,7 +138,7 @@ def group_by_expression(star: Star) -> DataFrame:
 
 def agg_sum(star: Star) -> DataFrame:
     """Per category: completed revenue and the sum of quantity x unit cost."""
-    p = F.broadcast(star.products.select("product_id", "category", "unit_cost"))
+    p = star.products.select("product_id", "category", "unit_cost")
     s = completed(star).join(p, "product_id")
     return s.groupBy("category").agg(
         _money(F.sum("amount")).alias("revenue"),
@@ -199,7 +199,7 @@ def agg_filtered(star: Star) -> DataFrame:
 
 def agg_subtotals(star: Star) -> DataFrame:
     """Completed revenue by category and subcategory with rollup subtotals and grouping level."""
-    p = F.broadcast(star.products.select("product_id", "category", "subcategory"))
+    p = star.products.select("product_id", "category", "subcategory")
     s = completed(star).join(p, "product_id")
     return s.rollup("category", "subcategory").agg(
         F.grouping_id().cast("int").alias("level"), _money(F.sum("amount")).alias("revenue"))
@@ -213,7 +213,7 @@ def _monthly(star: Star) -> DataFrame:
 
 def _agent_totals(star: Star) -> DataFrame:
     a = completed(star).groupBy("agent_id").agg(F.sum("amount").alias("rev"))
-    return a.join(F.broadcast(star.agents.select("agent_id", "agent_name", "zone")), "agent_id")
+    return a.join(star.agents.select("agent_id", "agent_name", "zone"), "agent_id")
 
 
 def window_lag(star: Star) -> DataFrame:
@@ -233,7 +233,7 @@ def window_rank(star: Star) -> DataFrame:
 def window_rank_partitioned(star: Star) -> DataFrame:
     """Products ranked by completed revenue within their category."""
     p = completed(star).groupBy("product_id").agg(F.sum("amount").alias("rev"))
-    p = p.join(F.broadcast(star.products.select("product_id", "category")), "product_id")
+    p = p.join(star.products.select("product_id", "category"), "product_id")
     w = Window.partitionBy("category").orderBy(F.col("rev").desc())
     return p.select("category", "product_id", _money(F.col("rev")).alias("revenue"), F.rank().over(w).alias("rank"))
 
@@ -254,7 +254,7 @@ def window_ntile(star: Star) -> DataFrame:
 
 def window_share(star: Star) -> DataFrame:
     """Each category's share of completed revenue (one row per category: bounded)."""
-    p = F.broadcast(star.products.select("product_id", "category"))
+    p = star.products.select("product_id", "category")
     c = completed(star).join(p, "product_id").groupBy("category").agg(F.sum("amount").alias("rev"))
     return c.select("category", _money(F.col("rev")).alias("revenue"),
                     ratio(F.col("rev"), F.sum("rev").over(Window.partitionBy())).alias("share"))
@@ -375,7 +375,7 @@ def math_round(star: Star) -> DataFrame:
 def math_safe_ratio(star: Star) -> DataFrame:
     """Per agent: revenue over monthly target (null for a zero or missing target) and change vs last month."""
     m = completed(star).groupBy("agent_id", year_month("sale_date").alias("year_month")).agg(F.sum("amount").alias("rev"))
-    m = m.join(F.broadcast(star.agents.select("agent_id", "monthly_target")), "agent_id")
+    m = m.join(star.agents.select("agent_id", "monthly_target"), "agent_id")
     w = Window.partitionBy("agent_id").orderBy("year_month")
     return m.select("agent_id", "year_month", ratio(F.col("rev"), F.col("monthly_target")).alias("to_target"),
                     pct_change(F.col("rev"), F.lag("rev", 1).over(w)).alias("change_pct"))
@@ -391,6 +391,6 @@ def case_when(star: Star) -> DataFrame:
 
 def format_measures(star: Star) -> DataFrame:
     """Per category: completed revenue as Argentine display text ('$ 1.234.568')."""
-    p = F.broadcast(star.products.select("product_id", "category"))
+    p = star.products.select("product_id", "category")
     c = completed(star).join(p, "product_id").groupBy("category").agg(F.sum("amount").alias("rev"))
     return c.select("category", argentine_money(F.col("rev")).alias("revenue"))
