@@ -114,3 +114,9 @@ def test_csv_malformed_row_fails(spark):
         fh.write("PR1,a,b,c,not-a-number,1.00\r\n")
     with pytest.raises(Exception):
         read_csv(spark, path, PRODUCT_CATALOG).collect()
+
+
+def test_published_star_needs_a_load(spark, odd):
+    root = tempfile.mkdtemp(prefix="star-empty-", dir=os.environ.get("TMPDIR", "/tmp"))
+    with pytest.raises(ValueError, match="no star has been loaded"):
+        loading.published_star(spark, root, odd)
