@@ -22,10 +22,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Per-key top-k filters (such as each sale's newest version) are applied
-    # after the shuffle only. Keys here are near-unique, so a map-side top-k
-    # would sort every map partition for almost no reduction in shuffle size.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -45,26 +43,27 @@ def build_session(app: str = "salesmart", master: str | None = None, **conf: str
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for state and lineage cuts.
+def shared_root(spark: SparkSession) -> str:
+    """The folder shared by the driver and all executors, the same for every session.
 
-    Reads ``spark.checkpoint.dir`` (or a directory already set on the
-    context). A local session without one gets a new private folder; a
-    cluster session without one is an error, because a machine-local folder
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Spark
+    itself checkpoints into a new random folder below it for every context,
+    so state that must outlive a session is kept beside those folders, not
+    in them. A local session without the setting gets a new private folder;
+    a cluster session without it is an error, because a machine-local folder
     is not visible to the other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return os.path.dirname(current.rstrip("/"))
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         folder = tempfile.mkdtemp(prefix="salesmart-")
         sc.setCheckpointDir(folder)
-        return sc.getCheckpointDir() or folder
+        return folder
     raise ValueError(
         "set spark.checkpoint.dir to a folder shared by all executors; "
         "jobs that keep state write below it"
@@ -72,16 +71,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """A folder for one job's state below the shared checkpoint root.
+    """A folder for one job's state below the shared root, found again by later sessions.
 
     With ``fresh`` a new, unique folder is returned, so a run never reads
     what an earlier run left behind.
     """
-    root = checkpoint_root(spark)
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "salesmart", leaf)
+    return os.path.join(shared_root(spark), "salesmart", leaf)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -91,5 +87,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     (for example positions computed from a sampled range partitioning), and
     where recomputation after a lost executor must not change results.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
     return df.checkpoint(eager=True)
