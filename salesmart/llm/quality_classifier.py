@@ -10,8 +10,8 @@ bad texts less what its good part adds to it. That difference estimates the
 risk of the bad texts, which can't be below zero; when it falls below, the
 step goes against it, which keeps the model from overfitting.
 
-A text's features are the shares of its byte pairs, in hashed bins, and a few
-measures of its form, all taken over the whole text.
+A text's features are the shares of its single-byte characters and of its byte
+pairs, in hashed bins, and a few measures of its form, all taken over the whole text.
 """
 
 from __future__ import annotations
@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.tables import fold, read_table
 
-BINS = 512
+PAIRS = 512
+BINS = 128 + PAIRS
 N_FORM = 8
 TRUSTED, UNLABELLED = 8_000, 12_000
 KEEP_FROM = 0.3
+# Many features say much the same, so each group of them is weighted down before the model weighs them.
+GROUPS = np.concatenate([np.full(128, 0.3), np.full(PAIRS, 0.1), np.ones(N_FORM)]).astype(np.float32)
 
 
 def features(text: str | None) -> np.ndarray:
-    """BINS shares of hashed byte pairs, then the measures of form; zeros without words."""
+    """The shares of characters and of hashed byte pairs, then the measures of form; zeros without words."""
     out = np.zeros(BINS + N_FORM, np.float32)
     words = (text or "").split()
     if not words:
@@ -42,7 +45,8 @@ def features(text: str | None) -> np.ndarray:
     data = np.frombuffer(text.encode(), np.uint8)
     for i in range(0, len(data), 1 << 20):
         part = data[i:i + (1 << 20) + 1].astype(np.uint16)
-        out[:BINS] += np.bincount((part[:-1] * np.uint16(31) ^ part[1:]) % BINS, minlength=BINS)
+        out[128:BINS] += np.bincount((part[:-1] * np.uint16(31) ^ part[1:]) % PAIRS, minlength=PAIRS)
+    out[:128] = np.bincount(data, minlength=256)[:128]
     out[:BINS] = np.sqrt(out[:BINS] / len(data))
     n, chars = len(words), len(text)
     letters = np.count_nonzero((data | 32) - 97 < 26) + np.count_nonzero(data >= 0xC3)
@@ -68,15 +72,18 @@ class Model(NamedTuple):
     share: float   # estimated share of good texts among unlabelled ones
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        z = np.clip((x - self.mean) / self.scale, -8, 8) @ self.weights + self.bias
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        return _sigmoid(_scaled(x, self.mean, self.scale) @ self.weights + self.bias)
+
+
+def _scaled(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.clip((x - mean) / scale, -8, 8) * GROUPS
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _descend(good: np.ndarray, mixed: np.ndarray, share: float | None, epochs: int = 30,
+def _descend(good: np.ndarray, mixed: np.ndarray, share: float | None, epochs: int = 150,
              decay: float = 1e-3, seed: int = 0) -> tuple[np.ndarray, float]:
     """Weights and bias of least risk; with no ``share`` of the plain classifier of good against mixed texts."""
     luck, n = np.random.default_rng(seed), good.shape[1] + 1
@@ -117,15 +124,21 @@ def good_share(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.clip(min(ratios), 0.01, 0.99))
 
 
-def fit(good: np.ndarray, mixed: np.ndarray) -> Model:
-    """The model from features of trusted texts and of a sample of all texts."""
+def fit(good: np.ndarray, mixed: np.ndarray, cut: float = KEEP_FROM) -> Model:
+    """The model from features of trusted texts and of a sample of all texts.
+
+    Scores are set so that of the mixture as many fall below ``cut`` as are
+    estimated to be bad.
+    """
     both = np.concatenate([good, mixed])
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
-    good, mixed = (np.clip((x - mean) / scale, -8, 8) for x in (good, mixed))
+    good, mixed = (_scaled(x, mean, scale) for x in (good, mixed))
     # The plain classifier learns from one half and ranks the other.
     w, b = _descend(good[::2], mixed[::2], None)
     share = good_share(good[1::2] @ w + b, mixed[1::2] @ w + b) if len(good) > 1 and len(mixed) > 1 else 0.5
-    return Model(mean, scale, *_descend(good, mixed, share), share)
+    weights, _ = _descend(good, mixed, share)
+    bias = np.log(cut / (1 - cut)) - np.quantile(mixed @ weights, 1 - share)
+    return Model(mean, scale, weights, float(bias), share)
 
 
 def learn(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",

@@ -1,10 +1,10 @@
 """Quality rules combined by weak supervision, without labels.
 
-Each rule looks at one measure of a text and votes good or bad, or abstains
-where the measure says little. No rule is trusted outright: expectation
+Each rule looks at a few measures of a text and votes, or abstains where they
+say little. No rule is trusted outright: expectation
 maximisation finds from the votes of all documents how often each rule is
 right, and a document's verdict is the probability that follows from its
-votes. Only the counts of vote patterns, three to the power of the number of
+votes. Only the counts of vote patterns, two to the power of the number of
 rules at most, take part in that.
 """
 
@@ -21,6 +21,8 @@ from salesmart.llm.tables import read_table, without_blanks, written
 BLANK = "[ \\t\\n\\x0B\\f\\r]+"
 SYMBOLS = "[#*$%&|<>]"
 ROUNDS = 25
+MOST_WRONG = 0.01
+GOOD_SHARE = 0.8
 
 
 def measures(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -65,74 +67,72 @@ def _repeat_words() -> Column:
 
 
 class Rule(NamedTuple):
-    """Votes bad from one value of a measure on and good up to another; between them it abstains."""
+    """Votes where its condition on the measures holds, always the same way; it abstains elsewhere."""
 
     name: str
-    measure: str
-    good_to: float
-    bad_from: float
+    good: bool
+    condition: str
 
 
-# Measures are shares of the words unless stated otherwise; texts without words get no votes.
 RULES = (
-    Rule("symbols", "n_symbols / n_words", 0.05, 0.2),
-    Rule("repeated_windows", "n_repeat_words / n_words", 0.2, 0.5),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.1, 0.3),
-    Rule("capitals", "n_capitals / word_chars", 0.15, 0.4),
-    Rule("marks", "n_marks / n_words", 0.5, 0.9),
-    Rule("no_marks", "-n_marks / n_words", -0.05, -0.01),
-    Rule("word_length", "abs(word_chars / n_words - 6)", 3.0, 6.0),
-    Rule("variety", "-n_different / sqrt(n_words)", -2.5, -1.0),
+    Rule("symbols", False, "n_symbols > 0.2 * n_words"),
+    Rule("repeated_windows", False, "n_repeat_words > 0.4 * n_words"),
+    Rule("repeated_lines", False, "n_dup_lines > 0.5 * n_lines"),
+    Rule("capitals", False, "n_capitals > 0.3 * word_chars"),
+    Rule("marks", False, "n_marks > 0.9 * n_words"),
+    Rule("long_words", False, "word_chars > 15 * n_words"),
+    Rule("few_words", False, "n_words >= 50 AND n_different < sqrt(n_words)"),
+    Rule("prose", True, "n_symbols = 0 AND n_marks BETWEEN 0.02 * n_words AND 0.5 * n_words"),
 )
 
 
 def vote(rule: Rule) -> Column:
-    """1 for good, 0 for bad, null to abstain."""
-    value = F.when(F.col("n_words") > 0, F.expr(rule.measure))
-    return F.when(value >= rule.bad_from, 0).when(value <= rule.good_to, 1)
+    """Whether the rule calls a text good; null if it abstains, as all do on texts without words."""
+    return F.when((F.col("n_words") > 0) & F.expr(rule.condition), F.lit(rule.good))
 
 
 class Accuracy(NamedTuple):
-    """The share of good texts, and per rule how often it calls a good text good and a bad one bad."""
+    """Per rule how often it votes on good texts and on bad ones."""
 
-    good: float
-    of_good: list[float]
-    of_bad: list[float]
+    on_good: list[float]
+    on_bad: list[float]
 
 
 def probability(found: Accuracy, rules: tuple[Rule, ...]) -> Column:
-    """The probability that a text is good, from its votes in the columns named for the rules."""
-    odds = F.lit(math.log(found.good / (1 - found.good)))
-    for rule, g, b in zip(rules, found.of_good, found.of_bad):
-        odds = odds + F.when(F.col(rule.name) == 1, math.log(g / (1 - b))).when(
-            F.col(rule.name) == 0, math.log((1 - g) / b)).otherwise(0.0)
+    """The probability that a text is good, from the votes in the columns named for the rules.
+
+    An abstention says nothing: most kinds of bad text are known to one rule only.
+    """
+    odds = F.lit(math.log(GOOD_SHARE / (1 - GOOD_SHARE)))
+    for rule, on_good, on_bad in zip(rules, found.on_good, found.on_bad):
+        odds = odds + F.when(F.col(rule.name).isNotNull(), math.log(on_good / on_bad)).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
 def accuracies(votes: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = ROUNDS) -> Accuracy:
     """Estimate how right each rule is from all votes, by expectation maximisation.
 
-    It starts from rules that are right in four of five cases, which settles
-    which of the two classes is the good one.
+    A rule that condemns is taken to do so to MOST_WRONG of the good texts at
+    most, which is how its condition is meant to be set. This settles which of
+    the two classes is the bad one. The share of good texts is given, since
+    texts on which all rules abstain can't tell it.
     """
     names = [r.name for r in rules]
     patterns = written(votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote_patterns")
-    found = Accuracy(0.8, [0.8] * len(rules), [0.8] * len(rules))
+    start = [(0.8, 0.5) if r.good else (MOST_WRONG, 0.3) for r in rules]
+    found = Accuracy(*map(list, zip(*start)))
     for _ in range(rounds):
         good = F.col("n") * F.col("p")
         bad = F.col("n") - good
-        sums = [F.sum(good), F.sum(bad)]
-        for name in names:
-            sums += [F.sum(F.when(F.col(name) == 1, good)), F.sum(F.when(F.col(name).isNotNull(), good)),
-                     F.sum(F.when(F.col(name) == 0, bad)), F.sum(F.when(F.col(name).isNotNull(), bad))]
+        parts = [F.sum(x) for x in (good, bad)]
+        parts += [F.sum(F.when(F.col(name).isNotNull(), x)) for name in names for x in (good, bad)]
         total = [x or 0.0 for x in patterns.withColumn("p", probability(found, rules)).agg(
-            *[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()]
-        # Four texts are added that agree with the start, which keeps all shares between 0 and 1.
-        share = [[(total[2 + 4 * i + k] + 3.2) / (total[3 + 4 * i + k] + 4) for i in range(len(names))] for k in (0, 2)]
-        new = Accuracy((total[0] + 3.2) / (total[0] + total[1] + 4), *share)
-        moved = max(abs(a - b) for a, b in zip([new.good, *new.of_good, *new.of_bad],
-                                               [found.good, *found.of_good, *found.of_bad]))
-        found = new
+            *[x.alias(f"s{i}") for i, x in enumerate(parts)]).first()]
+        # One text that agrees with the start is added, which keeps all shares between 0 and 1.
+        rates = [[(total[2 + 2 * i + k] + s[k]) / (total[k] + 1) for i, s in enumerate(start)] for k in (0, 1)]
+        rates[0] = [x if r.good else min(x, MOST_WRONG) for x, r in zip(rates[0], rules)]
+        moved = max(abs(a - b) for new, old in zip(rates, found) for a, b in zip(new, old))
+        found = Accuracy(*rates)
         if moved < 1e-4:
             break
     return found
