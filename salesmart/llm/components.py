@@ -34,7 +34,8 @@ def components(links: DataFrame) -> DataFrame:
     change; then each node hangs on its root. The number of turns grows with
     the logarithm of the graph's size.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                    "links")
     before = None
     while True:
         links = written(_centred(_centred(links, True), False), "links")
