@@ -35,12 +35,15 @@ def sentences(text: str | None) -> list[str]:
     return SENTENCE.findall(text or "") or ([text] if text else [])
 
 
-def spans(text: str | None, span_words: int = SPAN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, number of sentences) of the span that starts at each sentence, as far as the text has enough words."""
+def spans(text: str | None, span_words: int = SPAN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the span that starts at each sentence, as far as the text has enough words.
+
+    (its hash, its number of sentences, whether it stands earlier in the same text)
+    """
     words = [s.split() for s in sentences(text)]
     n = len(words)
     if n < 2:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
     until = np.concatenate([[0], np.cumsum([len(w) for w in words])])
     ends = np.maximum(np.searchsorted(until, until[:-1] + span_words), np.arange(n) + 2)
     ends = ends[ends <= n]
@@ -51,31 +54,28 @@ def spans(text: str | None, span_words: int = SPAN_WORDS) -> tuple[np.ndarray, n
     powers, back = np.cumprod(powers), np.cumprod(back)
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
     starts = np.arange(len(ends))
-    return ((running[ends] - running[starts]) * back[starts]).view(np.int64), (ends - starts).astype(np.int32)
+    found = ((running[ends] - running[starts]) * back[starts]).view(np.int64)
+    again = np.ones(len(found), bool)
+    again[np.unique(found, return_index=True)[1]] = False
+    return found, (ends - starts).astype(np.int32), again
 
 
 def repeated_spans(docs: DataFrame, key: str, text: str, span_words: int) -> DataFrame:
     """(key_a, key_b, spans of (start, size, first_id)): the sentences of each row that an earlier row has."""
-    @F.pandas_udf("hashes array<long>, sizes array<int>")
+    @F.pandas_udf("hashes array<long>, sizes array<int>, again array<boolean>")
     def spanned(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([spans(t, span_words) for t in texts], columns=["hashes", "sizes"])
+        return pd.DataFrame([spans(t, span_words) for t in texts], columns=["hashes", "sizes", "again"])
 
     id_or_last = F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID))
     rows = written(docs.select(*row_keys(F.col(key), F.col(text)), id_or_last.alias("id"),
                                spanned(F.col(text)).alias("s")).select("key_a", "key_b", "id", "s.*"), "spans")
-    each = rows.select("key_a", "key_b", "id", F.posexplode(F.arrays_zip("hashes", "sizes")).alias("start", "span")).select(
-        "key_a", "key_b", "id", "start", F.col("span.hashes").alias("hash"), F.col("span.sizes").alias("size"))
-    # Position and id in one order: the first occurrence has the smallest id, then the smallest start.
+    each = rows.select("key_a", "key_b", "id", F.posexplode(F.arrays_zip("hashes", "sizes", "again")).alias("start", "span"))
+    each = each.withColumn("hash", F.col("span.hashes"))
     firsts = each.groupBy("hash").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = each.join(firsts.select("hash", "first_id"), "hash")
-    elsewhere = again.where("id != first_id").select("key_a", "key_b", "start", "size", "first_id")
-    # Repeats inside the first document itself: all but the first start.
-    within = again.where("id = first_id").groupBy("key_a", "key_b", "hash", "first_id").agg(
-        F.min("start").alias("kept"), F.collect_set(F.struct("start", "size")).alias("own")).where("size(own) > 1")
-    within = within.select("key_a", "key_b", "first_id", "kept", F.explode("own").alias("o")).where(
-        "o.start != kept").select("key_a", "key_b", "o.start", "o.size", "first_id")
-    found = elsewhere.unionByName(within)
-    return found.groupBy("key_a", "key_b").agg(F.collect_set(F.struct("start", "size", "first_id")).alias("found"))
+    # A span in very many documents meets one row here, so Spark can split its side of the join.
+    later = each.join(firsts.drop("n"), "hash").where("id != first_id OR span.again")
+    return later.groupBy("key_a", "key_b").agg(
+        F.collect_set(F.struct("start", F.col("span.sizes").alias("size"), "first_id")).alias("found"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
