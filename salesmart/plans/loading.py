@@ -135,8 +135,10 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
                   max_batches: int | None = None, only: list[str] | None = None) -> DataFrame:
     """Upsert pending export batches into the merged fact under ``root``.
 
-    Batches already recorded in the commit log are skipped, so replaying a
-    batch or rerunning after a stop never double counts. Taking the newest
+    The commit log records each batch with its row count and latest load
+    time. A batch seen before is skipped; one that has grown since, because
+    its day was still being exported, is applied again. Neither loses nor
+    double counts a sale, also after a stop. Taking the newest
     version per sale is associative, commutative and idempotent, so
     applying several pending batches in one commit gives the same table as
     applying them one by one in day order. ``max_batches`` bounds the
@@ -147,9 +149,11 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
     """
     tables = VersionedTables(spark, root, {"sales": SALES_BY_MONTH})
     _, applied = tables.state()
-    days = source.select(batch_day(F.col("loaded_at")).alias("day")).distinct()
+    days = source.groupBy(batch_day(F.col("loaded_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").cast("string").alias("latest"))
     # One row per export day: bounded by the number of days in the data.
-    pending = sorted(r["day"] for r in days.collect() if r["day"] not in applied)
+    tags = {r["day"]: f"{r['day']} rows={r['rows']} latest={r['latest']}" for r in days.collect()}
+    pending = sorted(d for d, tag in tags.items() if tag not in applied)
     if only is not None:
         pending = [d for d in pending if d in set(only)]
     if max_batches is not None:
@@ -159,5 +163,5 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
         batch = source.join(F.broadcast(picked), batch_day(source["loaded_at"]) == picked["day"], "left_semi")
         change = newest_versions(tables, "sales", latest_per_key(batch.select(*SALE_COLUMNS)),
                                  key="sale_id", order="loaded_at")
-        tables.commit({"sales": change.rows}, batches=pending, replace={"sales": change.touched})
+        tables.commit({"sales": change.rows}, batches=[tags[d] for d in pending], replace={"sales": change.touched})
     return tables.read("sales")

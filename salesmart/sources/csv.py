@@ -42,7 +42,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV in the report dialect with a declared schema; malformed rows fail the job.
+    """Read CSV in the report dialect with a declared schema; malformed rows and other headers fail the job.
 
     Quoted fields may span lines, so the reader parses whole files
     (``multiLine``); the byte-order mark is dropped from the first header.
@@ -53,5 +53,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.options(**_COMMON)
             .option("multiLine", "true").option("mode", "FAILFAST")
             .option("nullValue", "\u0000").option("emptyValue", "")
-            .option("enforceSchema", "true")
+            .option("enforceSchema", "false")
             .schema(schema).csv(path))

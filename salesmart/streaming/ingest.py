@@ -84,7 +84,9 @@ class CurrentFactSink:
         self.rollups = list(rollups)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream:{batch_id}"
+        # The query's id comes from its checkpoint: another checkpoint counts its batches from 0 again.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tag = f"stream:{query}:{batch_id}"
         _, applied = self.tables.state()
         if tag in applied:
             return

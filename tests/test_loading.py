@@ -107,6 +107,41 @@ def test_csv_dialect_round_trip(spark):
     assert loading.same_rows(df, back)
 
 
+def test_merge_takes_the_rest_of_a_day_seen_in_part(spark):
+    from salesmart.schema import SALE_FACTS
+    from tests.builders import sale
+
+    day = [sale(f"S{i}", "2024-03-10", 10 + i, loaded=f"2024-03-20T{10 + i}:00:00") for i in range(6)]
+    root = tempfile.mkdtemp(prefix="merge-part-", dir=os.environ.get("TMPDIR", "/tmp"))
+    half, whole = (spark.createDataFrame(rows, SALE_FACTS) for rows in (day[:3], day))
+    assert loading.merge_batches(spark, half, root).count() == 3
+    assert loading.merge_batches(spark, whole, root).count() == 6
+    assert loading.merge_batches(spark, half, root).count() == 6
+
+
+def test_stream_with_a_new_checkpoint_applies_its_batches(spark):
+    from salesmart.schema import SALE_FACTS
+    from salesmart.streaming.ingest import start_ingest
+    from tests.builders import sale
+
+    base = tempfile.mkdtemp(prefix="stream-", dir=os.environ.get("TMPDIR", "/tmp"))
+    for n in (1, 2):
+        source = os.path.join(base, f"exports{n}")
+        spark.createDataFrame([sale(f"S{n}", "2024-03-10", 10)], SALE_FACTS).coalesce(1).write.parquet(source)
+        query, sink = start_ingest(spark, source, os.path.join(base, "tables"), os.path.join(base, f"checkpoint{n}"))
+        query.awaitTermination()
+        assert sink.read("sales").count() == n
+
+
+def test_csv_with_swapped_headers_fails(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "swapped.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("product_id,category,product_name,subcategory,list_price,unit_cost\r\n")
+        fh.write("PR1,a,b,c,2.00,1.00\r\n")
+    with pytest.raises(Exception):
+        read_csv(spark, path, PRODUCT_CATALOG).collect()
+
+
 def test_csv_malformed_row_fails(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "bad.csv")
     with open(path, "w", encoding="utf-8", newline="") as fh:
