@@ -53,7 +53,9 @@ def mapped_weight(df: DataFrame, column: str, factors: Mapping[str, float], name
 
 def assign_label(df: DataFrame, key: str, shares: Mapping[str, float], seed: int, name: str,
                  purpose: str | None = None) -> DataFrame:
-    """Give each row a label drawn from fixed ``shares`` (scaled to sum to 1)."""
+    """Give each row a label drawn from fixed ``shares`` (scaled to sum to 1); null if there are none."""
+    if not shares:
+        return df.withColumn(name, F.lit(None).cast("string"))
     total = float(sum(shares.values()))
     u = uniform(seed, purpose or name, key)
     expr = None
@@ -118,36 +120,34 @@ def cumulative_intervals(df: DataFrame, key: str, weight: str, partitions: int |
 
 
 def weighted_sample(df: DataFrame, key: str, weight: str, n: int, seed: int,
-                    buckets: int = 4096, columns: Sequence[str] = ()) -> DataFrame:
+                    buckets: int | None = None, columns: Sequence[str] = ()) -> DataFrame:
     """Draw ``n`` rows with replacement in proportion to ``weight``, repeatably.
 
     Draw i takes u_i in [0, 1) and the row whose cumulative interval holds
-    it. The unit interval is cut into ``buckets`` equal parts; each row is
+    it. The unit interval is cut into ``buckets`` equal parts, by default as
+    many as there are draws, so the work grows with rows plus draws; each row is
     listed under the buckets its interval touches (rows + buckets entries in
     all) and each draw under one bucket, so the lookup is an equi-join on
     the bucket plus an exact ``low <= u < high`` test.
     """
     spark = df.sparkSession
+    buckets = buckets or max(4096, n)
     intervals = cumulative_intervals(df.select(key, weight, *columns), key, weight)
-    first = F.floor(F.col("_low") * buckets).cast("int")
-    last = F.least(F.floor(F.col("_high") * buckets).cast("int"), F.lit(buckets - 1))
+    first = F.floor(F.col("_low") * buckets).cast("bigint")
+    last = F.least(F.floor(F.col("_high") * buckets).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
     listed = intervals.withColumn("_bucket", F.explode(F.sequence(first, last)))
     draws = spark.range(n).withColumnRenamed("id", "draw_id") \
         .withColumn("_u", uniform(seed, "draw", "draw_id"))
-    draws = draws.withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
+    draws = draws.withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("bigint"))
     hit = draws.join(listed, "_bucket").where((F.col("_u") >= F.col("_low")) & (F.col("_u") < F.col("_high")))
     return hit.select("draw_id", key, *columns)
 
 
-# Month weight of sample sales, January first.
-MONTH_FACTORS = [0.70, 0.70, 0.80, 0.85, 0.88, 0.90, 0.80, 0.82, 0.88, 1.05, 1.25, 1.40]
-
-
-def date_weights(cal: DataFrame, by_month: Sequence[float] = MONTH_FACTORS,
+def date_weights(cal: DataFrame, by_month: Sequence[float],
                  by_year: Mapping[int, float] | None = None, weekend: float = 0.0) -> DataFrame:
     """Day weight = month factor x year factor x weekend factor, scaled to sum to 1.
 
-    ``cal`` needs ``date``; years missing from ``by_year`` weigh 1.
+    ``cal`` needs ``date``; ``by_month`` has twelve factors, January first; years missing from ``by_year`` weigh 1.
     """
     month = F.element_at(F.array(*[F.lit(float(x)) for x in by_month]), F.month("date"))
     year = F.lit(1.0)

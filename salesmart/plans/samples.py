@@ -16,19 +16,6 @@ from salesmart.plans.star import Star
 # Customer draw weight by segment (largest accounts drawn most often).
 SEGMENT_FACTORS = {"Corporativo": 4.5, "Pyme": 2.0, "Particular": 1.0}
 
-# Payment type shares of the sample sales.
-PAYMENT_SHARES = {"Transferencia": 0.42, "Tarjeta de crédito": 0.30, "Cheque": 0.20, "Efectivo": 0.08}
-
-# Segment mix of sample customers by region (Corporativo, Pyme, Particular).
-SEGMENT_BY_REGION = {
-    "Metropolitana": {"Corporativo": 0.20, "Pyme": 0.55, "Particular": 0.25},
-    "Centro": {"Corporativo": 0.12, "Pyme": 0.58, "Particular": 0.30},
-    "Noroeste": {"Corporativo": 0.05, "Pyme": 0.55, "Particular": 0.40},
-    "Noreste": {"Corporativo": 0.03, "Pyme": 0.52, "Particular": 0.45},
-    "Sur": {"Corporativo": 0.08, "Pyme": 0.57, "Particular": 0.35},
-    "Oeste": {"Corporativo": 0.07, "Pyme": 0.58, "Particular": 0.35},
-}
-
 SEED = 42
 
 
@@ -49,16 +36,34 @@ def weighted_sale_sample(star: Star, n: int | None = None, seed: int = SEED) ->
         .orderBy("draw_id")
 
 
+def payment_shares(star: Star) -> dict[str, float]:
+    """Each payment type's share of the current sales; spellings count as one, by the most frequent."""
+    named = star.sales.where("payment_type IS NOT NULL").groupBy(F.lower(F.rtrim("payment_type")).alias("kind"))
+    counts = named.agg(F.mode("payment_type", True).alias("label"), F.count(F.lit(1)).alias("n"))
+    rows = counts.orderBy("kind").collect()  # a few labels
+    return {r["label"]: r["n"] / sum(x["n"] for x in rows) for r in rows}
+
+
+def segment_mix(star: Star) -> dict[str, dict[str, float]]:
+    """The number of customers of each segment by region."""
+    known = star.customers.where("region IS NOT NULL AND segment IS NOT NULL")
+    mix: dict[str, dict[str, float]] = {}
+    # Regions and segments are a few labels each.
+    for r in known.groupBy("region", "segment").count().orderBy("region", "segment").collect():
+        mix.setdefault(r["region"], {})[r["segment"]] = float(r["count"])
+    return mix
+
+
 def weighted_label(star: Star, seed: int = SEED) -> DataFrame:
-    """Each current sale with a payment type drawn from the sample shares."""
+    """Each current sale with a payment type drawn in the shares of all current sales."""
     s = star.sales.select("sale_id", "payment_type")
-    return sampling.assign_label(s, "sale_id", PAYMENT_SHARES, seed, "drawn_payment_type")
+    return sampling.assign_label(s, "sale_id", payment_shares(star), seed, "drawn_payment_type")
 
 
 def conditional_label(star: Star, seed: int = SEED) -> DataFrame:
     """Each customer with a segment drawn from its region's segment mix."""
     c = star.customers.select("customer_id", "region", "segment")
-    return sampling.assign_label_by_group(c, "customer_id", "region", SEGMENT_BY_REGION, seed, "drawn_segment")
+    return sampling.assign_label_by_group(c, "customer_id", "region", segment_mix(star), seed, "drawn_segment")
 
 
 def uniform_jitter(star: Star, seed: int = SEED, base_date: str = "2019-01-01", days: int = 1460) -> DataFrame:

@@ -20,6 +20,9 @@ from salesmart.plans.analyses import completed
 from salesmart.plans.extras import argentine_money
 from salesmart.plans.star import Star
 
+# Over how many tasks a join deals the sales of one customer.
+CUSTOMER_PARTS = 16
+
 
 def _money(c) -> F.Column:
     return c.cast(MONEY)
@@ -98,7 +101,10 @@ def join_own_aggregate(star: Star) -> DataFrame:
     """Each completed sale with its customer's first completed purchase date."""
     s = completed(star).where(F.col("customer_id").isNotNull())
     first = s.groupBy("customer_id").agg(F.min("sale_date").alias("first_purchase"))
-    return s.select("sale_id", "customer_id").join(first, "customer_id").select("sale_id", "customer_id", "first_purchase")
+    # One customer can hold a large part of all sales, so each customer's are dealt over several tasks.
+    first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
+    parts = s.select("sale_id", "customer_id", F.pmod(F.hash("sale_id"), F.lit(CUSTOMER_PARTS)).alias("part"))
+    return parts.join(first, ["customer_id", "part"]).select("sale_id", "customer_id", "first_purchase")
 
 
 def left_self_join(star: Star) -> DataFrame:

@@ -49,13 +49,13 @@ def test_column_types_keep_decimals_and_dates():
 
 
 def test_date_weights_sum_to_one_and_skip_weekends(spark):
-    w = date_weights(calendar(spark, "2023-01-01", "2024-12-31"), by_year={2024: 1.15})
+    w = date_weights(calendar(spark, "2023-01-01", "2024-12-31"), [1.0] * 11 + [2.0], by_year={2024: 1.15})
     assert abs(w.agg(F.sum("weight")).first()[0] - 1.0) < 1e-9
     assert w.where("is_weekend = 1 AND weight > 0").count() == 0
     jan23 = w.where("date = DATE '2023-01-02'").first().weight
     jan24 = w.where("date = DATE '2024-01-02'").first().weight
     dec23 = w.where("date = DATE '2023-12-04'").first().weight
-    assert abs(jan24 / jan23 - 1.15) < 1e-9 and abs(dec23 / jan23 - 1.40 / 0.70) < 1e-9
+    assert abs(jan24 / jan23 - 1.15) < 1e-9 and abs(dec23 / jan23 - 2.0) < 1e-9
 
 
 def test_assemble_sales_formats_ids_and_takes_agent_zone(spark):

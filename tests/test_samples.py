@@ -52,7 +52,9 @@ def test_labels_follow_shares(spark, sf001):
     labelled = jobs.weighted_label(spark, sf001)
     n = labelled.count()
     share = {r.drawn_payment_type: r["count"] / n for r in labelled.groupBy("drawn_payment_type").count().collect()}
-    for label, p in samples.PAYMENT_SHARES.items():
+    shares = samples.payment_shares(Star.from_raw(spark, sf001))
+    assert len(shares) == 5 and abs(sum(shares.values()) - 1) < 1e-9
+    for label, p in shares.items():
         assert abs(share[label] - p) < 4 * (p * (1 - p) / n) ** 0.5 + 1e-3
 
 
