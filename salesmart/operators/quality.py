@@ -10,14 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from salesmart.schema import PRIMARY_KEYS, RAW_TABLES, TEXT_LIMITS
 
 
+def not_representable(value: Column, delivered: DataType, declared: DataType) -> Column:
+    """Whether a non-null value is lost or changed (rounded) by its declared type."""
+    kept = value.try_cast(declared)
+    lost = kept.isNull()
+    if isinstance(delivered, NumericType):
+        lost = lost | (kept.try_cast(delivered) != value)
+    return value.isNotNull() & lost
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Per column: rows, nulls, values not castable to the declared type, over-long text.
+    """Per column: rows, nulls, values that the declared type can't hold, over-long text.
 
     One pass over the table; the per-column counts are then unpivoted.
     """
@@ -27,7 +37,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     for field in declared.fields:
         c = F.col(field.name)
         aggs.append(F.count_if(c.isNull()).alias(f"{field.name}__nulls"))
-        aggs.append(F.count_if(c.isNotNull() & c.try_cast(field.dataType).isNull()).alias(f"{field.name}__cast"))
+        aggs.append(F.count_if(not_representable(c, df.schema[field.name].dataType, field.dataType)).alias(f"{field.name}__cast"))
         limit = limits.get(field.name)
         over = F.count_if(F.char_length(c.cast("string")) > limit) if limit else F.lit(0)
         aggs.append(over.alias(f"{field.name}__over"))

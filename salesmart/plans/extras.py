@@ -3,11 +3,13 @@ RFM over time, estimates for very large inputs and display formatting."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import year_month
-from salesmart.functions.numbers import MONEY, blank_sub, pct_of, ratio
+from salesmart.functions.numbers import MONEY, pct_of, ratio
 from salesmart.functions.labels import is_completed
 from salesmart.plans.analyses import completed, customer_activity, score_rfm
 from salesmart.plans.measures import MEASURES, evaluate, evaluate_levels
@@ -85,7 +87,7 @@ def month_close_restatement(star: Star) -> DataFrame:
         "year_month",
         F.col("revenue_at_close").cast(MONEY).alias("revenue_at_close"),
         F.col("revenue_now").cast(MONEY).alias("revenue_now"),
-        blank_sub(F.col("revenue_now"), F.col("revenue_at_close")).cast(MONEY).alias("difference"),
+        (F.coalesce("revenue_now", F.lit(0)) - F.coalesce("revenue_at_close", F.lit(0))).cast(MONEY).alias("difference"),
         F.col("late_sales").cast("bigint").alias("late_sales"),
     ).orderBy("year_month")
 
@@ -102,33 +104,37 @@ def approx_unique_customers_by_month(star: Star, rsd: float = 0.01) -> DataFrame
 def approx_value_quartile_cuts(star: Star, accuracy: int = 10000) -> DataFrame:
     """Estimated customer values at the quartile cuts of the value-descending order.
 
-    Cut c targets position ceil(c*n/4) counted from the top, i.e. the
-    (1 - c/4) quantile; ``percentile_approx`` keeps a bounded sketch per
-    partition, so no task sees all customers.
+    Cut c targets position ceil(c*n/4) counted from the top, i.e. the c/4
+    quantile of the negated values; ``percentile_approx`` keeps a bounded
+    sketch per partition, so no task sees all customers.
     """
     activity = customer_activity(completed(star)).join(star.customers.select("customer_id"), "customer_id")
     values = activity.select(F.col("_value").alias("value"))
-    q = values.agg(F.percentile_approx("value", [0.75, 0.5, 0.25], accuracy).alias("q"))
+    q = values.agg(F.percentile_approx(-F.col("value"), [0.25, 0.5, 0.75], accuracy).alias("q"))
     return q.select(F.posexplode("q").alias("i", "v")).select(
-        (F.col("i") + 1).cast("int").alias("cut"), F.col("v").cast(MONEY).alias("value_estimate")
+        (F.col("i") + 1).cast("int").alias("cut"), (-F.col("v")).cast(MONEY).alias("value_estimate")
     ).orderBy("cut")
 
 
-def _snapshot_activity(star: Star, first: str, last: str) -> tuple[DataFrame, DataFrame]:
-    """Per (snapshot, customer) activity and per snapshot anchor, for month ends first..last.
+def _months(first: str, last: str) -> list[str]:
+    """The months 'yyyy-MM' from first to last."""
+    count = [int(m[:4]) * 12 + int(m[5:]) - 1 for m in (first, last)]
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(count[0], count[1] + 1)]
+
+
+def _snapshot_activity(star: Star, months: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Per (snapshot, customer) activity and per snapshot anchor, at the ends of ``months``.
 
     Sales are reduced per customer and month, and each monthly row is
     copied to the snapshots it belongs to (month end <= snapshot), so the
     work is bounded by customers x snapshots, the size of the output.
     """
     sales = completed(star)
-    ends = F.sequence(F.last_day(F.to_date(F.lit(first + "-01"))), F.last_day(F.to_date(F.lit(last + "-01"))),
-                      F.expr("INTERVAL 1 MONTH"))
+    ends = F.array(*[F.last_day(F.to_date(F.lit(m + "-01"))) for m in months])
     monthly = sales.groupBy("customer_id", F.last_day("sale_date").alias("_month_end")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"), F.count("amount").alias("_k"),
         F.max("sale_date").alias("_max"))
     spread = monthly.withColumn("_end", F.explode(F.filter(ends, lambda e: e >= F.col("_month_end"))))
-    # Month ends from last_day keep the sequence aligned to month ends.
     spread = spread.withColumn("snapshot_month", F.date_format("_end", "yyyy-MM"))
     anchors = spread.groupBy("snapshot_month").agg(F.max("_max").alias("anchor"))
     activity = spread.groupBy("snapshot_month", "customer_id").agg(
@@ -138,17 +144,22 @@ def _snapshot_activity(star: Star, first: str, last: str) -> tuple[DataFrame, Da
     return activity, anchors
 
 
-def rfm_monthly_snapshots(star: Star, first: str = "2023-01", last: str = "2024-12") -> DataFrame:
-    """RFM scores of every customer as of each month end from ``first`` to ``last``."""
-    activity, anchors = _snapshot_activity(star, first, last)
+def rfm_snapshots(star: Star, months: Sequence[str]) -> DataFrame:
+    """RFM scores of every customer as of the end of each of ``months``."""
+    activity, anchors = _snapshot_activity(star, months)
     scored = score_rfm(activity, anchors, partition_by=("snapshot_month",))
     return scored.select("snapshot_month", "customer_id", "frequency", "value", "days_inactive",
-                         "f", "m", "r", "rfm_segment").orderBy("snapshot_month", "customer_id")
+                         "f", "m", "r", "rfm_segment")
+
+
+def rfm_monthly_snapshots(star: Star, first: str = "2023-01", last: str = "2024-12") -> DataFrame:
+    """RFM scores of every customer as of each month end from ``first`` to ``last``."""
+    return rfm_snapshots(star, _months(first, last)).orderBy("snapshot_month", "customer_id")
 
 
 def rfm_segment_migration(star: Star, before: str = "2023-12", after: str = "2024-12") -> DataFrame:
     """Customers moving from each segment at ``before`` to each segment at ``after``."""
-    snaps = rfm_monthly_snapshots(star, before, after).where(F.col("snapshot_month").isin(before, after))
+    snaps = rfm_snapshots(star, [before, after])
     a = snaps.where(F.col("snapshot_month") == after).select("customer_id", F.col("rfm_segment").alias("segment_to"))
     b = snaps.where(F.col("snapshot_month") == before).select("customer_id",
                                                              F.col("rfm_segment").alias("segment_from"))

@@ -261,11 +261,13 @@ class _Request:
             prev = F.add_months(first_month, -1)
             parts.append(span("revenue_prev_month", prev, F.last_day(prev)))
         if "revenue_last_year" in self.need:
-            days = self.calendar_days()
+            month = Window.partitionBy(*keys, F.trunc("date", "month"))
+            days = self.calendar_days().withColumn(
+                "_whole", F.count(F.lit(1)).over(month) == F.dayofmonth(F.last_day("date")))
             parts.append(days.select(*keys, F.lit("revenue_last_year").alias("_m"),
-                                     F.explode(_shift_year(F.col("date"))).alias("_day")).distinct())
+                                     F.explode(_shift_year(F.col("date"), F.col("_whole"))).alias("_day")).distinct())
         if "revenue_ytd_last_year" in self.need:
-            shifted_last = F.element_at(_shift_year(last), -1)
+            shifted_last = F.element_at(_shift_year(last, F.col("_first") <= F.trunc(last, "month")), -1)
             parts.append(span("revenue_ytd_last_year", F.trunc(shifted_last, "year"), shifted_last))
         out = parts[0]
         for p in parts[1:]:
@@ -378,14 +380,15 @@ class _Request:
         return F.when(named, F.dense_rank().over(w))
 
 
-def _shift_year(day: Column) -> Column:
-    """Days one year before ``day``; a month's last day maps to the rest of that month.
+def _shift_year(day: Column, whole_month: Column) -> Column:
+    """Days one year before ``day``; the last day of a whole month maps to the rest of that month.
 
     So a whole month maps to the whole month (February 2025 covers 29
-    February 2024), and 29 February maps to 28 February.
+    February 2024), but a single 28 February only to the same day, and 29
+    February maps to 28 February.
     """
     back = F.add_months(day, -12)
-    return F.when(day == F.last_day(day), F.sequence(back, F.last_day(back))).otherwise(F.array(back))
+    return F.when(whole_month & (day == F.last_day(day)), F.sequence(back, F.last_day(back))).otherwise(F.array(back))
 
 
 def _full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

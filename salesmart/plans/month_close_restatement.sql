@@ -27,8 +27,7 @@ WITH v AS (
 )
 SELECT n.year_month, CAST(a.revenue_at_close AS DECIMAL(38,2)) AS revenue_at_close,
        CAST(n.revenue_now AS DECIMAL(38,2)) AS revenue_now,
-       CAST(CASE WHEN n.revenue_now IS NULL AND a.revenue_at_close IS NULL THEN NULL
-                 ELSE coalesce(n.revenue_now, 0) - coalesce(a.revenue_at_close, 0) END AS DECIMAL(38,2)) AS difference,
+       CAST(coalesce(n.revenue_now, 0) - coalesce(a.revenue_at_close, 0) AS DECIMAL(38,2)) AS difference,
        CAST(n.late_sales AS BIGINT) AS late_sales
 FROM now n LEFT JOIN at_close a ON n.year_month = a.year_month
 ORDER BY n.year_month

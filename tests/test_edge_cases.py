@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from salesmart import jobs
 from salesmart.functions.dates import elapsed_months
 from salesmart.operators.calendar import calendar
 from salesmart.operators.pricing import price_lines, tier_discount
-from salesmart.plans import analyses
+from salesmart.operators.quality import not_representable
+from salesmart.plans import analyses, extras
 from salesmart.plans.measures import evaluate
 from salesmart.plans.star import Star
 from tests.builders import agent, customer, member, product, sale, write_tables
@@ -62,6 +64,40 @@ def test_leap_day_month_maps_to_whole_month(spark):
     assert r["2025-02"].revenue_last_year == Decimal("10.00")
 
 
+def test_single_day_after_a_leap_year_maps_to_the_same_day(spark):
+    folder = write_tables(spark, [sale("S1", "2024-02-28", 15), sale("S2", "2024-02-29", 10)])
+    star = Star.from_raw(spark, folder, end="2025-12-31")
+    by_day = rows_by(evaluate(star, ["revenue_last_year"], by=["date"]), "date")
+    assert by_day[dt.date(2025, 2, 28)].revenue_last_year == Decimal("15.00")
+    by_month = rows_by(evaluate(star, ["revenue_last_year"], by=["year_month"]), "year_month")
+    assert by_month["2025-02"].revenue_last_year == Decimal("25.00")
+
+
+def test_snapshots_from_a_short_month_hold_whole_months(spark):
+    folder = write_tables(spark, [sale("S1", "2023-02-10", 10), sale("S2", "2023-03-31", 10)])
+    found = extras.rfm_monthly_snapshots(Star.from_raw(spark, folder), "2023-02", "2023-03")
+    assert {r.snapshot_month: r.frequency for r in found.collect()} == {"2023-02": 1, "2023-03": 2}
+
+
+def test_month_without_completed_sales_has_no_restatement(spark):
+    folder = write_tables(spark, [sale("S1", "2023-02-10", 10, "Anulada")])
+    row = jobs.month_close_restatement(spark, folder).first()
+    assert row.revenue_now is None and row.difference == 0
+
+
+def test_rounded_values_do_not_conform(spark):
+    rows = spark.createDataFrame([(1.005, 1.7), (1.25, 2.0), (None, 70000.0)], "amount double, quantity double")
+    declared = {"amount": "decimal(14,2)", "quantity": "smallint"}
+    lost = [F.count_if(not_representable(F.col(c), rows.schema[c].dataType, t)) for c, t in declared.items()]
+    assert tuple(rows.agg(*lost).first()) == (1, 2)
+
+
+def test_value_quartile_cuts_lie_at_their_positions(spark):
+    customers = [customer(f"C{i:02d}") for i in range(80)]
+    folder = write_tables(spark, [sale(f"S{i}", "2023-05-02", 80 - i, customer=f"C{i:02d}") for i in range(80)], customers)
+    assert [int(r.value_estimate) for r in jobs.approx_value_quartile_cuts(spark, folder).collect()] == [61, 41, 21]
+
+
 def test_rank_ties_keep_all_at_the_cut(spark):
     amounts = [100, 90, 80, 80, 80, 50]
     products = [product(f"P{i}") for i in range(6)]
