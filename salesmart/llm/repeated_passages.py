@@ -71,9 +71,10 @@ def repeated_spans(docs: DataFrame, key: str, text: str, span_words: int) -> Dat
                                spanned(F.col(text)).alias("s")).select("key_a", "key_b", "id", "s.*"), "spans")
     each = rows.select("key_a", "key_b", "id", F.posexplode(F.arrays_zip("hashes", "sizes", "again")).alias("start", "span"))
     each = each.withColumn("hash", F.col("span.hashes"))
-    firsts = each.groupBy("hash").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # A span in very many documents meets one row here, so Spark can split its side of the join.
-    later = each.join(firsts.drop("n"), "hash").where("id != first_id OR span.again")
+    counted = each.groupBy("hash").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    # A span in very many documents meets one row here. As these rows are read anew, Spark can split the other side.
+    firsts = written(counted.where("n > 1").drop("n"), "repeated_spans")
+    later = each.join(firsts, "hash").where("id != first_id OR span.again")
     return later.groupBy("key_a", "key_b").agg(
         F.collect_set(F.struct("start", F.col("span.sizes").alias("size"), "first_id")).alias("found"))
 
