@@ -9,6 +9,7 @@ report everything it found in one run.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,26 +81,23 @@ def orphans(sales: DataFrame, dims: Mapping[str, tuple[DataFrame, str, str]],
     """Non-null references of current sales without a dimension row, with sale counts.
 
     ``dims`` maps a relationship name to (dimension, fact column, dimension
-    key). Sales are reduced to counts per referenced value before the
-    anti-join, so the join sees one row per distinct value.
+    key). One pass over the sales counts them per relationship and referenced
+    value, so the anti-join sees one row per distinct value.
     """
-    parts = []
-    for name, (dim, fk, key) in dims.items():
-        counts = sales.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("sales"))
-        keys = dim.select(F.col(key).alias("key_value")).distinct()
-        parts.append(counts.join(keys, "key_value", "left_anti").select(
-            F.lit(name).alias("relationship"), "key_value", F.col("sales").cast("bigint")))
+    def reference(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("relationship"), value.cast("string").alias("key_value"))
+
+    references = [reference(name, F.col(fk)) for name, (_, fk, _) in dims.items()]
     if calendar:
         start, end = (F.to_date(F.lit(d)) for d in calendar)
-        outside = sales.where(F.col("sale_date").isNotNull() & ~F.col("sale_date").between(start, end))
-        parts.append(outside.groupBy(F.date_format("sale_date", "yyyy-MM-dd").alias("key_value")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("sales")).select(
-            F.lit("calendar").alias("relationship"), "key_value", "sales"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        references.append(reference("calendar", F.when(~F.col("sale_date").between(start, end),
+                                                       F.date_format("sale_date", "yyyy-MM-dd"))))
+    counts = sales.select(F.inline(F.array(*references))).where("key_value IS NOT NULL") \
+        .groupBy("relationship", "key_value").agg(F.count(F.lit(1)).cast("bigint").alias("sales"))
+    known = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(name).alias("relationship"), F.col(key).cast("string").alias("key_value"))
+        for name, (dim, _, key) in dims.items()])
+    return counts.join(known, ["relationship", "key_value"], "left_anti")
 
 
 def row_counts(spark: SparkSession, counts: Mapping[str, tuple[DataFrame | None, DataFrame | None]]) -> DataFrame:

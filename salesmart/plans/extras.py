@@ -60,29 +60,29 @@ def month_close_restatement(star: Star) -> DataFrame:
     """Revenue per month as known at the month's close versus now, and late sales.
 
     A version is the one seen at the close of month M when it was loaded
-    before the close and the sale's next version (if any) was not. Each
-    version is tested only against the close of its own sale month, so the
-    work is one window over versions per sale, never one pass per month.
+    before the close and the sale's next version (if any) was not; it is the
+    current one when there is no next. Each version is tested only against the
+    close of its own sale month, so one window over the versions of each sale
+    tells all of this in a single pass. Of identical repeats only the last
+    can be either, so they count once.
     """
-    raw = star.raw["sale_facts"].dropDuplicates(["sale_id", "loaded_at"])
+    versions = Window.partitionBy("sale_id")
+    following = F.lead("loaded_at").over(versions.orderBy("loaded_at"))
+    place = F.row_number().over(versions.orderBy("loaded_at"))
     # The session time zone is UTC, so a date cast to timestamp is its first UTC instant.
     close = F.add_months(F.trunc("sale_date", "month"), 1).cast("timestamp")
-    nxt = F.lead("loaded_at").over(Window.partitionBy("sale_id").orderBy("loaded_at"))
-    v = raw.withColumns({"_close": close, "_next": nxt})
-    seen = v.where((F.col("loaded_at") < F.col("_close"))
-                   & (F.col("_next").isNull() | (F.col("_next") >= F.col("_close"))))
-    start, end = star.calendar_start[:7], star.calendar_end[:7]
-    at_close = seen.where(is_completed("status")) \
-        .groupBy(year_month("sale_date").alias("year_month")).agg(F.sum("amount").alias("revenue_at_close"))
-    cur = star.sales.withColumn("year_month", year_month("sale_date"))
-    first_load = raw.groupBy("sale_id").agg(F.min("loaded_at").alias("_first"))
-    cur = cur.join(first_load, "sale_id")
-    cur_close = F.add_months(F.trunc("sale_date", "month"), 1).cast("timestamp")
-    now = cur.groupBy("year_month").agg(
-        F.sum(F.when(F.col("is_completed"), F.col("amount"))).alias("revenue_now"),
-        F.count_if(F.col("_first") >= cur_close).alias("late_sales"),
-    )
-    out = now.join(at_close, "year_month", "left").where(F.col("year_month").between(start, end))
+    v = star.raw["sale_facts"].select(
+        "amount", "loaded_at", year_month("sale_date").alias("year_month"), is_completed("status").alias("_completed"),
+        close.alias("_close"), following.alias("_next"), F.min("loaded_at").over(versions).alias("_first"),
+        (place == F.count(F.lit(1)).over(versions)).alias("_current"))
+    seen = (F.col("loaded_at") < F.col("_close")) & (F.col("_next").isNull() | (F.col("_next") >= F.col("_close")))
+    out = v.where(F.col("year_month").between(star.calendar_start[:7], star.calendar_end[:7])) \
+        .groupBy("year_month").agg(
+            F.sum(F.when(seen & F.col("_completed"), F.col("amount"))).alias("revenue_at_close"),
+            F.sum(F.when(F.col("_current") & F.col("_completed"), F.col("amount"))).alias("revenue_now"),
+            F.count_if(F.col("_current") & (F.col("_first") >= F.col("_close"))).alias("late_sales"),
+            F.count_if("_current").alias("_sales"),
+        ).where("_sales > 0")
     return out.select(
         "year_month",
         F.col("revenue_at_close").cast(MONEY).alias("revenue_at_close"),

@@ -317,6 +317,8 @@ class _Request:
 
     def run(self, rows: DataFrame | None = None) -> DataFrame:
         """Evaluate; ``rows`` may be reduced rows shared with other requests of a finer grain."""
+        if not self.by and set(self.measures) == {"monthly_target"}:
+            return self.finish(self.agent_targets())  # one value, from the agents alone
         rows = self.rows() if rows is None else rows
         parts = [self.plain_measures(rows)]
         if self.time:

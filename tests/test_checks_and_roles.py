@@ -26,6 +26,14 @@ def test_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
 
 
+@pytest.mark.parametrize("name", ["month_close_restatement", "foreign_key_check", "agent_vs_target"])
+def test_reads_the_sales_once(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    found = [leaves.apply(i).output().mkString(",") for i in range(leaves.size())]
+    assert sum("loaded_at" in columns for columns in found) == 1
+
+
 def test_unique_customer_estimates_within_five_percent(spark, sf001):
     exact_sql = """
         WITH cur AS (SELECT * FROM sale_facts
