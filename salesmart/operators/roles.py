@@ -61,7 +61,7 @@ def with_roles(sales: DataFrame, role_zones: Mapping[str, Iterable[str]] = ROLE_
 
     Lets one pass compute a result for every role: group by ``role_name``.
     """
-    p = policy(sales.sparkSession, role_zones)
-    filtered = sales.join(F.broadcast(p), loose(sales["zone"]) == p["zone_key"]).drop("zone_key")
-    everyone = sales.withColumn("role_name", F.lit(UNRESTRICTED))
-    return filtered.unionByName(everyone)
+    zone = loose("zone")
+    seeing = [F.when(zone.isin([z.rstrip().lower() for z in zones]), F.lit(role)) for role, zones in role_zones.items()]
+    roles = F.array_compact(F.array(F.lit(UNRESTRICTED), *seeing))
+    return sales.withColumn("role_name", F.explode(roles))

@@ -233,8 +233,9 @@ def payment_mix(star: Star) -> DataFrame:
 
 def load_latency_by_month(star: Star) -> DataFrame:
     """Per sale month: current sales, sales first exported after their sale day, and delay in days."""
-    first = star.raw["sale_facts"].groupBy("sale_id").agg(F.min("loaded_at").alias("_first"))
-    cur = star.sales.select("sale_id", "sale_date").join(first, "sale_id")
+    # Two values per sale, so versions are reduced before the shuffle.
+    cur = star.raw["sale_facts"].where("sale_id IS NOT NULL").groupBy("sale_id").agg(
+        F.min("loaded_at").alias("_first"), F.max_by("sale_date", "loaded_at").alias("sale_date"))
     delay = F.datediff(F.to_date("_first"), F.col("sale_date"))
     start, end = star.calendar_start[:7], star.calendar_end[:7]
     out = cur.groupBy(year_month("sale_date").alias("year_month")).agg(

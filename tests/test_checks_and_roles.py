@@ -26,7 +26,8 @@ def test_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["month_close_restatement", "foreign_key_check", "agent_vs_target"])
+@pytest.mark.parametrize("name", ["month_close_restatement", "foreign_key_check", "agent_vs_target",
+                                  "role_monthly_growth", "load_latency_by_month"])
 def test_reads_the_sales_once(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
