@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import access, analyses, checks, extras, loading, refresh, reports, samples, steps
+from salesmart.plans import access, analyses, checks, extras, loading, outlook, records, refresh, reports, samples, steps
 from salesmart.plans.star import Star
 from salesmart.session import work_folder
 from salesmart.sources.raw import read_physical
@@ -355,6 +355,43 @@ def report_datasets_by_role(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_by_role(Star.from_raw(spark, folder), root)
 
 
+def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean and the quarantined sales; returns both with the reasons."""
+    root = work_folder(spark, f"clean_sales-{loading.source_tag(folder)}")
+    return records.clean_sales(Star.from_raw(spark, folder), root)
+
+
+def sale_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each sale with its period of validity and what changed."""
+    root = work_folder(spark, f"sale_history-{loading.source_tag(folder)}")
+    return records.sale_history(Star.from_raw(spark, folder), root)
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in revenue from 2023 to 2024 per product by volume, price and assortment."""
+    return outlook.revenue_bridge(Star.from_raw(spark, folder))
+
+
+def active_customer_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: customers active, joining and lapsing, and twelve months' revenue."""
+    return outlook.active_customer_base(Star.from_raw(spark, folder))
+
+
+def reorder_due(spark: SparkSession, folder: str) -> DataFrame:
+    """How overdue each customer's next purchase is, by their own usual gap."""
+    return outlook.reorder_due(Star.from_raw(spark, folder))
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought by the same customers more often than chance."""
+    return outlook.product_affinity(Star.from_raw(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected and actual units per product in the last quarter of 2024."""
+    return outlook.demand_forecast(Star.from_raw(spark, folder))
+
+
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue, transactions and share per payment type."""
     return extras.payment_mix(Star.from_raw(spark, folder))
