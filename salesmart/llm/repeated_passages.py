@@ -1,8 +1,10 @@
 """Removing passages that stand in several documents, by runs of sentences.
 
-A text is cut into sentences, and sentences of more than ``LONGEST`` words
-into pieces of that many. From each sentence starts a span: the fewest
-sentences, two at least, that hold ``SPAN_WORDS`` words. The spans of all documents
+A text is cut into sentences, and these at their commas, so that a passage
+that begins within a long sentence is soon cut alike in all documents; what
+still has more than ``LONGEST`` words is cut into pieces of that many. All
+these count as sentences here. From each starts a span: the fewest sentences,
+two at least, that hold ``SPAN_WORDS`` words. The spans of all documents
 are compared by hash. The first occurrence of a repeated span stays, that in
 the document with the smallest id, and the sentences that any other
 occurrence covers go.
@@ -22,8 +24,8 @@ from salesmart.llm.tables import read_table, row_keys, written
 
 SPAN_WORDS = 30
 LONGEST = 16
-# Up to 15 words that end neither a sentence nor a line, then one more word and the blanks after it.
-SENTENCE = re.compile(rf"\s*(?:\S*[^\s.!?][^\S\n]+){{0,{LONGEST - 1}}}\S+\s*")
+# Up to 15 words that end neither a sentence, a clause nor a line, then one more word and the blanks after it.
+SENTENCE = re.compile(rf"\s*(?:\S*[^\s.!?,;:][^\S\n]+){{0,{LONGEST - 1}}}\S+\s*")
 # An odd number, so that its powers have inverses among 64-bit numbers.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2 ** 64)

@@ -161,6 +161,18 @@ def test_near_duplicates_equal_brute_force(spark, odd_rows):
     assert {r.doc_id for r in kept} == set(least.values())
 
 
+def test_a_passage_within_one_long_sentence_goes(spark):
+    def words(letter: str, n: int) -> str:
+        return " ".join(f"{letter}{i}" for i in range(n))
+
+    # The passage starts at another place of its sentence in each text.
+    clauses = [words(letter, 13) + ", " for letter in "pqrst"]
+    rows = [(1, words("a", 3) + " " + "".join(clauses) + words("b", 20)), (2, words("c", 8) + " " + "".join(clauses[:4]) + words("d", 20))]
+    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1]
+    assert found[2].text == words("c", 8) + " " + clauses[0] + words("d", 20) and found[2].repeats_of == [1]
+
+
 def test_repeated_passages_go_but_for_the_first(spark):
     passage, other = "This made up passage, of some length. " * 1 + prose(31, 60) + ". ", prose(32, 55) + ". "
     rows = [(5, prose(41, 80) + ".\n" + passage + prose(42, 50)), (2, prose(43, 70) + ". " + passage + prose(44, 9)),
