@@ -18,6 +18,7 @@ from salesmart.functions.labels import COMPLETED
 from salesmart.functions.numbers import pct_change, pct_of, round_int
 from salesmart.operators.quartiles import ntile
 from salesmart.plans.star import Star
+from salesmart.session import cut_lineage
 
 _WORK = "decimal(24,2)"
 
@@ -207,8 +208,8 @@ def rfm_customers(star: Star) -> DataFrame:
     not to today. Sales of unknown or null customers count for the anchor
     but give no row.
     """
-    sales = completed(star)
-    activity = customer_activity(sales)
+    # Kept, so that the sales are read once for both the customers and the anchor.
+    activity = cut_lineage(customer_activity(completed(star)))
     anchor = activity.agg(F.max("last_purchase").alias("anchor"))
     known = activity.join(star.customers, "customer_id")
     scored = score_rfm(known, anchor)

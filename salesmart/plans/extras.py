@@ -14,6 +14,7 @@ from salesmart.functions.labels import is_completed
 from salesmart.plans.analyses import completed, customer_activity, score_rfm
 from salesmart.plans.measures import MEASURES, evaluate, evaluate_levels
 from salesmart.plans.star import Star
+from salesmart.session import cut_lineage
 
 
 def agent_monthly_attainment(star: Star) -> DataFrame:
@@ -218,11 +219,13 @@ def payment_mix(star: Star) -> DataFrame:
     shown with its most frequent spelling (alphabetically first on ties).
     """
     s = completed(star).withColumn("_key", F.lower(F.rtrim("payment_type")))
-    spellings = s.groupBy("_key", "payment_type").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per spelling, kept, so that the sales are read once.
+    spellings = cut_lineage(s.groupBy("_key", "payment_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_revenue")))
     label = spellings.groupBy("_key").agg(
         F.min_by("payment_type", F.struct((-F.col("_n")).alias("n"), F.col("payment_type").alias("p")))
         .alias("label"))
-    totals = s.groupBy("_key").agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+    totals = spellings.groupBy("_key").agg(F.sum("_revenue").alias("revenue"), F.sum("_n").alias("transactions"))
     mix = totals.join(label, totals["_key"].eqNullSafe(label["_key"]), "left").drop(label["_key"])
     # One row per payment type: a handful of rows, so the share window is bounded.
     share = ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))

@@ -19,6 +19,7 @@ from salesmart.operators.ranking import top_ranked
 from salesmart.plans.analyses import completed
 from salesmart.plans.extras import argentine_money
 from salesmart.plans.star import Star
+from salesmart.session import cut_lineage
 
 # Over how many tasks a join deals the sales of one customer.
 CUSTOMER_PARTS = 16
@@ -66,10 +67,10 @@ def cte_reuse(star: Star) -> DataFrame:
 
 def scalar_subquery(star: Star) -> DataFrame:
     """Each buyer's last purchase and days since, against the latest completed sale date of all."""
-    s = completed(star).where(F.col("customer_id").isNotNull())
-    last = s.groupBy("customer_id").agg(F.max("sale_date").alias("last_purchase"))
-    anchor = completed(star).agg(F.max("sale_date").alias("anchor"))
-    return last.crossJoin(F.broadcast(anchor)).select(
+    # One row per customer, kept, so that the sales are read once; those without a customer count for the latest date.
+    last = cut_lineage(completed(star).groupBy("customer_id").agg(F.max("sale_date").alias("last_purchase")))
+    anchor = last.agg(F.max("last_purchase").alias("anchor"))
+    return last.where("customer_id IS NOT NULL").crossJoin(F.broadcast(anchor)).select(
         "customer_id", "last_purchase", F.datediff("anchor", "last_purchase").alias("days_inactive"))
 
 

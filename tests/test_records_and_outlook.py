@@ -98,3 +98,8 @@ def test_no_sales_at_all(spark):
     for name in ("revenue_bridge", "active_customer_base", "reorder_due", "product_affinity"):
         assert getattr(jobs, name)(spark, folder).count() == 0
     assert {r.forecast_units for r in jobs.demand_forecast(spark, folder).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("name", ["rfm_customers", "scalar_subquery", "payment_mix", "reorder_due"])
+def test_sales_are_not_read_again_for_the_result(spark, sf0001, name):
+    assert not [f for f in getattr(jobs, name)(spark, sf0001).inputFiles() if "sale_facts" in f]
