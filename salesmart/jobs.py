@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a session and the folder of raw exports.
 
 These are the entry points a scheduler calls. Each builds the star from the
-raw Parquet exports in ``folder`` and returns a lazy DataFrame; nothing is
-collected to the driver.
+raw Parquet exports in ``folder`` and returns a DataFrame. Most jobs run when
+that is read. Those that write tables, or keep a step between, such as RFM
+scores, run part of their work when called. Sale rows never go to the driver.
 """
 
 from __future__ import annotations
