@@ -3,8 +3,8 @@
 Documents are summed to cells of source, language and topic. The cells' token
 weights are scaled to the target shares of one dimension after the other until
 all hold at once; this keeps what the corpus says about how the dimensions go
-together. A document is then drawn with the probability that gives its cell
-its weight.
+together. A document is then drawn as often as gives its cell its weight: with
+a probability where the corpus has plenty, several times where it has too little.
 """
 
 from __future__ import annotations
@@ -80,23 +80,27 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     return weighted
 
 
-def probabilities(cells: DataFrame) -> DataFrame:
-    """Raked cells with ``probability``, in proportion to weight per token.
+def expected_copies(cells: DataFrame) -> DataFrame:
+    """Raked cells with ``expected``, the mean number of copies of a document, in proportion to weight per token.
 
-    No document can be drawn twice, so the scale is set where cells with a
-    hundredth of the tokens reach probability 1; scarcer cells are taken whole.
+    The scale is set so that all but the scarcest cells, with up to a hundredth
+    of the tokens, are drawn once at most. Those are repeated as their weight
+    asks, so that a few scarce documents don't shrink the whole mixture.
     """
     rate = F.col("weight") / F.nullif("tokens", F.lit(0))
-    # Rounded rates are few, whatever the number of cells.
+    # Rounded rates are few, whatever the number of cells; rounded up, they repeat no cell at the scale itself.
     scale = cells.where("weight > 0").agg(
-        F.percentile(F.round(F.ln(rate), 2), F.lit(0.99), F.col("tokens").cast("long"))).first()[0]
-    found = F.least(F.lit(1.0), rate * F.exp(F.lit(-(scale or 0.0))))
-    return cells.withColumn("probability", F.coalesce(found, F.lit(0.0)))
+        F.percentile(F.ceil(100 * F.ln(rate)) / 100, F.lit(0.99), F.col("tokens").cast("long"))).first()[0]
+    return cells.withColumn("expected", F.coalesce(rate * F.exp(F.lit(-(scale or 0.0))), F.lit(0.0)))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
         targets: Mapping[str, DataFrame] | None = None, seed: int = 42) -> DataFrame:
-    """Per row of ``docs``: ``doc`` (all its columns), source, lang, topic, n_tokens, weight, probability and kept.
+    """Per row of ``docs``: ``doc`` (all its columns), source, lang, topic, n_tokens, weight, probability, kept and copies.
+
+    ``copies`` is how often the row is drawn, ``kept`` whether it is at all and
+    ``probability`` the chance of that. The tokens of all copies have the
+    shares that the weights state, up to the luck of the draw.
 
     ``targets`` has a table (value, target) for source, lang and topic; a
     dimension without one gets tempered shares. Tokens are blank-separated
@@ -116,17 +120,21 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     cells = written(rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")), "cells")
     goals = {d: (targets or {}).get(d, None) for d in dimensions}
     goals = {d: tempered(cells, d, TEMPER[d]) if t is None else t for d, t in goals.items()}
-    drawn = probabilities(rake(cells, goals)).drop("tokens")
-    return rows.join(drawn, dimensions).select("doc", *dimensions, "n_tokens", "weight", "probability",
-                                               (F.col("luck") < F.col("probability")).alias("kept"))
+    drawn = expected_copies(rake(cells, goals)).drop("tokens")
+    whole_copies = F.floor("expected")
+    copies = whole_copies + (F.col("luck") < F.col("expected") - whole_copies).cast("long")
+    return rows.join(drawn, dimensions).select(
+        "doc", *dimensions, "n_tokens", "weight", F.least(F.lit(1.0), "expected").alias("probability"),
+        (copies > 0).alias("kept"), copies.alias("copies"))
 
 
 def draw(docs: DataFrame, **options) -> DataFrame:
-    """The drawn rows of ``docs`` with all their columns; see ``mix``."""
-    return mix(docs, **options).where("kept").select("doc.*")
+    """The drawn rows of ``docs`` with all their columns, each as often as it is drawn; see ``mix``."""
+    drawn = mix(docs, **options).where("kept")
+    return drawn.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its cell's weight, its probability and whether it is drawn."""
+    """Every document with its cell's weight, its probability and how often it is drawn."""
     mixed = mix(read_table(spark, folder, "documents"))
     return mixed.select("doc.doc_id", *[c for c in mixed.columns if c != "doc"])
