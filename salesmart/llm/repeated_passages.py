@@ -1,18 +1,23 @@
 """Removing passages that stand in several documents, by runs of sentences.
 
 A text is cut into sentences, and these at their commas, so that a passage
-that begins within a long sentence is soon cut alike in all documents; what
-still has more than ``LONGEST`` words is cut into pieces of that many. All
-these count as sentences here. From each starts a span: the fewest sentences,
+that begins within a long sentence is soon cut alike in all documents. What
+still has more than ``LONGEST`` words is cut after those whose hash is the
+least among ``LONGEST`` neighbours, so that the cuts, too, depend on the words
+nearby and not on where the text began. All these count as sentences here. From each starts a span: the fewest sentences,
 two at least, that hold ``SPAN_WORDS`` words. The spans of all documents
 are compared by hash. The first occurrence of a repeated span stays, that in
 the document with the smallest id, and the sentences that any other
 occurrence covers go.
+
+In scripts that put no blanks between words each character is cut and compared
+as a word is, and ``WORD_CHARACTERS`` of them count as one in a span's length.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -24,17 +29,66 @@ from salesmart.llm.tables import read_table, row_keys, written
 
 SPAN_WORDS = 30
 LONGEST = 16
-# Up to 15 words that end neither a sentence, a clause nor a line, then one more word and the blanks after it.
-SENTENCE = re.compile(rf"\s*(?:\S*[^\s.!?,;:][^\S\n]+){{0,{LONGEST - 1}}}\S+\s*")
+WORD_CHARACTERS = 2
+# Marks that end a sentence or clause also without a blank after them: Chinese, Japanese, Indic and Arabic ones.
+MARKS = "。！？，、；：｡､।॥؟،؛۔"
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese letters.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# Signs that belong to the letter before them.
+SIGNS = "".join(chr(c) for c in [*range(0x0E00, 0x1800), 0x3099, 0x309A] if unicodedata.category(chr(c))[0] == "M")
+CHARACTER = re.compile(f"[{UNSPACED}][{SIGNS}]*")
+# Words that end neither a sentence, a clause nor a line, then one more word and the blanks after it.
+CLAUSE = re.compile(rf"\s*(?:[^\s{MARKS}]*[^\s.!?,;:{MARKS}][^\S\n]+)*(?:[^\s{MARKS}]*[{MARKS}]+|[^\s{MARKS}]+)\s*")
+# The same for texts without such marks, which is several times faster.
+PLAIN_CLAUSE = re.compile(r"\s*(?:\S*[^\s.!?,;:][^\S\n]+)*\S+\s*")
+WORD = re.compile(rf"\s*(?:[{UNSPACED}][{SIGNS}]*|[^\s{UNSPACED}]+)\s*")
 # An odd number, so that its powers have inverses among 64-bit numbers.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2 ** 64)
 LAST_ID = 2 ** 63 - 1
 
 
+def pieces(clause: str) -> list[str]:
+    """The clause cut into at most ``LONGEST`` words each, at places that the words around them settle."""
+    words = WORD.findall(clause)
+    if len(words) <= LONGEST:
+        return [clause]
+    hashes = np.array([xxhash.xxh64_intdigest(w.strip()) for w in words], np.uint64)
+    # Of each word with the two before it, since single words recur too often.
+    hashes[1:] += hashes[:-1] * np.uint64(BASE)
+    hashes[1:] += hashes[:-1] * np.uint64(INVERSE)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, LONGEST)
+    least = np.unique(np.arange(LONGEST, len(words) + 1) - windows[:, ::-1].argmin(axis=1))
+    cuts, last = [0], None
+    for cut, following, own in zip(least.tolist(), [*least[1:].tolist(), len(words)], hashes[least - 1].tolist()):
+        # In words that recur over and over, pieces as long as may be are alike wherever they begin.
+        if own != last or following - cuts[-1] > LONGEST:
+            cuts.append(cut)
+            last = own
+    return ["".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)]) if a < b]
+
+
+def has_unspaced(text: str) -> bool:
+    return not text.isascii() and CHARACTER.search(text) is not None
+
+
 def sentences(text: str | None) -> list[str]:
     """The text cut into sentences with the blanks after them; joined they give the text again."""
-    return SENTENCE.findall(text or "") or ([text] if text else [])
+    text = text or ""
+    unspaced = has_unspaced(text)
+    out = []
+    marked = not text.isascii() and any(m in text for m in MARKS)
+    for clause in (CLAUSE if marked else PLAIN_CLAUSE).findall(text):
+        if unspaced or len(clause) > 2 * LONGEST and len(clause.split()) > LONGEST:
+            out += pieces(clause)
+        else:
+            out.append(clause)
+    return out or ([text] if text else [])
+
+
+def lengths(parts: list[str]) -> list[float]:
+    """The number of words in each part."""
+    return [len(CHARACTER.sub(" ", p).split()) + len(CHARACTER.findall(p)) / WORD_CHARACTERS for p in parts]
 
 
 def spans(text: str | None, span_words: int = SPAN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,11 +96,12 @@ def spans(text: str | None, span_words: int = SPAN_WORDS) -> tuple[np.ndarray, n
 
     (its hash, its number of sentences, whether it stands earlier in the same text)
     """
-    words = [s.split() for s in sentences(text)]
+    parts = sentences(text)
+    words = [s.split() for s in parts]
     n = len(words)
     if n < 2:
         return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
-    until = np.concatenate([[0], np.cumsum([len(w) for w in words])])
+    until = np.concatenate([[0], np.cumsum(lengths(parts) if has_unspaced(text) else [len(w) for w in words])])
     ends = np.maximum(np.searchsorted(until, until[:-1] + span_words), np.arange(n) + 2)
     ends = ends[ends <= n]
     hashes = np.array([xxhash.xxh64_intdigest(" ".join(w)) for w in words], np.uint64)

@@ -191,7 +191,26 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert " ".join(by_id[9].text.split()).count(" ".join(other.split()[:40])) == 1
 
 
-@pytest.mark.parametrize("text", ["", "a", " \n ", "A b. C d!\nE", prose(3, 500), "x " * 100, "\n\n a.b c.  d"])
+@pytest.mark.parametrize("blank", [" ", ""], ids=["words_without_marks", "characters_without_blanks"])
+def test_repeated_passages_go_without_marks_or_blanks(spark, blank):
+    luck = random.Random(5)
+
+    def made_up(n: int) -> str:
+        # Random words or Chinese characters, which say nothing.
+        return blank.join("".join(luck.choices("abcdefgh", k=6)) if blank else chr(luck.randint(0x4E00, 0x9FFF)) for _ in range(n))
+
+    passage = made_up(400)
+    rows = [(i, blank.join([made_up(50 + 7 * i), passage, made_up(60)])) for i in range(1, 5)]
+    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1]
+    for i, text in rows[1:]:
+        left = len(found[i].text.split()) if blank else len(found[i].text)
+        assert found[i].repeats_of == [1] and 110 + 7 * i <= left <= 110 + 7 * i + 2 * 16
+        assert found[i].text.startswith(text[:50]) and found[i].text.endswith(text[-50:])
+
+
+@pytest.mark.parametrize("text", ["", "a", " \n ", "A b. C d!\nE", prose(3, 500), "x " * 100, "\n\n a.b c.  d",
+                                  "日本語。中文 テスト、a b。", "ที่นี่ " * 9, "ِ ،x؟ y"])
 def test_sentences_join_to_the_text(text):
     parts = sentences(text)
     assert "".join(parts) == text
