@@ -138,10 +138,15 @@ def candidate_links(texts: DataFrame, least: int) -> DataFrame:
     """Links (a, b) that connect all ``texts`` (node, signature) which agree in ``least`` coordinates or more."""
     values = texts.select("node", F.posexplode("signature").alias("coordinate", "value"))
     common = values.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).where("n > 1")
-    own = values.join(common, ["coordinate", "value"]).groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("n", "coordinate", "value", "first"))).alias("own")).where(F.size("own") >= least)
-    posted = written(own.select("node", F.explode(F.slice("own", F.lit(1), F.size("own") - (least - 1))).alias("at"),
-                                F.col("own.coordinate").alias("coordinates"), F.col("own.value").alias("values")), "postings")
+    own = written(values.join(common, ["coordinate", "value"]).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "coordinate", "value", "first"))).alias("own")).where(F.size("own") >= least), "common_values")
+    posted = own.select("node", F.explode(F.slice("own", F.lit(1), F.size("own") - (least - 1))).alias("at"))
+
+    # Texts that are alike meet under many values: each different set of them is compared once.
+    meetings = posted.where(F.col("at.n") <= MOST_POSTED).groupBy("at.coordinate", "at.value").agg(
+        F.sort_array(F.collect_list("node")).alias("nodes")).where(F.size("nodes") > 1).select("nodes").distinct()
+    met = meetings.select(F.xxhash64("nodes").alias("meeting"), F.col("nodes")[0].alias("host"), F.explode("nodes").alias("node")).join(
+        own.select("node", F.col("own.coordinate").alias("coordinates"), F.col("own.value").alias("values")), "node")
 
     def count_matches(group: pa.Table) -> pa.Table:
         nodes = group["node"].to_numpy()
@@ -152,8 +157,7 @@ def candidate_links(texts: DataFrame, least: int) -> DataFrame:
             pc.list_flatten(group["values"]).to_numpy().astype(np.int64) + (1 << 31))
         return star(nodes, connected(len(nodes), lambda i, left: (held[left] == held[i]).sum(axis=1) >= least))
 
-    counted = posted.where(F.col("at.n") <= MOST_POSTED).groupBy("at.coordinate", "at.value").applyInArrow(
-        count_matches, "a long, b long")
+    counted = met.groupBy("meeting", "host").applyInArrow(count_matches, "a long, b long")
     return counted.unionByName(posted.where(F.col("at.n") > MOST_POSTED).select(
         F.col("node").alias("a"), F.col("at.first").alias("b")))
 
