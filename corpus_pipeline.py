@@ -16,7 +16,8 @@ from salesmart.llm.mixing import draw
 from salesmart.llm.near_duplicates import drop_near_duplicates
 from salesmart.llm.packing import pack
 from salesmart.llm.quality_classifier import KEEP_FROM, learn_from_labels, quality_score
-from salesmart.llm.tables import read_table, tokenizer_file, written
+from salesmart.llm.tables import read_table, tokenizer_file
+from salesmart.session import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,291 +4,166 @@ These are the entry points a scheduler calls. Each builds the star from the
 raw Parquet exports in ``folder`` and returns a DataFrame. Most jobs run when
 that is read. Those that write tables, or keep a step between, such as RFM
 scores, run part of their work when called. Sale rows never go to the driver.
+
+What a job returns is said at the function that it runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import access, analyses, checks, extras, loading, outlook, records, refresh, reports, samples, steps
+from salesmart.plans import (access, analyses, buying, checks, companies, extras, loading, outlook, records, refresh,
+                             reports, samples, signals, steps)
 from salesmart.plans.star import Star
 from salesmart.session import work_folder
 from salesmart.sources.raw import read_physical
 
 
-def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly KPIs of completed sales with month-on-month and year-on-year change."""
-    return analyses.monthly_growth(Star.from_raw(spark, folder))
-
-
-def agent_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Agent revenue, monthly mean, target attainment and rankings."""
-    return analyses.agent_ranking(Star.from_raw(spark, folder))
-
-
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Three best products per category with margin, share and buyers."""
-    return analyses.top_products(Star.from_raw(spark, folder))
-
-
-def rfm_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """RFM quartiles and segment of every buying customer."""
-    return analyses.rfm_customers(Star.from_raw(spark, folder))
-
-
-def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, means and revenue share of each RFM segment."""
-    return analyses.rfm_segments(Star.from_raw(spark, folder))
-
-
-def ytd_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """2024 monthly and year-to-date revenue next to 2023."""
-    return analyses.ytd_comparison(Star.from_raw(spark, folder))
-
-
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention of the 2023-01..2023-09 cohorts over their first twelve months."""
-    return analyses.cohort_retention(Star.from_raw(spark, folder))
-
-
-def cohort_retention_full(spark: SparkSession, folder: str) -> DataFrame:
-    """Retention of every cohort at every elapsed month."""
-    return analyses.cohort_retention_full(Star.from_raw(spark, folder))
-
-
-def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Load summary: revenue, transactions, ticket, revenue before and from 2024."""
-    return analyses.sales_summary(Star.from_raw(spark, folder))
-
-
-def core_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Additive and ratio report measures for every calendar month."""
-    return reports.core_measures_by_month(Star.from_raw(spark, folder))
-
-
-def time_measures_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Period-to-date, previous-month and last-year revenue per calendar month."""
-    return reports.time_measures_by_month(Star.from_raw(spark, folder))
-
-
-def revenue_to_date_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue with to-date totals and last year's year-to-date."""
-    return reports.revenue_to_date_daily(Star.from_raw(spark, folder))
-
-
-def agent_year_attainment(spark: SparkSession, folder: str) -> DataFrame:
-    """Per agent and year: revenue, monthly mean, target and attainment."""
-    return reports.agent_year_attainment(Star.from_raw(spark, folder))
-
-
-def cancellation_rate_by_agent(spark: SparkSession, folder: str) -> DataFrame:
-    """Cancelled share of each agent's current sales."""
-    return reports.cancellation_rate_by_agent(Star.from_raw(spark, folder))
-
-
-def units_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed units and revenue per category and month."""
-    return reports.units_by_category_month(Star.from_raw(spark, folder))
-
-
-def margin_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, cost, margin and margin ratio per category and year."""
-    return reports.margin_by_category_year(Star.from_raw(spark, folder))
-
-
-def sliced_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline measures under the report's year, quarter, category and zone slicers."""
-    return reports.sliced_measures(Star.from_raw(spark, folder))
-
-
-def exec_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Executive cards: revenue, transactions, ticket, margin ratio, buyers."""
-    return reports.exec_kpis(Star.from_raw(spark, folder))
-
-
-def exec_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue next to the same month a year earlier."""
-    return reports.exec_monthly_trend(Star.from_raw(spark, folder))
-
-
-def exec_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue per product category, largest first."""
-    return reports.exec_by_category(Star.from_raw(spark, folder))
-
-
-def exec_by_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue per agent zone."""
-    return reports.exec_by_zone(Star.from_raw(spark, folder))
-
-
-def exec_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, year-on-year ratio and margin ratio per year."""
-    return reports.exec_by_year(Star.from_raw(spark, folder))
-
-
-def agent_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Agent matrix with subtotals, dense rank and attainment band."""
-    return reports.agent_matrix(Star.from_raw(spark, folder))
-
-
-def agent_vs_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per agent with the mean monthly target as reference."""
-    return reports.agent_vs_target(Star.from_raw(spark, folder))
-
-
-def attainment_gauge(spark: SparkSession, folder: str) -> DataFrame:
-    """Overall target attainment with the gauge scale."""
-    return reports.attainment_gauge(Star.from_raw(spark, folder))
-
-
-def product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue by category and subcategory with subtotals."""
-    return reports.product_hierarchy(Star.from_raw(spark, folder))
-
-
-def price_vs_margin(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product: list price, margin ratio and revenue."""
-    return reports.price_vs_margin(Star.from_raw(spark, folder))
-
-
-def top_ten_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten product names with the most revenue, ties kept."""
-    return reports.top_ten_products(Star.from_raw(spark, folder))
-
-
-def customer_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer cards: buyers, revenue per buyer, cancellation rate."""
-    return reports.customer_kpis(Star.from_raw(spark, folder))
-
-
-def customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue and buyers per customer segment."""
-    return reports.customers_by_segment(Star.from_raw(spark, folder))
-
-
-def customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per customer region."""
-    return reports.customers_by_region(Star.from_raw(spark, folder))
-
-
-def customer_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, buyers and ticket per segment and region."""
-    return reports.customer_detail(Star.from_raw(spark, folder))
-
-
-def trend_ytd(spark: SparkSession, folder: str) -> DataFrame:
-    """Year-to-date revenue by month number, 2024 next to 2023."""
-    return reports.trend_ytd(Star.from_raw(spark, folder))
-
-
-def trend_mom(spark: SparkSession, folder: str) -> DataFrame:
-    """Month-on-month ratio per calendar month, flagged when negative."""
-    return reports.trend_mom(Star.from_raw(spark, folder))
-
-
-def trend_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Trend cards for 2024: YTD revenue, YTD growth, MoM and YoY ratios."""
-    return reports.trend_kpis(Star.from_raw(spark, folder))
-
-
-def agent_monthly_attainment(spark: SparkSession, folder: str) -> DataFrame:
-    """Per agent and month: revenue, target attainment and rank in the zone."""
-    return extras.agent_monthly_attainment(Star.from_raw(spark, folder))
-
-
-def category_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's share of completed revenue in every month."""
-    return extras.category_monthly_share(Star.from_raw(spark, folder))
-
-
-def top_products_by_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best products of each agent zone, ties kept."""
-    return extras.top_products_by_zone(Star.from_raw(spark, folder))
-
-
-def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month, revenue known at the month's close versus now, and late sales."""
-    return extras.month_close_restatement(Star.from_raw(spark, folder))
-
-
-def approx_unique_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct buyers per month."""
-    return extras.approx_unique_customers_by_month(Star.from_raw(spark, folder))
-
-
-def approx_value_quartile_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated customer-value quartile boundaries."""
-    return extras.approx_value_quartile_cuts(Star.from_raw(spark, folder))
-
-
-def rfm_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """RFM scores and segments of every customer at each month end."""
-    return extras.rfm_monthly_snapshots(Star.from_raw(spark, folder))
-
-
-def rfm_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers moving between RFM segments from end 2023 to end 2024."""
-    return extras.rfm_segment_migration(Star.from_raw(spark, folder))
-
-
-def formatted_exec_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Executive cards as Argentine display text."""
-    return extras.formatted_exec_kpis(Star.from_raw(spark, folder))
-
-
-def measure_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """All 25 measures by agent zone and year with subtotals."""
-    return extras.measure_evaluation(Star.from_raw(spark, folder))
-
-
-def role_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, revenue and transactions each report role sees."""
-    return access.role_filter(Star.from_raw(spark, folder))
-
-
-def user_role_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's roles and the sales visible under their union."""
-    return access.user_role_filter(Star.from_raw(spark, folder))
-
-
-def role_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Filtered roles plus unassigned zones against the unrestricted revenue."""
-    return access.role_revenue_reconciliation(Star.from_raw(spark, folder))
-
-
-def role_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly growth analysis per report role."""
-    return access.role_monthly_growth(Star.from_raw(spark, folder))
-
-
-def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Null or repeated primary keys in each raw table."""
-    return checks.primary_key_check(Star.from_raw(spark, folder))
-
-
-def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales with references missing from their dimension."""
-    return checks.foreign_key_check(Star.from_raw(spark, folder))
-
-
-def table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw and published rows per table."""
-    return checks.table_counts(Star.from_raw(spark, folder))
-
-
-def discount_tier_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales whose discount is not their volume tier."""
-    return checks.discount_tier_audit(Star.from_raw(spark, folder))
-
-
-def line_pricing_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales whose price or amount breaks the pricing rule."""
-    return checks.line_pricing_audit(Star.from_raw(spark, folder))
-
-
-def sale_zone_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales whose zone is not their agent's zone."""
-    return checks.sale_zone_audit(Star.from_raw(spark, folder))
+def on_exports(analysis: Callable[[Star], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs ``analysis`` on the star over a folder of raw exports."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return analysis(Star.from_raw(spark, folder))
+
+    job.__name__ = job.__qualname__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+monthly_growth = on_exports(analyses.monthly_growth)
+agent_ranking = on_exports(analyses.agent_ranking)
+top_products = on_exports(analyses.top_products)
+rfm_customers = on_exports(analyses.rfm_customers)
+rfm_segments = on_exports(analyses.rfm_segments)
+ytd_comparison = on_exports(analyses.ytd_comparison)
+cohort_retention = on_exports(analyses.cohort_retention)
+cohort_retention_full = on_exports(analyses.cohort_retention_full)
+sales_summary = on_exports(analyses.sales_summary)
+
+core_measures_by_month = on_exports(reports.core_measures_by_month)
+time_measures_by_month = on_exports(reports.time_measures_by_month)
+revenue_to_date_daily = on_exports(reports.revenue_to_date_daily)
+agent_year_attainment = on_exports(reports.agent_year_attainment)
+cancellation_rate_by_agent = on_exports(reports.cancellation_rate_by_agent)
+units_by_category_month = on_exports(reports.units_by_category_month)
+margin_by_category_year = on_exports(reports.margin_by_category_year)
+sliced_measures = on_exports(reports.sliced_measures)
+exec_kpis = on_exports(reports.exec_kpis)
+exec_monthly_trend = on_exports(reports.exec_monthly_trend)
+exec_by_category = on_exports(reports.exec_by_category)
+exec_by_zone = on_exports(reports.exec_by_zone)
+exec_by_year = on_exports(reports.exec_by_year)
+agent_matrix = on_exports(reports.agent_matrix)
+agent_vs_target = on_exports(reports.agent_vs_target)
+attainment_gauge = on_exports(reports.attainment_gauge)
+product_hierarchy = on_exports(reports.product_hierarchy)
+price_vs_margin = on_exports(reports.price_vs_margin)
+top_ten_products = on_exports(reports.top_ten_products)
+customer_kpis = on_exports(reports.customer_kpis)
+customers_by_segment = on_exports(reports.customers_by_segment)
+customers_by_region = on_exports(reports.customers_by_region)
+customer_detail = on_exports(reports.customer_detail)
+trend_ytd = on_exports(reports.trend_ytd)
+trend_mom = on_exports(reports.trend_mom)
+trend_kpis = on_exports(reports.trend_kpis)
+
+agent_monthly_attainment = on_exports(extras.agent_monthly_attainment)
+category_monthly_share = on_exports(extras.category_monthly_share)
+top_products_by_zone = on_exports(extras.top_products_by_zone)
+month_close_restatement = on_exports(extras.month_close_restatement)
+approx_unique_customers_by_month = on_exports(extras.approx_unique_customers_by_month)
+approx_value_quartile_cuts = on_exports(extras.approx_value_quartile_cuts)
+rfm_monthly_snapshots = on_exports(extras.rfm_monthly_snapshots)
+rfm_segment_migration = on_exports(extras.rfm_segment_migration)
+formatted_exec_kpis = on_exports(extras.formatted_exec_kpis)
+measure_evaluation = on_exports(extras.measure_evaluation)
+payment_mix = on_exports(extras.payment_mix)
+load_latency_by_month = on_exports(extras.load_latency_by_month)
+weekday_revenue = on_exports(extras.weekday_revenue)
+
+role_filter = on_exports(access.role_filter)
+user_role_filter = on_exports(access.user_role_filter)
+role_revenue_reconciliation = on_exports(access.role_revenue_reconciliation)
+role_monthly_growth = on_exports(access.role_monthly_growth)
+
+primary_key_check = on_exports(checks.primary_key_check)
+foreign_key_check = on_exports(checks.foreign_key_check)
+table_counts = on_exports(checks.table_counts)
+discount_tier_audit = on_exports(checks.discount_tier_audit)
+line_pricing_audit = on_exports(checks.line_pricing_audit)
+sale_zone_audit = on_exports(checks.sale_zone_audit)
+
+segment_weights = on_exports(samples.segment_weights)
+weighted_sale_sample = on_exports(samples.weighted_sale_sample)
+weighted_label = on_exports(samples.weighted_label)
+conditional_label = on_exports(samples.conditional_label)
+uniform_jitter = on_exports(samples.uniform_jitter)
+
+revenue_bridge = on_exports(outlook.revenue_bridge)
+active_customer_base = on_exports(outlook.active_customer_base)
+reorder_due = on_exports(outlook.reorder_due)
+product_affinity = on_exports(outlook.product_affinity)
+demand_forecast = on_exports(outlook.demand_forecast)
+
+company_accounts = on_exports(companies.company_accounts)
+
+last_price_paid = on_exports(buying.last_price_paid)
+buying_spells = on_exports(buying.buying_spells)
+time_to_next_purchase = on_exports(buying.time_to_next_purchase)
+purchase_sequences = on_exports(buying.purchase_sequences)
+
+price_elasticity = on_exports(signals.price_elasticity)
+unusual_agent_months = on_exports(signals.unusual_agent_months)
+month_close_estimate = on_exports(signals.month_close_estimate)
+
+project_computed = on_exports(steps.project_computed)
+filter_status = on_exports(steps.filter_status)
+filter_range = on_exports(steps.filter_range)
+filter_boolean = on_exports(steps.filter_boolean)
+cte_reuse = on_exports(steps.cte_reuse)
+scalar_subquery = on_exports(steps.scalar_subquery)
+slicer_filter = on_exports(steps.slicer_filter)
+join_dimension = on_exports(steps.join_dimension)
+join_preaggregated = on_exports(steps.join_preaggregated)
+join_own_aggregate = on_exports(steps.join_own_aggregate)
+left_self_join = on_exports(steps.left_self_join)
+star_filter_propagation = on_exports(steps.star_filter_propagation)
+related_lookup = on_exports(steps.related_lookup)
+group_by_expression = on_exports(steps.group_by_expression)
+agg_sum = on_exports(steps.agg_sum)
+agg_count = on_exports(steps.agg_count)
+agg_count_distinct = on_exports(steps.agg_count_distinct)
+agg_avg = on_exports(steps.agg_avg)
+agg_min_max = on_exports(steps.agg_min_max)
+agg_global = on_exports(steps.agg_global)
+agg_two_level = on_exports(steps.agg_two_level)
+agg_filtered = on_exports(steps.agg_filtered)
+agg_subtotals = on_exports(steps.agg_subtotals)
+window_lag = on_exports(steps.window_lag)
+window_rank = on_exports(steps.window_rank)
+window_rank_partitioned = on_exports(steps.window_rank_partitioned)
+window_dense_rank = on_exports(steps.window_dense_rank)
+window_ntile = on_exports(steps.window_ntile)
+window_share = on_exports(steps.window_share)
+window_over_aggregate = on_exports(steps.window_over_aggregate)
+window_running_sum = on_exports(steps.window_running_sum)
+sort_multi_key = on_exports(steps.sort_multi_key)
+top_k_per_group = on_exports(steps.top_k_per_group)
+top_n_by_measure = on_exports(steps.top_n_by_measure)
+date_month_key = on_exports(steps.date_month_key)
+date_parts = on_exports(steps.date_parts)
+date_week_parts = on_exports(steps.date_week_parts)
+date_names = on_exports(steps.date_names)
+string_labels = on_exports(steps.string_labels)
+date_from_parts = on_exports(steps.date_from_parts)
+date_parse_shift = on_exports(steps.date_parse_shift)
+date_diff_days = on_exports(steps.date_diff_days)
+date_diff_months = on_exports(steps.date_diff_months)
+math_round = on_exports(steps.math_round)
+math_safe_ratio = on_exports(steps.math_safe_ratio)
+case_when = on_exports(steps.case_when)
+format_measures = on_exports(steps.format_measures)
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,31 +200,6 @@ def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return loading.merge_batches(spark, source, root)
 
 
-def segment_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer draw weights from segment, summing to one."""
-    return samples.segment_weights(Star.from_raw(spark, folder))
-
-
-def weighted_sale_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers drawn with replacement in proportion to segment weight."""
-    return samples.weighted_sale_sample(Star.from_raw(spark, folder))
-
-
-def weighted_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales with a payment type drawn from fixed shares."""
-    return samples.weighted_label(Star.from_raw(spark, folder))
-
-
-def conditional_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers with a segment drawn from their region's mix."""
-    return samples.conditional_label(Star.from_raw(spark, folder))
-
-
-def uniform_jitter(spark: SparkSession, folder: str) -> DataFrame:
-    """Product prices and dates with repeatable jitter."""
-    return samples.uniform_jitter(Star.from_raw(spark, folder))
-
-
 def report_datasets_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """Write all eighteen report datasets for every role; rows per role and dataset."""
     root = work_folder(spark, f"report_datasets-{loading.source_tag(folder)}")
@@ -368,276 +218,7 @@ def sale_history(spark: SparkSession, folder: str) -> DataFrame:
     return records.sale_history(Star.from_raw(spark, folder), root)
 
 
-def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Change in revenue from 2023 to 2024 per product by volume, price and assortment."""
-    return outlook.revenue_bridge(Star.from_raw(spark, folder))
-
-
-def active_customer_base(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month: customers active, joining and lapsing, and twelve months' revenue."""
-    return outlook.active_customer_base(Star.from_raw(spark, folder))
-
-
-def reorder_due(spark: SparkSession, folder: str) -> DataFrame:
-    """How overdue each customer's next purchase is, by their own usual gap."""
-    return outlook.reorder_due(Star.from_raw(spark, folder))
-
-
-def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    """Products bought by the same customers more often than chance."""
-    return outlook.product_affinity(Star.from_raw(spark, folder))
-
-
-def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected and actual units per product in the last quarter of 2024."""
-    return outlook.demand_forecast(Star.from_raw(spark, folder))
-
-
-def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue, transactions and share per payment type."""
-    return extras.payment_mix(Star.from_raw(spark, folder))
-
-
-def load_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sale month: sales exported late and their delay in days."""
-    return extras.load_latency_by_month(Star.from_raw(spark, folder))
-
-
-def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue, transactions and ticket per weekday."""
-    return extras.weekday_revenue(Star.from_raw(spark, folder))
-
-
-def project_computed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale with computed columns: month key, line value and a completed flag."""
-    return steps.project_computed(Star.from_raw(spark, folder))
-
-
-def filter_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales that are completed."""
-    return steps.filter_status(Star.from_raw(spark, folder))
-
-
-def filter_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales with quantity 5..19 in months 2024-01..2024-06 (inclusive ranges)."""
-    return steps.filter_range(Star.from_raw(spark, folder))
-
-
-def filter_boolean(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed sales above 100,000, or any sale stored with zone Sur or Oeste."""
-    return steps.filter_boolean(Star.from_raw(spark, folder))
-
-
-def cte_reuse(spark: SparkSession, folder: str) -> DataFrame:
-    """Months whose completed revenue beats the mean month: the monthly table is read twice."""
-    return steps.cte_reuse(Star.from_raw(spark, folder))
-
-
-def scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
-    """Each buyer's last purchase and days since, against the latest completed sale date of all."""
-    return steps.scalar_subquery(Star.from_raw(spark, folder))
-
-
-def slicer_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed sales passing the slicers year 2024, quarter 4, category Insumos, agent zone Sur or Oeste."""
-    return steps.slicer_filter(Star.from_raw(spark, folder))
-
-
-def join_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed sales joined to their product and calendar day."""
-    return steps.join_dimension(Star.from_raw(spark, folder))
-
-
-def join_preaggregated(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per agent and month, joined to the agent after aggregating."""
-    return steps.join_preaggregated(Star.from_raw(spark, folder))
-
-
-def join_own_aggregate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each completed sale with its customer's first completed purchase date."""
-    return steps.join_own_aggregate(Star.from_raw(spark, folder))
-
-
-def left_self_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue of each 2024 month next to the same month of 2023 (null when absent)."""
-    return steps.left_self_join(Star.from_raw(spark, folder))
-
-
-def star_filter_propagation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every agent with its completed revenue on category Insumos; the product filter narrows sales only."""
-    return steps.star_filter_propagation(Star.from_raw(spark, folder))
-
-
-def related_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each completed sale with its product's current unit cost and line cost (null when unknown)."""
-    return steps.related_lookup(Star.from_raw(spark, folder))
-
-
-def group_by_expression(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue per year and quarter, grouped on expressions of the sale date."""
-    return steps.group_by_expression(Star.from_raw(spark, folder))
-
-
-def agg_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """Per category: completed revenue and the sum of quantity x unit cost."""
-    return steps.agg_sum(Star.from_raw(spark, folder))
-
-
-def agg_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month of current sales: rows, rows with a customer, rows with an amount."""
-    return steps.agg_count(Star.from_raw(spark, folder))
-
-
-def agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month of completed sales: exact distinct customers, products and agents."""
-    return steps.agg_count_distinct(Star.from_raw(spark, folder))
-
-
-def agg_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer segment: mean completed amount per row and mean completed value per buyer."""
-    return steps.agg_avg(Star.from_raw(spark, folder))
-
-
-def agg_min_max(spark: SparkSession, folder: str) -> DataFrame:
-    """Per buyer: first and last completed purchase date."""
-    return steps.agg_min_max(Star.from_raw(spark, folder))
-
-
-def agg_global(spark: SparkSession, folder: str) -> DataFrame:
-    """One row over all completed sales: revenue, rows and distinct buyers."""
-    return steps.agg_global(Star.from_raw(spark, folder))
-
-
-def agg_two_level(spark: SparkSession, folder: str) -> DataFrame:
-    """Per agent: mean and best month of completed revenue (agent-month sums, then per agent)."""
-    return steps.agg_two_level(Star.from_raw(spark, folder))
-
-
-def agg_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month of current sales: completed revenue, cancelled revenue and pending rows."""
-    return steps.agg_filtered(Star.from_raw(spark, folder))
-
-
-def agg_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue by category and subcategory with rollup subtotals and grouping level."""
-    return steps.agg_subtotals(Star.from_raw(spark, folder))
-
-
-def window_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly completed revenue with the values 1 and 12 rows earlier (one row per month: bounded)."""
-    return steps.window_lag(Star.from_raw(spark, folder))
-
-
-def window_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Agents ranked by completed revenue, gaps after ties (48 agents: bounded)."""
-    return steps.window_rank(Star.from_raw(spark, folder))
-
-
-def window_rank_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """Products ranked by completed revenue within their category."""
-    return steps.window_rank_partitioned(Star.from_raw(spark, folder))
-
-
-def window_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Agents dense-ranked by completed revenue rounded to whole pesos."""
-    return steps.window_dense_rank(Star.from_raw(spark, folder))
-
-
-def window_ntile(spark: SparkSession, folder: str) -> DataFrame:
-    """Buyers in four value buckets (1 = highest), ties broken by customer id; no single-task window."""
-    return steps.window_ntile(Star.from_raw(spark, folder))
-
-
-def window_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's share of completed revenue (one row per category: bounded)."""
-    return steps.window_share(Star.from_raw(spark, folder))
-
-
-def window_over_aggregate(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue per customer segment next to the grand total of the segment sums."""
-    return steps.window_over_aggregate(Star.from_raw(spark, folder))
-
-
-def window_running_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly completed revenue with a running total that restarts each year."""
-    return steps.window_running_sum(Star.from_raw(spark, folder))
-
-
-def sort_multi_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Agents with sales ordered by zone ascending, then completed revenue descending."""
-    return steps.sort_multi_key(Star.from_raw(spark, folder))
-
-
-def top_k_per_group(spark: SparkSession, folder: str) -> DataFrame:
-    """The k buyers with the most completed revenue in each customer region; ties stay."""
-    return steps.top_k_per_group(Star.from_raw(spark, folder))
-
-
-def top_n_by_measure(spark: SparkSession, folder: str) -> DataFrame:
-    """The n buyers with the most completed revenue; ties at the cut stay."""
-    return steps.top_n_by_measure(Star.from_raw(spark, folder))
-
-
-def date_month_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's 'yyyy-MM' month key."""
-    return steps.date_month_key(Star.from_raw(spark, folder))
-
-
-def date_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's year, quarter, month and day of month."""
-    return steps.date_parts(Star.from_raw(spark, folder))
-
-
-def date_week_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's ISO week, weekday (Monday 0) and weekend flag."""
-    return steps.date_week_parts(Star.from_raw(spark, folder))
-
-
-def date_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's Spanish month and weekday names."""
-    return steps.date_names(Star.from_raw(spark, folder))
-
-
-def string_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's quarter label ('Q1'..'Q4') and year-quarter label ('2024-Q4')."""
-    return steps.string_labels(Star.from_raw(spark, folder))
-
-
-def date_from_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's month start rebuilt from year and month."""
-    return steps.date_from_parts(Star.from_raw(spark, folder))
-
-
-def date_parse_shift(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's export day (timestamp to date) and a due date 30 days after the sale."""
-    return steps.date_parse_shift(Star.from_raw(spark, folder))
-
-
-def date_diff_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's days from sale date to export day."""
-    return steps.date_diff_days(Star.from_raw(spark, folder))
-
-
-def date_diff_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Per buyer: whole months from first to last completed purchase."""
-    return steps.date_diff_months(Star.from_raw(spark, folder))
-
-
-def math_round(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product: completed revenue rounded half up to 0, 1 and 2 places, and mean amount to 4."""
-    return steps.math_round(Star.from_raw(spark, folder))
-
-
-def math_safe_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    """Per agent: revenue over monthly target (null for a zero or missing target) and change vs last month."""
-    return steps.math_safe_ratio(Star.from_raw(spark, folder))
-
-
-def case_when(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current sale's size band by amount; the first matching branch wins."""
-    return steps.case_when(Star.from_raw(spark, folder))
-
-
-def format_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Per category: completed revenue as Argentine display text ('$ 1.234.568')."""
-    return steps.format_measures(Star.from_raw(spark, folder))
+def buyers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a summary of each month's buyers; returns the estimated buyers of every span of months."""
+    root = work_folder(spark, f"buyers-{loading.source_tag(folder)}")
+    return buying.buyers_any_period(Star.from_raw(spark, folder), root)
