@@ -20,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import keep_rows, read_table, row_keys, without_blanks, written
+from salesmart.llm.tables import keep_rows, read_table, row_keys, without_blanks
+from salesmart.session import written
 
 SMALLEST, LARGEST = 256, 2048
 

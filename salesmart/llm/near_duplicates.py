@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import components
-from salesmart.llm.tables import keep_rows, read_table, row_keys, written
+from salesmart.operators.components import components
+from salesmart.llm.tables import keep_rows, read_table, row_keys
+from salesmart.session import written
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

@@ -16,7 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_table, without_blanks, written
+from salesmart.llm.tables import read_table, without_blanks
+from salesmart.session import written
 
 BLANK = "[ \\t\\n\\x0B\\f\\r]+"
 SYMBOLS = "[#*$%&|<>]"

@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import read_table, row_keys, written
+from salesmart.llm.tables import read_table, row_keys
+from salesmart.session import written
 
 SPAN_WORDS = 30
 LONGEST = 16

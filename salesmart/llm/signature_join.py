@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.components import components
-from salesmart.llm.tables import read_table, row_keys, written
+from salesmart.operators.components import components
+from salesmart.llm.tables import read_table, row_keys
 from salesmart.llm.words import numbered_words, slices
+from salesmart.session import written
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80

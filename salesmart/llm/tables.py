@@ -7,7 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import work_folder
 
 # The six characters that separate words: space, and tab to carriage return.
 BLANKS = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -28,18 +27,6 @@ def fold(key: str | Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder below the shared one, and read back.
-
-    Later steps then read the same rows however often they run, also after
-    an executor is lost, and the work before is done once.
-    """
-    spark = df.sparkSession
-    path = work_folder(spark, name, fresh=True)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def without_blanks(text: Column) -> Column:
     """The text without its blanks; a null text counts as empty."""
     out = F.coalesce(text.cast("string"), F.lit(""))
