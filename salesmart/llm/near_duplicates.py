@@ -1,22 +1,24 @@
 """Near duplicates by SimHash fingerprints, found with vantage-point trees.
 
-A fingerprint has 64 bits; texts are linked when theirs differ in few. To find
-every such pair, the different fingerprints are dealt to shards by a tree:
-each of its nodes has a vantage point and a radius, and parts the fingerprints
-nearer to the point from the others. By the triangle inequality only
-fingerprints within the link distance of a boundary can have partners on its
-other side, and these visit the shards there. In a shard the same tree goes on
-down, with branches pruned by the same bound, until few are left to compare.
-
-A shard doesn't return pairs but a link from each fingerprint to the smallest
+A fingerprint has 64 bits; texts are linked when theirs differ in few. Cut into
+more blocks than bits may differ, two such fingerprints agree in the blocks
+that are left over. So the different fingerprints are grouped by every choice
+of that many blocks, and only those in a group need to be compared. With more
+fingerprints the blocks get smaller and more of them must agree, which keeps the
+groups small however large the corpus is.
+
+In a group a vantage-point tree parts fingerprints by their distance from a
+point. By the triangle inequality only those near a boundary can have partners
+on its other side; they are looked up on both, and all other branches are pruned.
+
+A group doesn't return pairs but a link from each fingerprint to the smallest
 that it is connected with there, so a large group of similar texts costs no
-more than its size. The links of all shards are then joined to components.
+more than its size. The links of all groups are then joined to components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -31,9 +33,9 @@ from salesmart.session import written
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-FEWEST_SHARDS = 16
-SHARD_SIZE = 250_000
-SAMPLE_PER_SHARD = 64
+GROUP_SIZE = 1_000
+LARGEST_GROUP = 1_000_000
+TASK_SIZE = 1_000_000
 LEAF = 128
 
 
@@ -132,63 +134,61 @@ def link_near(prints: np.ndarray, n_home: int, reach: int = MAX_DISTANCE) -> np.
     return forest.roots(np.arange(len(prints)))
 
 
-def shard_tree(sample: np.ndarray, shards: int) -> list[tuple[int, int]]:
-    """(vantage point, radius) of the inner nodes of a full tree, level by level; the radius parts a node's sample."""
-    nodes, groups = [], [sample]
-    while len(groups) < shards:
-        below = []
-        for group in groups:
-            point = group[0] if len(group) else np.uint64(0)
-            d = distance(group, point)
-            radius = int(np.median(d)) if len(group) else 32
-            nodes.append((int(point), radius))
-            below += [group[d <= radius], group[d > radius]]
-        groups = below
-    return nodes
-
-
-def visits(prints: np.ndarray, nodes: list[tuple[int, int]], reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(index of a fingerprint, shard, whether it lives there), for its own shard and the later ones it must visit."""
-    who, node, lives = np.arange(len(prints)), np.zeros(len(prints), np.int64), np.ones(len(prints), bool)
-    points, radii = np.array([p for p, _ in nodes], np.uint64), np.array([r for _, r in nodes], np.int64)
-    while len(who) and node[0] < len(nodes):
-        d, r = distance(prints[who], points[node]), radii[node]
-        inside = d <= r
-        # Of a pair in two shards the one in the earlier shard visits the later.
-        left, right = np.where(lives, inside, d <= r + reach), d > r - reach
-        who = np.concatenate([who[left], who[right]])
-        node = np.concatenate([2 * node[left] + 1, 2 * node[right] + 2])
-        lives = np.concatenate([(lives & inside)[left], (lives & ~inside)[right]])
-    return who, node - len(nodes), lives
+def block_masks(count: int, reach: int, bits: int = 64) -> list[int]:
+    """The bits by which to group ``count`` fingerprints so that any two within ``reach`` agree in one mask's."""
+    blocks = reach + 1
+    while count >> (bits * (blocks - reach) // blocks) > GROUP_SIZE and blocks < bits:
+        blocks += 1
+    cuts = [bits * i // blocks for i in range(blocks + 1)]
+    parts = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    return [sum(chosen) for chosen in combinations(parts, blocks - reach)]
+
+
+def link_groups(prints: np.ndarray, groups: np.ndarray, reach: int = MAX_DISTANCE) -> np.ndarray:
+    """For each fingerprint, the index of one that it is connected with in its group; ``groups`` must be in order."""
+    forest = Forest(len(prints))
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    sizes = np.diff(np.r_[starts, len(groups)])
+    small = np.repeat(sizes <= LEAF, sizes)
+    for step in range(1, min(LEAF, len(prints))):
+        a = np.flatnonzero(small[step:] & (groups[step:] == groups[:-step]))
+        if not len(a):
+            break
+        a = a[distance(prints[a], prints[a + step]) <= reach]
+        forest.link(a, a + step)
+    for start, size in zip(starts[sizes > LEAF], sizes[sizes > LEAF]):
+        own = np.arange(start, start + size)
+        forest.link(own, start + link_near(prints[own], size, reach))
+    return forest.roots(np.arange(len(prints)))
+
+
+def grouped(prints: DataFrame, masks: list[int], *by: str) -> DataFrame:
+    """(fingerprint, group): every fingerprint once for each mask; ``by`` names columns that part groups further."""
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    keys = F.array(*[F.xxhash64(*by, F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+    return prints.select("fingerprint", F.explode(keys).alias("group"))
 
 
 def links(prints: DataFrame, reach: int = MAX_DISTANCE) -> DataFrame:
     """Links (a, b) that connect the different fingerprints in column ``fingerprint`` as all near pairs do."""
     count = prints.count()
-    shards = FEWEST_SHARDS
-    while shards * SHARD_SIZE < count:
-        shards *= 2
-    # The sample only sets the boundaries; its size follows the number of shards.
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_PER_SHARD * shards).toPandas()["fingerprint"]
-    nodes = shard_tree(sample.to_numpy(np.int64).view(np.uint64), shards)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch["fingerprint"].to_numpy()
-            who, shard, lives = visits(own.view(np.uint64), nodes, reach)
-            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(own[who]), pa.array(lives)],
-                                             names=["shard", "fingerprint", "lives"])
-
-    def search(shard: pa.Table) -> pa.Table:
-        own = shard["fingerprint"].to_numpy()
-        lives = shard["lives"].to_numpy()
-        order = np.concatenate([np.flatnonzero(lives), np.flatnonzero(~lives)])
-        first = link_near(own[order].view(np.uint64), int(lives.sum()), reach)
+    masks = block_masks(count, reach)
+    dealt = grouped(prints, masks)
+    # A group is this large only if its fingerprints have far more in common; it is grouped once more by finer blocks.
+    large = written(dealt.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGEST_GROUP), "large_groups")
+    if not large.isEmpty():
+        finer = grouped(dealt.join(large, "group", "left_semi"), block_masks(count << 24, reach), "group")
+        dealt = dealt.join(large, "group", "left_anti").unionByName(finer)
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("group")
+        own = rows["fingerprint"].to_numpy()
+        first = link_groups(own.view(np.uint64), rows["group"].to_numpy(), reach)
         linked = first != np.arange(len(first))
-        return pa.table({"a": own[order][linked], "b": own[order][first[linked]]})
+        return pa.table({"a": own[linked], "b": own[first[linked]]})
 
-    dealt = prints.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long, lives boolean")
-    return dealt.groupBy("shard").applyInArrow(search, "a long, b long")
+    tasks = -(-count * len(masks) // TASK_SIZE) + 15
+    return dealt.groupBy(F.pmod("group", F.lit(tasks)).alias("task")).applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.components import components
 from salesmart.llm.exact_duplicates import LARGEST, chunks, drop_exact_duplicates, exact_duplicates
-from salesmart.llm.near_duplicates import drop_near_duplicates, link_near, near_duplicates, shard_tree, simhash, visits
+from salesmart.llm.near_duplicates import block_masks, drop_near_duplicates, link_groups, link_near, near_duplicates, simhash
 from salesmart.llm.repeated_passages import remove_repeats, sentences
 
 SCHEMA = "doc_id long, text string, kept string, id int"
@@ -127,17 +127,23 @@ def test_a_dense_ball_of_fingerprints_is_one_group():
     assert set(link_near(prints, len(prints)).tolist()) == {0}
 
 
-def test_every_near_pair_meets_in_a_shard():
-    prints = clustered(9, 600)
-    nodes = shard_tree(prints[::5], 16)
-    who, shard, lives = visits(prints, nodes, 4)
-    assert sorted(who[lives].tolist()) == list(range(len(prints)))
-    home = dict(zip(who[lives].tolist(), shard[lives].tolist()))
-    seen = set(zip(who.tolist(), shard.tolist()))
-    for i in range(len(prints)):
-        for j in range(i):
-            if (int(prints[i]) ^ int(prints[j])).bit_count() <= 4:
-                assert (i, home[j]) in seen or (j, home[i]) in seen
+@pytest.mark.parametrize("count", [100, 10 ** 7, 10 ** 10, 10 ** 13])
+def test_every_near_pair_meets_in_a_group_of_bounded_size(count):
+    masks, luck = block_masks(count, 4), random.Random(count)
+    for _ in range(300):
+        apart = sum(1 << b for b in luck.sample(range(64), 4))
+        assert any(apart & m == 0 for m in masks)
+    # Random fingerprints spread evenly over the values of a mask, whatever their number.
+    assert all(count / 2 ** m.bit_count() < 2500 for m in masks) and len(masks) <= 130
+
+
+def test_groups_are_linked_as_brute_force_does():
+    prints = clustered(9, 1500)
+    groups = np.sort(np.random.default_rng(2).choice([1, 2, 2, 2, 2, 5, 7, *range(10, 90)], len(prints)))
+    found = link_groups(prints, groups)
+    for group in set(groups.tolist()):
+        own = np.flatnonzero(groups == group)
+        assert (found[own] - own[0]).tolist() == grouped([int(p) for p in prints[own]], 4)
 
 
 def test_components_of_chains_and_stars(spark):
