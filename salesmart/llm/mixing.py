@@ -9,18 +9,22 @@ a probability where the corpus has plenty, several times where it has too little
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read_table
 from salesmart.session import written
 
+LOG = logging.getLogger(__name__)
 # The power of each dimension's token shares that is aimed at; topics keep theirs.
 TEMPER = {"source": 0.7, "lang": 0.9, "topic": 1.0}
 TOLERANCE = 1e-3
-MOST_SWEEPS = 30
+MOST_SWEEPS = 32
+SWEEPS_AT_ONCE = 4
+BYTES_PER_TOKEN = 4
 NONE = "(none)"
 # Words that mark a topic; a text has the first topic with one of its words.
 TOPICS = {
@@ -56,29 +60,36 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     taken in proportion to their sum over the values that occur. A value
     without a target has weight zero. Fitting ends when no share is off by
     more than ``tolerance`` of its target, or after MOST_SWEEPS rounds, since
-    targets that contradict the empty cells can't all be met.
+    targets that contradict the empty cells can't all be met; the log then
+    tells how far they are off.
     """
-    goals = {}
+    weighted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for name, target in targets.items():
         there = cells.where("tokens > 0").select(F.col(name).alias("value")).distinct()
-        goal = written(target.where("target > 0").dropDuplicates(["value"]).join(there, "value"), "targets")
-        whole = goal.agg(F.sum("target")).first()[0] or 1.0
-        goals[name] = goal.select(F.col("value").alias(name), (F.col("target") / whole).alias("goal"))
-    weighted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(MOST_SWEEPS):
-        worst = 0.0
-        for name, goal in goals.items():
-            now = written(weighted.groupBy(name).agg(F.sum("weight").alias("now")).join(goal, name), "shares")
-            # How far the shares have moved since this dimension was fitted last.
-            total, ratio = F.sum("now"), F.col("now") / F.col("goal")
-            low, high, total = now.where("now > 0").agg(F.min(ratio), F.max(ratio), total).first()
-            worst = max(worst, high / total - 1, 1 - low / total) if total else worst
-            factor = now.select(name, F.coalesce(F.col("goal") / F.nullif("now", F.lit(0.0)), F.lit(0.0)).alias("factor"))
-            scaled = F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0))
-            weighted = written(weighted.join(factor, name, "left").withColumn("weight", scaled).drop("factor"), "cells")
+        goals = target.where("target > 0").dropDuplicates(["value"]).join(there, "value")
+        weighted = weighted.join(goals.select(F.col("value").alias(name), (
+            F.col("target") / F.sum("target").over(Window.partitionBy())).alias(f"goal_{name}")), name, "left")
+    weighted = written(weighted, "cells")
+
+    def now(name: str) -> Column:
+        return F.sum("weight").over(Window.partitionBy(name))
+
+    worst = 0.0
+    for _ in range(0, MOST_SWEEPS, SWEEPS_AT_ONCE):
+        # There are few cells, so several sweeps run in one task, where no window needs a shuffle.
+        weighted = weighted.coalesce(1)
+        for name in [*targets] * SWEEPS_AT_ONCE:
+            weighted = weighted.withColumn("weight", F.coalesce(
+                F.col("weight") * F.col(f"goal_{name}") / F.nullif(now(name), F.lit(0.0)), F.lit(0.0)))
+        off = [F.abs(now(name) / F.col(f"goal_{name}") - 1) for name in targets]
+        weighted = written(weighted.withColumn("off", F.greatest(F.lit(0.0), *off)), "cells")
+        worst = weighted.where("weight > 0").agg(F.max("off")).first()[0] or 0.0
+        weighted = weighted.drop("off")
         if worst <= tolerance:
             break
-    return weighted
+    else:
+        LOG.warning("the targets can't all be met: a share is off by %.1f%% of its target", 100 * worst)
+    return weighted.drop(*[f"goal_{name}" for name in targets])
 
 
 def expected_copies(cells: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def expected_copies(cells: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
-        targets: Mapping[str, DataFrame] | None = None, seed: int = 42) -> DataFrame:
+        targets: Mapping[str, DataFrame] | None = None, tokens: str | None = None, seed: int = 42) -> DataFrame:
     """Per row of ``docs``: ``doc`` (all its columns), source, lang, topic, n_tokens, weight, probability, kept and copies.
 
     ``copies`` is how often the row is drawn, ``kept`` whether it is at all and
@@ -104,19 +115,22 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     shares that the weights state, up to the luck of the draw.
 
     ``targets`` has a table (value, target) for source, lang and topic; a
-    dimension without one gets tempered shares. Tokens are blank-separated
-    words. Null values are a value of their own, ``(none)``. The draw depends
-    on the seed, id and text alone, so fully repeated rows share their fate.
-    Texts without words weigh nothing and are drawn as their cell is.
+    dimension without one gets tempered shares. ``tokens`` names a column with
+    each document's number of tokens; without it they are taken from the text's
+    length in bytes, which also holds for languages without blanks. Null values
+    are a value of their own, ``(none)``. The draw depends on the seed, id and
+    text alone, so fully repeated rows share their fate. Empty texts weigh
+    nothing and are drawn as their cell is.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     luck = F.xxhash64(F.lit(seed), F.col(key), whole).cast("double") / F.lit(2.0 ** 64) + 0.5
+    size = F.ceil(F.octet_length(whole) / BYTES_PER_TOKEN) if tokens is None else F.greatest(F.lit(0), F.coalesce(tokens, F.lit(0)))
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         F.coalesce(F.col(source).cast("string"), F.lit(NONE)).alias("source"),
         F.coalesce(F.col(lang).cast("string"), F.lit(NONE)).alias("lang"),
         topic_of(whole).alias("topic"), luck.alias("luck"),
-        F.regexp_count(whole, F.lit("[^ \\t\\n\\x0B\\f\\r]+")).cast("long").alias("n_tokens"))
+        size.cast("long").alias("n_tokens"))
     dimensions = ["source", "lang", "topic"]
     cells = written(rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")), "cells")
     goals = {d: (targets or {}).get(d, None) for d in dimensions}
