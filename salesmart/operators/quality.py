@@ -62,18 +62,17 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def key_violations(df: DataFrame, table: str, key: str | None = None) -> DataFrame:
     """Null or repeated key values with their row count and distinct-row count.
 
-    Rows are first counted per (key, whole row), which collapses identical
-    repeats map-side; a second aggregation per key then needs no full rows.
+    Rows are first counted by key alone. Whole rows are compared only for
+    the keys found, and equal ones collapse before they are shuffled.
     """
     key = key or PRIMARY_KEYS[table]
-    per_row = df.groupBy(*df.columns).count()
-    per_key = per_row.groupBy(F.col(key).cast("string").alias("key_value")).agg(
-        F.sum("count").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    )
-    return per_key.where(F.col("key_value").isNull() | (F.col("occurrences") > 1)).select(
-        F.lit(table).alias("table_name"), "key_value", "occurrences", "distinct_rows"
-    )
+    found = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("occurrences")).where(
+        F.col("key_value").isNull() | (F.col("occurrences") > 1))
+    rows = df.join(found, F.col(key).cast("string").eqNullSafe(F.col("key_value")))
+    different = rows.groupBy("key_value", "occurrences", *df.columns).agg(F.lit(1)).groupBy("key_value", "occurrences").agg(
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    return different.select(F.lit(table).alias("table_name"), "key_value", "occurrences", "distinct_rows")
 
 
 def orphans(sales: DataFrame, dims: Mapping[str, tuple[DataFrame, str, str]],

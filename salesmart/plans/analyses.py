@@ -184,16 +184,14 @@ def score_rfm(activity: DataFrame, anchor: DataFrame, partition_by: tuple[str, .
 
     ``activity`` has one row per customer (and group); ``anchor`` one row per
     group with column ``anchor``. Quartile 1 is best; ties break on
-    customer_id ascending.
+    customer_id ascending. Only the key and the three measures go through
+    the quartile steps, which write their rows; other columns are joined later.
     """
     scored = activity.join(F.broadcast(anchor), list(partition_by)) if partition_by else \
         activity.crossJoin(F.broadcast(anchor))
-    scored = scored.withColumns({
-        "value": round_int("_value"),
-        "avg_ticket": mean_round(F.col("_value"), F.col("_amount_rows")),
-        "days_inactive": F.datediff("anchor", "last_purchase").cast("int"),
-        "frequency": F.col("frequency").cast("bigint"),
-    })
+    scored = scored.select(
+        *partition_by, "customer_id", F.col("frequency").cast("bigint").alias("frequency"), round_int("_value").alias("value"),
+        F.datediff("anchor", "last_purchase").cast("int").alias("days_inactive"))
     cid = F.col("customer_id").asc()
     scored = ntile(scored, 4, [F.col("frequency").desc(), cid], "f", partition_by)
     scored = ntile(scored, 4, [F.col("value").desc(), cid], "m", partition_by)
@@ -211,9 +209,9 @@ def rfm_customers(star: Star) -> DataFrame:
     # Kept, so that the sales are read once for both the customers and the anchor.
     activity = cut_lineage(customer_activity(completed(star)))
     anchor = activity.agg(F.max("last_purchase").alias("anchor"))
-    known = activity.join(star.customers, "customer_id")
-    scored = score_rfm(known, anchor)
-    return scored.select(
+    scored = score_rfm(activity.join(star.customers.select("customer_id"), "customer_id"), anchor)
+    details = activity.select("customer_id", "last_purchase", mean_round(F.col("_value"), F.col("_amount_rows")).alias("avg_ticket"))
+    return scored.join(details, "customer_id").join(star.customers, "customer_id").select(
         "customer_id", F.col("customer_name").alias("name"), "segment", "region",
         "frequency", "value", "avg_ticket", "last_purchase", "days_inactive",
         "f", "m", "r", "rfm_segment",

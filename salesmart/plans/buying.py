@@ -33,7 +33,9 @@ def last_price_paid(star: Star) -> DataFrame:
     that day the one with the greatest id counts.
     """
     keys = ["customer_id", "product_id", "sale_date"]
-    sales = completed(star).where("customer_id IS NOT NULL AND product_id IS NOT NULL").select("sale_id", *keys, "unit_price")
+    # Kept, so that the sales are read once for both sides of the join.
+    sales = cut_lineage(completed(star).where("customer_id IS NOT NULL AND product_id IS NOT NULL").select(
+        "sale_id", *keys, "unit_price"))
     paid = F.when(F.col("unit_price").isNotNull(), F.struct("sale_id", "sale_date", "unit_price"))
     earlier = Window.partitionBy("customer_id", "product_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
     days = sales.groupBy(*keys).agg(F.max(paid).alias("paid")).select(

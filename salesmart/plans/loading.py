@@ -19,6 +19,7 @@ from salesmart.operators.versions import SALES_BY_MONTH, latest_per_key
 from salesmart.plans import checks
 from salesmart.plans.star import Star
 from salesmart.schema import SALES_COLUMNS, SALE_FACTS
+from salesmart.session import cut_lineage
 from salesmart.sources.catalog import publish
 from salesmart.sources.csv import read_csv, write_csv
 from salesmart.sources.versioned import VersionedTables, newest_versions
@@ -107,6 +108,7 @@ def export_csv(star: Star, root: str) -> DataFrame:
         if name == "calendar":
             continue
         path = os.path.join(root, name)
+        df = cut_lineage(df)  # written and compared from the same rows
         write_csv(df, path)
         back = read_csv(spark, path, df.schema)
         written = back.count()

@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import MONEY, blank_sub, ratio
 from salesmart.plans.star import Star
+from salesmart.session import cut_lineage
 
 CALENDAR_ATTRS = (
     "date", "year", "quarter", "quarter_label", "month", "month_name", "year_month",
@@ -169,7 +170,11 @@ class _Request:
         return cal
 
     def reduced_fact(self) -> DataFrame:
-        """Partial sums per needed key; the only pass over sale lines."""
+        """Partial sums per needed key; the only pass over sale lines.
+
+        Customers together with products, agents or days tell almost all sales
+        apart. Such rows stay as they are, and the cells add them up once.
+        """
         fact = self.star.sales
         for attr, value in self.filters.items():
             if attr in FACT_ATTRS:
@@ -185,13 +190,11 @@ class _Request:
             if attr in FACT_ATTRS:
                 keys.append(F.col(FACT_ATTRS[attr]).alias(attr))
         ok = F.col("is_completed")
-        return fact.groupBy(*keys).agg(
-            F.sum(F.when(ok, F.col("amount"))).alias("_rev"),
-            F.sum(F.when(ok, F.lit(1))).alias("_tx"),
-            F.sum(F.when(ok, F.col("quantity"))).alias("_units"),
-            F.sum(F.when(F.col("is_cancelled"), F.lit(1))).alias("_cancel"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
+        values = {"_rev": F.when(ok, F.col("amount")), "_tx": F.when(ok, F.lit(1)), "_units": F.when(ok, F.col("quantity")),
+                  "_cancel": F.when(F.col("is_cancelled"), F.lit(1)), "_rows": F.lit(1)}
+        if "unique_customers" in self.need and (set(self.dims) - {"customers"} or self.uses_calendar or self.time):
+            return fact.select(*keys, *[v.alias(name) for name, v in values.items()])
+        return fact.groupBy(*keys).agg(*[F.sum(v).alias(name) for name, v in values.items()])
 
     def with_dimensions(self, rows: DataFrame) -> DataFrame:
         for dim in self.dims:
@@ -319,7 +322,9 @@ class _Request:
         """Evaluate; ``rows`` may be reduced rows shared with other requests of a finer grain."""
         if not self.by and set(self.measures) == {"monthly_target"}:
             return self.finish(self.agent_targets())  # one value, from the agents alone
-        rows = self.rows() if rows is None else rows
+        if rows is None:
+            # Two parts read these rows, so they are kept and the sales are read once.
+            rows = cut_lineage(self.rows()) if self.time else self.rows()
         parts = [self.plain_measures(rows)]
         if self.time:
             parts.append(self.time_measures(rows))
@@ -439,10 +444,10 @@ def evaluate_levels(star: Star, measures: Sequence[str], levels: Sequence[tuple[
     for _, by in levels:
         all_by.extend(a for a in by if a not in all_by)
     known = list(known)
-    # The fact is reduced once, at the finest grain; each level aggregates
-    # those same rows, so current versions are derived a single time.
+    # The fact is reduced once, at the finest grain, and kept; each level
+    # aggregates those same rows, so current versions are derived a single time.
     finest = _Request(star, measures, all_by, filters or {}, known)
-    shared = finest.rows()
+    shared = cut_lineage(finest.rows())
     frames = []
     for label, by in levels:
         df = _Request(star, measures, by, filters or {}, known).run(shared)

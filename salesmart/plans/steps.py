@@ -100,7 +100,8 @@ def join_preaggregated(star: Star) -> DataFrame:
 
 def join_own_aggregate(star: Star) -> DataFrame:
     """Each completed sale with its customer's first completed purchase date."""
-    s = completed(star).where(F.col("customer_id").isNotNull())
+    # Kept, so that the sales are read once for both sides of the join.
+    s = cut_lineage(completed(star).where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id", "sale_date"))
     first = s.groupBy("customer_id").agg(F.min("sale_date").alias("first_purchase"))
     # One customer can hold a large part of all sales, so each customer's are dealt over several tasks.
     first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
