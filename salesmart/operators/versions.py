@@ -17,12 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import is_cancelled, is_completed
-from salesmart.schema import SALE_FACTS
-from salesmart.sources.versioned import Partitioning
-
-# The kept current fact is split by sale month: new and changed sales mostly
-# fall in recent months, so a batch rewrites few partitions.
-SALES_BY_MONTH = Partitioning("sale_month", "coalesce(date_format(sale_date, 'yyyy-MM'), 'none')", SALE_FACTS)
 
 
 def latest_per_key(df: DataFrame, key: str = "sale_id", order: str = "loaded_at",

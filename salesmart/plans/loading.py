@@ -1,9 +1,9 @@
 """Load the raw exports into the published star, and keep it current.
 
 ``load`` reads the exports with their declared types, keeps each sale's
-current version, runs the integrity checks and writes fact, calendar and
-dimensions as versioned tables under one folder, so a rerun (also after a
-stop) leaves the same tables. ``merge_batches`` applies export batches of
+current version, writes fact, calendar and dimensions as tables under one
+folder and checks what it wrote; a rerun (also after a stop) leaves the same
+tables. ``merge_batches`` applies export batches of
 sale versions to the published fact, newest ``loaded_at`` winning.
 """
 
@@ -12,19 +12,18 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.versions import SALES_BY_MONTH, latest_per_key
+from salesmart.operators.versions import latest_per_key
 from salesmart.plans import checks
 from salesmart.plans.star import Star
-from salesmart.schema import SALES_COLUMNS, SALE_FACTS
+from salesmart.schema import SALES_COLUMNS
 from salesmart.session import cut_lineage
 from salesmart.sources.catalog import publish
 from salesmart.sources.csv import read_csv, write_csv
-from salesmart.sources.versioned import VersionedTables, newest_versions
-
-SALE_COLUMNS = [f.name for f in SALE_FACTS.fields]
+from salesmart.sources.kept import SALE_COLUMNS, KeptSales
 
 
 def source_tag(folder: str) -> str:
@@ -47,25 +46,25 @@ def load(star: Star, root: str) -> DataFrame:
     """Publish the star and its load reports under ``root``; return the published fact.
 
     The fact is written partitioned by sale month so that month slicers
-    prune files. Key violations, orphans and row counts are written next to
-    the tables.
+    prune files. Key violations, orphans and row counts of the fact just
+    written lie next to the tables. A rerun replaces all of them, so a
+    result of an earlier run must have been read by then.
     """
-    tables = VersionedTables(star.spark, root)
     sales = star.sales.select(*SALES_COLUMNS).withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+    sales.write.mode("overwrite").partitionBy("sale_month").parquet(os.path.join(root, "sales"))
+    published = star.with_sales(star.spark.read.parquet(os.path.join(root, "sales")).select(*SALES_COLUMNS))
     datasets = {
         "calendar": star.calendar,
         "customers": star.customers,
         "products": star.products,
         "agents": star.agents,
-        "key_violations": checks.primary_key_check(star),
-        "orphans": checks.foreign_key_check(star),
-        "row_counts": checks.table_counts(star),
+        "key_violations": checks.primary_key_check(published),
+        "orphans": checks.foreign_key_check(published),
+        "row_counts": checks.table_counts(published),
     }
-    version, _ = tables.state()
-    nxt = version + 1
-    sales.write.mode("overwrite").partitionBy("sale_month").parquet(os.path.join(root, f"v={nxt}", "sales"))
-    version = tables.commit(datasets, batches=["load"])
-    return star.spark.read.parquet(os.path.join(root, f"v={version}", "sales")).select(*SALES_COLUMNS)
+    for name, df in datasets.items():
+        df.write.mode("overwrite").parquet(os.path.join(root, name))
+    return published.sales
 
 
 def published_star(spark: SparkSession, root: str, folder: str) -> Star:
@@ -75,13 +74,11 @@ def published_star(spark: SparkSession, root: str, folder: str) -> Star:
     (one file set per sale month, so date filters skip row groups) instead
     of picking current versions from the raw exports again.
     """
-    version, _ = VersionedTables(spark, root).state()
-    if version == 0:
-        raise ValueError(f"no star has been loaded under {root}")
-    base = os.path.join(root, f"v={version}")
-    sales = spark.read.parquet(os.path.join(base, "sales")).select(*SALES_COLUMNS)
-    customers = spark.read.parquet(os.path.join(base, "customers"))
-    return Star.from_kept(spark, folder, sales, customers)
+    try:
+        sales, customers = (spark.read.parquet(os.path.join(root, name)) for name in ("sales", "customers"))
+    except AnalysisException as missing:
+        raise ValueError(f"no star has been loaded under {root}") from missing
+    return Star.from_kept(spark, folder, sales.select(*SALES_COLUMNS), customers)
 
 
 def publish_star(star: Star, database: str, location: str) -> DataFrame:
@@ -137,20 +134,19 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
                   max_batches: int | None = None, only: list[str] | None = None) -> DataFrame:
     """Upsert pending export batches into the merged fact under ``root``.
 
-    The commit log records each batch with its row count and latest load
-    time. A batch seen before is skipped; one that has grown since, because
+    Each batch is listed with its row count and latest load time. A batch seen before is skipped; one that has grown since, because
     its day was still being exported, is applied again. Neither loses nor
     double counts a sale, also after a stop. Taking the newest
     version per sale is associative, commutative and idempotent, so
-    applying several pending batches in one commit gives the same table as
+    applying several pending batches at once gives the same table as
     applying them one by one in day order. ``max_batches`` bounds the
-    batches per commit (the earliest first); ``only`` restricts to some days.
+    batches at once (the earliest first); ``only`` restricts to some days.
 
-    The merged fact is kept by sale month and a commit rewrites only the
-    months its batches touch (see ``newest_versions``).
+    The merged fact is kept by month, and only the months that the batches
+    touch are rewritten.
     """
-    tables = VersionedTables(spark, root, {"sales": SALES_BY_MONTH})
-    _, applied = tables.state()
+    kept = KeptSales(spark, root)
+    applied = kept.resume()
     days = source.groupBy(batch_day(F.col("loaded_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("loaded_at").cast("string").alias("latest"))
     # One row per export day: bounded by the number of days in the data.
@@ -163,7 +159,5 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
     if pending:
         picked = spark.createDataFrame([(d,) for d in pending], "day string")
         batch = source.join(F.broadcast(picked), batch_day(source["loaded_at"]) == picked["day"], "left_semi")
-        change = newest_versions(tables, "sales", latest_per_key(batch.select(*SALE_COLUMNS)),
-                                 key="sale_id", order="loaded_at")
-        tables.commit({"sales": change.rows}, batches=[tags[d] for d in pending], replace={"sales": change.touched})
-    return tables.read("sales")
+        kept.apply(latest_per_key(batch.select(*SALE_COLUMNS)), [tags[d] for d in pending])
+    return kept.sales()

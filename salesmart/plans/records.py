@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from salesmart.functions.labels import CANCELLED, COMPLETED, PENDING, loose
 from salesmart.plans.star import Star
 from salesmart.plans.steps import CUSTOMER_PARTS
 from salesmart.schema import SALE_FACTS
-from salesmart.sources.versioned import Partitioning, VersionedTables
 
 # The one spelling of every label that reports use.
 LABELS = {
@@ -20,8 +20,6 @@ LABELS = {
 }
 SALE_COLUMNS = [f.name for f in SALE_FACTS.fields]
 CLEAN, QUARANTINE = "clean", "quarantine"
-BY_VERDICT = Partitioning("verdict", f"if(size(reasons) = 0, '{CLEAN}', '{QUARANTINE}')",
-                          StructType([*SALE_FACTS.fields]).add("reasons", ArrayType(StringType())))
 
 
 def spelled(name: str) -> Column:
@@ -54,17 +52,23 @@ def checked_sales(star: Star) -> DataFrame:
 def clean_sales(star: Star, root: str) -> DataFrame:
     """Write the sales without reasons to a clean table and the others to a quarantine table; return both.
 
-    Both are written in one pass and committed together below ``root``, so a
-    sale is always in exactly one of them; see ``read_clean``.
+    Both are written in one pass below ``root``, as two partitions of one
+    table, so a sale is always in exactly one of them; see ``read_clean``.
     """
-    tables = VersionedTables(star.spark, root, {"sales": BY_VERDICT})
-    tables.commit({"sales": checked_sales(star)}, batches=["clean"], replace={"sales": [CLEAN, QUARANTINE]})
-    return tables.read("sales")
+    verdict = F.when(F.size("reasons") == 0, CLEAN).otherwise(QUARANTINE)
+    checked_sales(star).withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict").parquet(
+        os.path.join(root, "checked_sales"))
+    return _checked(star, root).drop("verdict")
+
+
+def _checked(star: Star, root: str) -> DataFrame:
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALE_FACTS.fields)
+    return star.spark.read.schema(f"{kinds}, reasons array<string>, verdict string").parquet(os.path.join(root, "checked_sales"))
 
 
 def read_clean(star: Star, root: str, table: str = CLEAN) -> DataFrame:
     """The clean or the quarantine table as last written below ``root``."""
-    return VersionedTables(star.spark, root, {"sales": BY_VERDICT}).read("sales", parts=[table])
+    return _checked(star, root).where(F.col("verdict") == table).drop("verdict")
 
 
 def versions_of_sales(star: Star) -> DataFrame:
@@ -89,9 +93,9 @@ def versions_of_sales(star: Star) -> DataFrame:
 
 def sale_history(star: Star, root: str) -> DataFrame:
     """Write the history of all sales as a table below ``root`` and return it."""
-    tables = VersionedTables(star.spark, root)
-    tables.commit({"sale_history": versions_of_sales(star)}, batches=["history"])
-    return tables.read("sale_history")
+    path, history = os.path.join(root, "sale_history"), versions_of_sales(star)
+    history.write.mode("overwrite").parquet(path)
+    return star.spark.read.schema(history.schema).parquet(path)
 
 
 def as_of(history: DataFrame, moment: str) -> DataFrame:

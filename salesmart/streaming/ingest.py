@@ -1,51 +1,25 @@
-"""Structured Streaming ingest of sale versions into the current fact and its aggregates.
+"""Structured Streaming ingest of sale versions into the current sales and their totals.
 
 Sale versions arrive as Parquet files in export order. Each micro-batch is
-applied with ``foreachBatch``:
+reduced to its newest version per sale and applied to the kept sales, which
+rewrite only the months it touches, and the totals of those months with them;
+so a sale later cancelled or repriced moves out of the totals.
 
-1. the batch is reduced to its newest version per sale;
-2. the current fact's key, load time and month are joined to it on
-   ``sale_id`` to find which versions are newer than the stored ones;
-3. for every winner, the old version's contribution to each aggregate is
-   retracted and the new one added, so a sale later cancelled or repriced
-   moves out of the totals;
-4. the fact is kept by sale month: only the months where winners land or
-   the replaced versions lived are rewritten, and they are committed with
-   the aggregates as one new version, with the micro-batch id in the log.
-   The aggregates are keyed by day or by agent and month, so their size is
-   bounded by the calendar and the agent list, and they are rewritten whole.
-
-A replayed micro-batch (after a failure between write and checkpoint) finds
-its id in the log and is skipped, and the stream's checkpoint folder lets a
+A replayed micro-batch (after a failure between write and checkpoint) is found
+in the list of batches and skipped, and the stream's checkpoint folder lets a
 restarted query continue where it stopped: the final tables equal one
 uninterrupted run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesmart.functions.labels import is_completed
-from salesmart.functions.numbers import MONEY
-from salesmart.operators.versions import SALES_BY_MONTH, latest_per_key
+from salesmart.operators.versions import latest_per_key
 from salesmart.schema import SALE_FACTS
-from salesmart.sources.versioned import VersionedTables, newest_versions
-
-SALE_COLUMNS = [f.name for f in SALE_FACTS.fields]
-
-
-@dataclass(frozen=True)
-class Rollup:
-    """Completed revenue and transactions of current sales per key columns."""
-
-    name: str
-    keys: Mapping[str, str]  # output column -> SQL expression over a sale row
-    where: str | None = None
-
+from salesmart.sources.kept import SALE_COLUMNS, KeptSales, Rollup
 
 DAILY = Rollup("daily_revenue", {"sale_date": "sale_date"})
 AGENT_MONTH = Rollup("agent_month_revenue",
@@ -53,80 +27,23 @@ AGENT_MONTH = Rollup("agent_month_revenue",
                      where="agent_id IS NOT NULL")
 
 
-def _contributions(rows: DataFrame, rollup: Rollup, sign: int) -> DataFrame:
-    r = rows.where(is_completed("status"))
-    if rollup.where is not None:
-        r = r.where(F.expr(rollup.where))
-    return r.select(
-        *[F.expr(c).alias(k) for k, c in rollup.keys.items()],
-        (F.col("amount") * sign).alias("revenue"),
-        F.lit(sign).alias("transactions"),
-        F.when(F.col("amount").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("amounts"),
-    )
-
-
-def _apply(old: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add signed deltas to a rollup; keys whose transactions reach zero disappear."""
-    rows = delta if old is None else old.unionByName(delta)
-    out = rows.groupBy(*keys).agg(
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.sum("transactions").cast("bigint").alias("transactions"),
-        F.sum("amounts").cast("bigint").alias("amounts"),
-    )
-    return out.where(F.col("transactions") > 0)
-
-
-class CurrentFactSink:
-    """``foreachBatch`` target keeping the current fact and its rollups."""
-
-    def __init__(self, spark: SparkSession, root: str, rollups: Sequence[Rollup] = ()):
-        self.tables = VersionedTables(spark, root, {"sales": SALES_BY_MONTH})
-        self.rollups = list(rollups)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The query's id comes from its checkpoint: another checkpoint counts its batches from 0 again.
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        tag = f"stream:{query}:{batch_id}"
-        _, applied = self.tables.state()
-        if tag in applied:
-            return
-        incoming = latest_per_key(batch.select(*SALE_COLUMNS))
-        change = newest_versions(self.tables, "sales", incoming, key="sale_id", order="loaded_at")
-        datasets = {"sales": change.rows}
-        for rollup in self.rollups:
-            delta = _contributions(change.winners, rollup, 1).unionByName(
-                _contributions(change.losers, rollup, -1))
-            datasets[rollup.name] = _apply(self.tables.read(rollup.name), delta, list(rollup.keys))
-        self.tables.commit(datasets, batches=[tag], replace={"sales": change.touched})
-
-    def read(self, name: str) -> DataFrame | None:
-        return self.tables.read(name)
-
-
 def start_ingest(spark: SparkSession, source: str, root: str, checkpoint: str,
                  rollups: Sequence[Rollup] = (), files_per_batch: int = 1,
                  available_now: bool = True):
-    """Start the streaming ingest of Parquet sale versions found under ``source``.
+    """Start the streaming ingest of Parquet sale versions found under ``source``; returns the query and the kept sales.
 
     With ``available_now`` the query processes everything present and stops
     (a scheduled incremental run); otherwise it keeps running.
     """
-    sink = CurrentFactSink(spark, root, rollups)
+    kept = KeptSales(spark, root, rollups)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # The query's id comes from its checkpoint: another checkpoint counts its batches from 0 again.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        kept.apply(latest_per_key(batch.select(*SALE_COLUMNS)), [f"stream:{query}:{batch_id}"])
+
     stream = (spark.readStream.schema(SALE_FACTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(), sink
-
-
-def current_fact(sink: CurrentFactSink) -> DataFrame | None:
-    return sink.read("sales")
-
-
-def rollup_table(sink: CurrentFactSink, rollup: Rollup) -> DataFrame | None:
-    """A rollup with revenue null where its current completed sales have no amount."""
-    t = sink.read(rollup.name)
-    if t is None:
-        return None
-    return t.select(*rollup.keys, F.when(F.col("amounts") > 0, F.col("revenue")).alias("revenue"),
-                    "transactions")
+    return writer.start(), kept

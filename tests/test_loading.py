@@ -12,6 +12,7 @@ from salesmart import jobs, reference_sql
 from salesmart.plans import loading
 from salesmart.plans.star import Star
 from salesmart.schema import PRODUCT_CATALOG
+from salesmart.session import cut_lineage
 from salesmart.sources.csv import BOM, read_csv, write_csv
 from tests.helpers import assert_same
 
@@ -22,7 +23,7 @@ def test_matches_sql(spark, sf0001, name):
 
 
 def test_load_twice_gives_same_fact(spark, odd):
-    first = jobs.star_load(spark, odd)
+    first = cut_lineage(jobs.star_load(spark, odd))  # the second load replaces its files
     second = jobs.star_load(spark, odd)
     assert loading.same_rows(first, second)
     assert first.select("sale_id").distinct().count() == first.count()
@@ -53,9 +54,7 @@ def test_merge_resumes_and_ignores_replays(spark, sf0001):
 
 
 def test_merge_rewrites_only_touched_months(spark):
-    from salesmart.operators.versions import SALES_BY_MONTH
     from salesmart.schema import SALE_FACTS
-    from salesmart.sources.versioned import VersionedTables
     from tests.builders import sale
 
     rows = [
@@ -74,21 +73,47 @@ def test_merge_rewrites_only_touched_months(spark):
     ]
     source = spark.createDataFrame(rows, SALE_FACTS)
     root = tempfile.mkdtemp(prefix="merge-months-", dir=os.environ.get("TMPDIR", "/tmp"))
-    tables = VersionedTables(spark, root, {"sales": SALES_BY_MONTH})
+
+    def files(*months):
+        found = loading.KeptSales(spark, root).sales().inputFiles()
+        return {f for f in found if f.split("kept_month=")[1][:7] in months}
 
     loading.merge_batches(spark, source, root, only=["2024-03-20"])
-    assert tables.manifest(1) == {"sales": {"2024-01": 1, "2024-02": 1, "2024-03": 1}}
+    first = {m: files(m) for m in ("2024-01", "2024-02", "2024-03")}
+    assert all(first.values())
     loading.merge_batches(spark, source, root, only=["2024-03-21"])
-    # January untouched; February emptied by the moved sale; March and April rewritten.
-    assert tables.manifest(2) == {"sales": {"2024-01": 1, "2024-03": 2, "2024-04": 2}}
+    # January is untouched; S2 stays where it was first kept, though its date is in March now.
+    assert files("2024-01") == first["2024-01"] and files("2024-04")
+    assert not files("2024-02") & first["2024-02"] and not files("2024-03") & first["2024-03"]
+    second = files("2024-01", "2024-02", "2024-03", "2024-04")
     result = loading.merge_batches(spark, source, root)
-    assert tables.manifest(3) == tables.manifest(2)
+    assert files("2024-01", "2024-02", "2024-03", "2024-04") == second
 
     got = sorted((r.sale_id, r.sale_date.isoformat(), float(r.amount), r.status) for r in result.collect())
     assert got == [("S1", "2024-01-10", 100.0, "Completada"), ("S2", "2024-03-11", 200.0, "Completada"),
                    ("S3", "2024-03-10", 300.0, "Cancelada"), ("S4", "2024-04-01", 50.0, "Completada")]
 
 
+def test_a_stopped_merge_is_finished_by_the_next(spark, tmp_path):
+    from salesmart.schema import SALE_FACTS
+    from salesmart.streaming.ingest import DAILY
+    from tests.builders import sale
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, SALE_FACTS)
+
+    kept = loading.KeptSales(spark, str(tmp_path), [DAILY])
+    kept.apply(batch(sale("S1", "2024-01-10", 100), sale("S2", "2024-01-11", 50)), ["first"])
+    finish, kept._finish = kept._finish, lambda batches: None  # stops before the rows are in place
+    kept.apply(batch(sale("S1", "2024-01-10", 100, status="Anulada", loaded="2024-02-01T00:00:00")), ["second"])
+    assert kept.batches() == {"first": True, "second": False}
+    kept._finish = finish
+    kept.apply(batch(sale("S3", "2024-01-12", 7)), ["third"])
+    assert kept.batches() == {"first": True, "second": True, "third": True}
+    assert {r.sale_id: r.status for r in kept.sales().collect()} == {"S1": "Anulada", "S2": "Completada", "S3": "Completada"}
+    assert {(r.sale_date.day, float(r.revenue), r.transactions) for r in kept.rollup(DAILY).collect()} == {(11, 50.0, 1), (12, 7.0, 1)}
+
+
 def test_csv_dialect_round_trip(spark):
     # Made-up product rows with quotes, commas, accents, spaces, a line break and nulls.
     rows = [("PR9001", 'Panel 27" 4K, edición', "Informática", "Pantallas", 100.5, None),
@@ -130,7 +155,7 @@ def test_stream_with_a_new_checkpoint_applies_its_batches(spark):
         spark.createDataFrame([sale(f"S{n}", "2024-03-10", 10)], SALE_FACTS).coalesce(1).write.parquet(source)
         query, sink = start_ingest(spark, source, os.path.join(base, "tables"), os.path.join(base, f"checkpoint{n}"))
         query.awaitTermination()
-        assert sink.read("sales").count() == n
+        assert sink.sales().count() == n
 
 
 def test_csv_with_swapped_headers_fails(spark):
