@@ -2,10 +2,11 @@
 
 Each language has an interpolated Kneser-Ney model of four characters over its
 lower-cased words, letters only. Character runs are counted over all training
-texts by Spark. The models lie in arrays sorted by the run's 64-bit code, so
-a look-up is a binary search and the arrays can be sent to every executor:
-their size is bounded by a parameter, beyond which the rarest runs are
-left to the shorter contexts. A text gets the language whose model needs the
+texts by Spark, and all probabilities come from all counts. The models lie in
+arrays sorted by the run's 64-bit code, so a look-up is a binary search and the
+arrays can be sent to every executor. Their size is bounded by a parameter, of
+which every language has an equal part: if it has more runs, its rarest ones
+leave their probability to the shorter contexts. A text gets the language whose model needs the
 fewest nats for each of its characters. How sure that is, and from how many
 nats on a text is like none of the languages, is calibrated on training texts.
 """
@@ -19,11 +20,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import fold, read_table
 from salesmart.llm.words import numbered_words, slices, sums
+from salesmart.session import written
 
 ORDER = 4
 MOST_RUNS = 1_000_000
@@ -33,19 +35,19 @@ BATCH_BYTES = 8 << 20
 
 
 def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The lower-cased words of the texts, letters and marks only, as ``numbered_words`` gives them."""
+    """The lower-cased words of the texts, letters and the marks on them, as ``numbered_words`` gives them."""
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.string()), ""))
-    return numbered_words(pc.replace_substring_regex(texts, r"[^\pL\pM]+", " "))
+    return numbered_words(pc.replace_substring_regex(texts, r"[^\pL\pM]+\pM*|^\pM+", " "))
 
 
 def runs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(codes of the runs of ORDER characters ending at each character, each word's first run and the end).
 
     A code holds 16 bits for a character. A word begins after three blanks and
-    ends with one; characters beyond 16 bits share one code.
+    ends with one. Characters beyond 16 bits are spread over the 2,048 codes that no character has.
     """
     data = np.frombuffer("".join(f"   {w} " for w in words.to_pylist()).encode("utf-32-le"), np.uint32)
-    letters = np.minimum(data, 0xFFFF).astype(np.uint64)
+    letters = np.where(data > 0xFFFF, 0xD800 + data % 2048, data).astype(np.uint64)
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     codes = letters[3:] | letters[2:-1] << 16 | letters[1:-2] << 32 | letters[:-3] << 48 if len(data) else letters
     starts = np.concatenate([[0], np.cumsum(lengths + 4)])
@@ -92,22 +94,42 @@ def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: fl
     return np.where(keys[at] == wanted, values[at], default)
 
 
-def kneser_ney(codes: np.ndarray, n: np.ndarray) -> list[Level]:
-    """Levels from the longest context to none, from the counts of the longest runs.
+def run_shares(counts: DataFrame, most_runs: int) -> DataFrame:
+    """(lang, length, code, share) of the runs of ORDER characters in ``counts`` (lang, code, n) and of all shorter ones.
 
-    A shorter run counts the different characters before it, not its uses.
+    ``share`` is what a run adds to the probability of its last character. A
+    shorter run counts the different characters before it, not its uses. Of
+    each language and length the most used runs are returned, ``most_runs`` at
+    most; discounts and totals are those of all.
     """
-    levels, order = [], np.argsort(codes)
-    codes, n = codes[order], n[order].astype(np.float64)
+    every, level = None, counts
     for length in range(ORDER, 0, -1):
-        once, twice = (n == 1).sum(), (n == 2).sum()
-        discount = once / (once + 2 * twice) if once and twice else 0.5
-        contexts, at = np.unique(codes >> np.uint64(16), return_inverse=True)
-        total, kinds = np.bincount(at, weights=n), np.bincount(at)
-        levels.append(Level(codes, np.maximum(n - discount, 0) / total[at], contexts,
-                            np.bincount(at, weights=np.minimum(n, discount)) / total if len(kinds) else total))
-        codes, n = np.unique(codes & np.uint64((1 << 16 * (length - 1)) - 1), return_counts=True)
-        n = n.astype(np.float64)
+        part = level.select("lang", F.lit(length).alias("length"), "code", "n")
+        every = part if every is None else every.unionByName(part)
+        level = level.groupBy("lang", F.col("code").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1)).alias("code")).agg(
+            F.count(F.lit(1)).alias("n"))
+    every, group = written(every, "character_runs"), ["lang", "length"]
+    # How many runs have each count: few rows, whatever the number of runs.
+    uses = every.groupBy(*group, "n").agg(F.count(F.lit(1)).alias("runs")).withColumn(
+        "so_far", F.sum("runs").over(Window.partitionBy(*group).orderBy(F.desc("n"))))
+    once, twice = (F.max(F.when(F.col("n") == i, F.col("runs"))) for i in (1, 2))
+    limits = uses.groupBy(*group).agg(
+        F.coalesce(once / (once + 2 * twice), F.lit(0.5)).alias("discount"),
+        F.min(F.when(F.col("so_far") <= most_runs, F.col("n"))).alias("fewest"))
+    total = F.sum("n").over(Window.partitionBy(*group, F.shiftrightunsigned("code", 16)))
+    return every.withColumn("total", total).join(F.broadcast(limits), group).where("n >= fewest").select(
+        *group, "code", (F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total")).alias("share"))
+
+
+def character_model(length: np.ndarray, codes: np.ndarray, share: np.ndarray) -> list[Level]:
+    """One language's levels from the longest context to none; what a context's runs don't take is left to the shorter one."""
+    levels = []
+    for size in range(ORDER, 0, -1):
+        own = length == size
+        order = np.argsort(codes[own])
+        found, part = codes[own][order], share[own][order]
+        contexts, at = np.unique(found >> np.uint64(16), return_inverse=True)
+        levels.append(Level(found, part, contexts, 1 - np.bincount(at, weights=part, minlength=len(contexts))))
     return levels
 
 
@@ -155,18 +177,19 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", most_runs: in
           calibration_texts: int = CALIBRATION_TEXTS) -> Model | None:
     """Models of every language of ``docs``; None if no text has a language and a letter.
 
-    All texts are counted. ``most_runs`` bounds the size of all models
-    together: if more runs occur, those used most are kept.
+    All texts are counted. ``most_runs`` bounds the runs of each length in
+    all models together; each language has an equal part of it.
     ``calibration_texts`` are drawn by a hash of their content.
     """
-    table = (count_runs(docs, text, lang).orderBy(F.desc("n"), "lang", "code").limit(most_runs).toArrow())
-    if not table.num_rows:
+    counts = written(count_runs(docs, text, lang), "character_counts")
+    names = sorted(r[0] for r in counts.select("lang").distinct().collect())
+    if not names:
         return None
-    names = sorted(pc.unique(table["lang"]).to_pylist())
+    table = run_shares(counts, max(1, most_runs // len(names))).toArrow()
     levels = []
     for name in names:
         own = table.filter(pc.equal(table["lang"], name))
-        levels.append(kneser_ney(own["code"].to_numpy().view(np.uint64), own["n"].to_numpy()))
+        levels.append(character_model(own["length"].to_numpy(), own["code"].to_numpy().view(np.uint64), own["share"].to_numpy()))
     model = Model(names, levels)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

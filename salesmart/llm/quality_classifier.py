@@ -121,14 +121,29 @@ def good_share(good: np.ndarray, mixed: np.ndarray) -> float:
     """
     cuts = np.quantile(good, np.linspace(0, 0.5, 51))
     ratios = [(mixed >= c).mean() / max((good >= c).mean(), 1e-9) for c in cuts]
-    return float(np.clip(min(ratios), 0.01, 0.99))
+    return float(np.clip(min(ratios), 0.01, 1.0))
+
+
+def least_risk_cut(good: np.ndarray, mixed: np.ndarray, share: float) -> float:
+    """The score from which on texts count as good with the fewest errors, as far as the two samples tell.
+
+    Errors are good texts below the cut, and what the mixture has above it
+    beyond its good part. Cuts that differ by a thousandth of the texts are as
+    good as each other; one nearer to the bad texts is taken, since a good
+    text lost can't be had back.
+    """
+    cuts = np.unique(mixed)
+    below_good, below_mixed = (np.searchsorted(np.sort(x), cuts) / len(x) for x in (good, mixed))
+    risk = share * below_good + np.maximum(0, 1 - below_mixed - share * (1 - below_good))
+    best = cuts[risk <= risk.min() + 0.001]
+    return float(best[0] + (best[-1] - best[0]) / 3)
 
 
 def fit(good: np.ndarray, mixed: np.ndarray, cut: float = KEEP_FROM) -> Model:
     """The model from features of trusted texts and of a sample of all texts.
 
-    Scores are set so that of the mixture as many fall below ``cut`` as are
-    estimated to be bad.
+    Scores are set so that the cut of least risk is ``cut``. A mixture without
+    bad texts then loses almost none.
     """
     both = np.concatenate([good, mixed])
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
@@ -137,7 +152,7 @@ def fit(good: np.ndarray, mixed: np.ndarray, cut: float = KEEP_FROM) -> Model:
     w, b = _descend(good[::2], mixed[::2], None)
     share = good_share(good[1::2] @ w + b, mixed[1::2] @ w + b) if len(good) > 1 and len(mixed) > 1 else 0.5
     weights, _ = _descend(good, mixed, share)
-    bias = np.log(cut / (1 - cut)) - np.quantile(mixed @ weights, 1 - share)
+    bias = np.log(cut / (1 - cut)) - least_risk_cut(good @ weights, mixed @ weights, share)
     return Model(mean, scale, weights, float(bias), share)
 
 
