@@ -3,9 +3,9 @@
 A document of n tokens is cut into pieces whose lengths are powers of two:
 first as many whole windows as fit, then the binary digits of the rest, the
 largest first. Every piece is a sequence of its own, and sequences of equal
-length share a bucket, from which training batches of one shape are drawn. So
-nothing is padded, no token is dropped, and attention never sees two
-documents at once.
+length are written to a bucket of their own, from which training batches of
+one shape are read. So nothing is padded, no token is dropped, and attention
+never sees two documents at once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read_table, tokenizer_file
 from salesmart.llm.words import WordMemory, numbered_words, slices
+from salesmart.session import work_folder
 
 WINDOW = 4096
 END_OF_TEXT = 2
@@ -125,6 +126,23 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
                       *["ids"] * with_ids)
 
 
+def write_buckets(sequences: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences to ``path``, a folder for each length, and read them back.
+
+    A reader that asks for one length opens the files of that bucket alone.
+    Spark splits large buckets, such as that of whole windows, over several
+    tasks and lets small ones share a task.
+    """
+    sequences.hint("rebalance", F.col("length")).write.partitionBy("length").parquet(path)
+    read = sequences.sparkSession.read.schema(sequences.schema).parquet(path)
+    return read.select(*sequences.columns)
+
+
+def pack_in_buckets(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
+    """The pieces of every document (see ``pack``), read from a new table in the shared folder with a bucket for each length."""
+    return write_buckets(pack(docs, tokenizer, **options), work_folder(docs.sparkSession, "sequences", fresh=True))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document lies in the packed sequences."""
-    return pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
+    return pack_in_buckets(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=False)
