@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before kept and returns those it
-keeps, with their columns; the last returns token sequences. Stages are
-written to the shared folder in between, so a lost executor or a failed
-stage costs no more than that stage.
+keeps, with their columns; the last returns token sequences, which it writes
+by length. Stages are written to the shared folder in between, so a lost
+executor or a failed stage costs no more than that stage.
+
+Null and empty texts pass the filters as any text of their score does; of
+equal or nearly equal texts the copy that the stage prefers stays, so ties
+never keep two. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.exact_duplicates import drop_exact_duplicates
 from salesmart.llm.mixing import draw
 from salesmart.llm.near_duplicates import drop_near_duplicates
-from salesmart.llm.packing import pack
+from salesmart.llm.packing import pack_in_buckets
 from salesmart.llm.quality_classifier import KEEP_FROM, learn_from_labels, quality_score
 from salesmart.llm.tables import read_table, tokenizer_file
 from salesmart.session import written
@@ -41,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token sequences of all documents."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"))
+    """The token sequences of all documents, written to a bucket for each length."""
+    return pack_in_buckets(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
@@ -57,6 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn, from the table ``documents`` in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         docs = written(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
