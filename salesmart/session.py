@@ -93,13 +93,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have Hadoop's file system delete ``path``, a folder made in this run, when the driver process ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder below the shared one, and read back.
 
     Later steps then read the same rows however often they run, also after
-    an executor is lost, and the work before is done once.
+    an executor is lost, and the work before is done once. The folder goes
+    when the application ends.
     """
     spark = df.sparkSession
     path = work_folder(spark, name, fresh=True)
     df.write.parquet(path)
+    _delete_at_end(spark, path)
     return spark.read.schema(df.schema).parquet(path)
