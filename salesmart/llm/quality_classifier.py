@@ -76,7 +76,11 @@ class Model(NamedTuple):
 
 
 def _scaled(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    return np.clip((x - mean) / scale, -8, 8) * GROUPS
+    out = x - mean
+    out /= scale
+    np.clip(out, -8, 8, out=out)
+    out *= GROUPS
+    return out
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -87,7 +91,10 @@ def _descend(good: np.ndarray, mixed: np.ndarray, share: float | None, epochs: i
              decay: float = 1e-3, seed: int = 0) -> tuple[np.ndarray, float]:
     """Weights and bias of least risk; with no ``share`` of the plain classifier of good against mixed texts."""
     luck, n = np.random.default_rng(seed), good.shape[1] + 1
-    good, mixed = (np.hstack([x, np.ones((len(x), 1), x.dtype)]) for x in (good, mixed))
+
+    def gradient(part: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return np.append(part @ x, part.sum()) / len(x)  # the bias comes last
+
     w, m, v, t = np.zeros(n), np.zeros(n), np.zeros(n), 0
     steps = max(1, len(mixed) // 512)
     for epoch in range(epochs):
@@ -95,20 +102,21 @@ def _descend(good: np.ndarray, mixed: np.ndarray, share: float | None, epochs: i
                         np.array_split(luck.permutation(len(mixed)), steps)):
             if not len(g) or not len(u):
                 continue
-            zg, zu = good[g] @ w, mixed[u] @ w
-            up = -(_sigmoid(-zg)) @ good[g] / len(g)           # gradient of the loss of good texts as good
-            down_u = _sigmoid(zu) @ mixed[u] / len(u)          # of mixed texts as bad
+            xg, xu = good[g], mixed[u]
+            zg, zu = xg @ w[:-1] + w[-1], xu @ w[:-1] + w[-1]
+            up = gradient(-_sigmoid(-zg), xg)                  # of the loss of good texts as good
+            down_u = gradient(_sigmoid(zu), xu)                # of mixed texts as bad
             if share is None:
                 step = up + down_u
             else:
-                down_g = _sigmoid(zg) @ good[g] / len(g)       # of good texts as bad
+                down_g = gradient(_sigmoid(zg), xg)            # of good texts as bad
                 bad_risk = np.logaddexp(0, zu).mean() - share * np.logaddexp(0, zg).mean()
                 step = share * up + down_u - share * down_g if bad_risk >= 0 else share * down_g - down_u
             step[:-1] += decay * w[:-1]
             t += 1
             m, v = 0.9 * m + 0.1 * step, 0.999 * v + 0.001 * step * step
             w -= 0.02 * (1 - epoch / epochs) * m / (1 - 0.9 ** t) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
-    return w[:-1], float(w[-1])
+    return w[:-1].astype(np.float32), float(w[-1])
 
 
 def good_share(good: np.ndarray, mixed: np.ndarray) -> float:
@@ -145,8 +153,12 @@ def fit(good: np.ndarray, mixed: np.ndarray, cut: float = KEEP_FROM) -> Model:
     Scores are set so that the cut of least risk is ``cut``. A mixture without
     bad texts then loses almost none.
     """
-    both = np.concatenate([good, mixed])
-    mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
+    # Summed without a copy of the samples, which would be the largest thing in memory.
+    n = len(good) + len(mixed)
+    mean = sum(x.sum(axis=0, dtype=np.float64) for x in (good, mixed)) / n
+    squares = sum(np.einsum("ij,ij->j", x, x, dtype=np.float64) for x in (good, mixed)) / n
+    scale = (np.sqrt(np.maximum(0, squares - mean ** 2)) + 1e-3).astype(np.float32)
+    mean = mean.astype(np.float32)
     good, mixed = (_scaled(x, mean, scale) for x in (good, mixed))
     # The plain classifier learns from one half and ranks the other.
     w, b = _descend(good[::2], mixed[::2], None)
@@ -178,8 +190,9 @@ def learn(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
     rows = texts.dropDuplicates(["id"]).select("good", "mixed", measured("text").alias("x")).collect()
-    x = np.array([np.frombuffer(r["x"], np.float16) for r in rows], np.float32).reshape(-1, BINS + N_FORM)
-    good, mixed = (x[[bool(r[k]) for r in rows]] for k in ("good", "mixed"))
+    good, mixed = (np.frombuffer(b"".join(r["x"] for r in rows if r[k]), np.float16).reshape(-1, BINS + N_FORM).astype(np.float32)
+                   for k in ("good", "mixed"))
+    del rows
     return fit(good, mixed) if len(good) and len(mixed) else None
 
 
