@@ -5,7 +5,11 @@ raw Parquet exports in ``folder`` and returns a DataFrame. Most jobs run when
 that is read. Those that write tables, or keep a step between, such as RFM
 scores, run part of their work when called. Sale rows never go to the driver.
 
-What a job returns is said at the function that it runs.
+What a job returns is said at the function that it runs. That function's own
+options, such as ``year`` or ``k``, can be given to the job by name, and so can
+``start`` and ``end``, the first and last day of the calendar::
+
+    jobs.ytd_comparison(spark, folder, end="2025-12-31", year=2025, prior_year=2024)
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.calendar import CALENDAR_END, CALENDAR_START
 from salesmart.plans import (access, analyses, buying, checks, companies, extras, loading, outlook, records, refresh,
                              reports, samples, signals, steps)
 from salesmart.plans.star import Star
@@ -21,10 +26,19 @@ from salesmart.session import work_folder
 from salesmart.sources.raw import read_physical
 
 
-def on_exports(analysis: Callable[[Star], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
-    """The job that runs ``analysis`` on the star over a folder of raw exports."""
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return analysis(Star.from_raw(spark, folder))
+def on_exports(analysis: Callable[..., DataFrame], kept: str | None = None) -> Callable[..., DataFrame]:
+    """The job that runs ``analysis`` on the star over a folder of raw exports.
+
+    With ``kept`` the analysis also gets a folder for the tables that it keeps.
+    It lies below the session's shared checkpoint folder, one for each input
+    folder, so a rerun replaces the same tables.
+    """
+    def job(spark: SparkSession, folder: str, start: str = CALENDAR_START, end: str = CALENDAR_END,
+            **options) -> DataFrame:
+        star = Star.from_raw(spark, folder, start, end)
+        if kept is None:
+            return analysis(star, **options)
+        return analysis(star, work_folder(spark, f"{kept}-{loading.source_tag(folder)}"), **options)
 
     job.__name__ = job.__qualname__ = analysis.__name__
     job.__doc__ = analysis.__doc__
@@ -166,31 +180,23 @@ case_when = on_exports(steps.case_when)
 format_measures = on_exports(steps.format_measures)
 
 
+star_load = on_exports(loading.load, kept="star_load")
+csv_export = on_exports(loading.export_csv, kept="csv_export")
+report_datasets_by_role = on_exports(refresh.refresh_by_role, kept="report_datasets")
+clean_sales = on_exports(records.clean_sales, kept="clean_sales")
+sale_history = on_exports(records.sale_history, kept="sale_history")
+buyers_any_period = on_exports(buying.buyers_any_period, kept="buyers")
+
+
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Declared-type, null and text-length counts for every raw column."""
     return checks.conform_schema({t: read_physical(spark, folder, t) for t in checks.CONFORM_TABLES})
 
 
-def star_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw exports, check them and publish the star; returns the published fact.
-
-    State lives below the session's shared checkpoint folder, one folder per
-    input folder, so a rerun replaces the same tables.
-    """
-    root = work_folder(spark, f"star_load-{loading.source_tag(folder)}")
-    return loading.load(Star.from_raw(spark, folder), root)
-
-
-def star_publish(spark: SparkSession, folder: str) -> DataFrame:
+def star_publish(spark: SparkSession, folder: str, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Replace the five star tables in the ``salesmart_star`` namespace; counts read back."""
     location = work_folder(spark, "catalog/salesmart_star.db")
-    return loading.publish_star(Star.from_raw(spark, folder), "salesmart_star", location)
-
-
-def csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the star's tables as report-dialect CSV and verify the round trip."""
-    root = work_folder(spark, f"csv_export-{loading.source_tag(folder)}")
-    return loading.export_csv(Star.from_raw(spark, folder), root)
+    return loading.publish_star(Star.from_raw(spark, folder, start, end), "salesmart_star", location)
 
 
 def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,27 +204,3 @@ def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, f"sales_merge-{loading.source_tag(folder)}")
     source = Star.from_raw(spark, folder).raw["sale_facts"]
     return loading.merge_batches(spark, source, root)
-
-
-def report_datasets_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all eighteen report datasets for every role; rows per role and dataset."""
-    root = work_folder(spark, f"report_datasets-{loading.source_tag(folder)}")
-    return refresh.refresh_by_role(Star.from_raw(spark, folder), root)
-
-
-def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean and the quarantined sales; returns both with the reasons."""
-    root = work_folder(spark, f"clean_sales-{loading.source_tag(folder)}")
-    return records.clean_sales(Star.from_raw(spark, folder), root)
-
-
-def sale_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every version of each sale with its period of validity and what changed."""
-    root = work_folder(spark, f"sale_history-{loading.source_tag(folder)}")
-    return records.sale_history(Star.from_raw(spark, folder), root)
-
-
-def buyers_any_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a summary of each month's buyers; returns the estimated buyers of every span of months."""
-    root = work_folder(spark, f"buyers-{loading.source_tag(folder)}")
-    return buying.buyers_any_period(Star.from_raw(spark, folder), root)

@@ -3,7 +3,8 @@ RFM over time, estimates for very large inputs and display formatting."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import year_month
 from salesmart.functions.numbers import MONEY, pct_of, ratio
 from salesmart.functions.labels import is_completed
+from salesmart.operators.roles import for_roles
 from salesmart.plans.analyses import completed, customer_activity, score_rfm
 from salesmart.plans.measures import MEASURES, evaluate, evaluate_levels
 from salesmart.plans.star import Star
 from salesmart.session import cut_lineage
 
+ZONE_YEARS = {"zone_year": ("zone", "year"), "zone": ("zone",), "total": ()}
+
 
 def agent_monthly_attainment(star: Star) -> DataFrame:
     """Per agent and month: revenue, attainment of the monthly target, rank in the zone."""
@@ -203,13 +207,25 @@ def formatted_exec_kpis(star: Star) -> DataFrame:
     )
 
 
-def measure_evaluation(star: Star) -> DataFrame:
-    """All 25 measures by agent zone and calendar year, with zone and grand subtotals."""
-    df = evaluate_levels(star, list(MEASURES), [
-        ("zone_year", ["zone", "year"]), ("zone", ["zone"]), ("total", []),
-    ])
-    return df.withColumn("year", F.col("year").cast("int")).orderBy("level", "zone", "year")
+def measure_evaluation(star: Star, measures: Sequence[str] = MEASURES,
+                       levels: Mapping[str, Sequence[str]] = ZONE_YEARS,
+                       filters: Mapping[str, Any] | None = None, roles: Sequence[str] | None = None,
+                       known: Sequence[str] = ()) -> DataFrame:
+    """Report measures at several levels of grouping, under slicers and as report roles see them.
 
+    ``levels`` maps a label to the attributes that it groups by; none give the
+    grand total. ``filters`` maps an attribute to a value, a list of values or
+    a range ``{"low": .., "high": ..}``. ``roles`` limits the sales to what any
+    of these roles sees. Dimensions in ``known`` drop sales with an unknown
+    reference instead of giving them a blank group. Without options these are
+    all 25 measures by agent zone and calendar year, with subtotals.
+    """
+    if roles is not None:
+        star = star.with_sales(for_roles(star.sales, roles))
+    df = evaluate_levels(star, list(measures), list(levels.items()), filters, known)
+    if "year" in df.columns:
+        df = df.withColumn("year", F.col("year").cast("int"))
+    return df.orderBy("level", *dict.fromkeys(a for by in levels.values() for a in by))
 
 
 def payment_mix(star: Star) -> DataFrame:

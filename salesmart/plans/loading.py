@@ -72,13 +72,15 @@ def published_star(spark: SparkSession, root: str, folder: str) -> Star:
 
     Load once, then run many analyses: they read the kept current fact
     (one file set per sale month, so date filters skip row groups) instead
-    of picking current versions from the raw exports again.
+    of picking current versions from the raw exports again. The calendar spans
+    the days that it had then.
     """
     try:
-        sales, customers = (spark.read.parquet(os.path.join(root, name)) for name in ("sales", "customers"))
+        sales, customers, days = (spark.read.parquet(os.path.join(root, name)) for name in ("sales", "customers", "calendar"))
     except AnalysisException as missing:
         raise ValueError(f"no star has been loaded under {root}") from missing
-    return Star.from_kept(spark, folder, sales.select(*SALES_COLUMNS), customers)
+    start, end = days.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
+    return Star.from_kept(spark, folder, sales.select(*SALES_COLUMNS), customers, start, end)
 
 
 def publish_star(star: Star, database: str, location: str) -> DataFrame:

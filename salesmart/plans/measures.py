@@ -98,13 +98,18 @@ OUTPUT_TYPES = {
 
 @dataclass(frozen=True)
 class Between:
-    """Inclusive range slicer: ``filters={"year_month": Between("2024-01", "2024-06")}``."""
+    """Inclusive range slicer: ``filters={"year_month": Between("2024-01", "2024-06")}``.
+
+    A mapping with ``low`` and ``high`` does the same.
+    """
 
     low: Any
     high: Any
 
 
 def _condition(column: Column, value: Any) -> Column:
+    if isinstance(value, Mapping):
+        value = Between(**value)
     if isinstance(value, Between):
         return column.between(value.low, value.high)
     if isinstance(value, (list, tuple, set, frozenset)):

@@ -54,15 +54,15 @@ class Star:
         return cls(spark, RawTables(spark, folder), start, end)
 
     @classmethod
-    def from_kept(cls, spark: SparkSession, folder: str, sales: DataFrame,
-                  customers: DataFrame | None = None) -> "Star":
+    def from_kept(cls, spark: SparkSession, folder: str, sales: DataFrame, customers: DataFrame | None = None,
+                  start: str = CALENDAR_START, end: str = CALENDAR_END) -> "Star":
         """The star over current sales kept elsewhere (for example, a published fact).
 
         ``sales`` must already hold one current version per sale with the
         status flags; the raw exports in ``folder`` still serve the sale
         history, the dimensions and the role members.
         """
-        star = cls(spark, RawTables(spark, folder), sales=sales)
+        star = cls(spark, RawTables(spark, folder), start, end, sales)
         if customers is not None:
             star._derived["customers"] = customers
         return star
