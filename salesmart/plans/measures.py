@@ -148,10 +148,11 @@ class _Request:
                  filters: Mapping[str, Any], known: Iterable[str]):
         self.star = star
         self.measures = list(measures)
-        self.by = list(by)
+        self.apart = star.apart_by
+        self.by = [*self.apart, *by]
         self.filters = dict(filters)
         self.need = _closure(self.measures)
-        for attr in [*self.by, *self.filters]:
+        for attr in [*by, *self.filters]:
             if attr not in CALENDAR_ATTRS and attr not in FACT_ATTRS and _dimension_of(attr) is None:
                 raise ValueError(f"unknown attribute {attr!r}")
         self.cal_by = [a for a in self.by if a in CALENDAR_ATTRS]
@@ -194,6 +195,7 @@ class _Request:
         for attr in self.by:
             if attr in FACT_ATTRS:
                 keys.append(F.col(FACT_ATTRS[attr]).alias(attr))
+        keys.extend(F.col(attr) for attr in self.apart)
         ok = F.col("is_completed")
         values = {"_rev": F.when(ok, F.col("amount")), "_tx": F.when(ok, F.lit(1)), "_units": F.when(ok, F.col("quantity")),
                   "_cancel": F.when(F.col("is_cancelled"), F.lit(1)), "_rows": F.lit(1)}
@@ -304,7 +306,7 @@ class _Request:
 
     def agent_cells(self) -> DataFrame | None:
         """Cells that exist through the agent dimension alone (targets, ranks)."""
-        if any(a not in CALENDAR_ATTRS and _dimension_of(a) != "agents" for a in self.by):
+        if any(_dimension_of(a) != "agents" for a in self.noncal_by if a not in self.apart):
             return None
         agent_by = [a for a in self.by if _dimension_of(a) == "agents"]
         agents = self.star.agents
@@ -315,6 +317,8 @@ class _Request:
         if self.cal_by:
             # Both sides are bounded dimensions (48 agents, calendar cells).
             cells = cells.crossJoin(F.broadcast(self.calendar_cells().select(*self.cal_by)))
+        if self.apart:
+            cells = self.star.apart.crossJoin(F.broadcast(cells)) if cells.columns else self.star.apart
         return cells
 
     # ---------------------------------------------------------------- all
@@ -325,8 +329,9 @@ class _Request:
 
     def run(self, rows: DataFrame | None = None) -> DataFrame:
         """Evaluate; ``rows`` may be reduced rows shared with other requests of a finer grain."""
-        if not self.by and set(self.measures) == {"monthly_target"}:
-            return self.finish(self.agent_targets())  # one value, from the agents alone
+        if self.by == self.apart and set(self.measures) == {"monthly_target"}:
+            target = self.agent_targets()  # one value, from the agents alone
+            return self.finish(self.star.apart.crossJoin(F.broadcast(target)) if self.apart else target)
         if rows is None:
             # Two parts read these rows, so they are kept and the sales are read once.
             rows = cut_lineage(self.rows()) if self.time else self.rows()
@@ -343,10 +348,10 @@ class _Request:
             out = _full_join(out, p, self.by)
         if "avg_monthly_revenue" in self.need:
             months = self.calendar_cells().select(*self.cal_by, "_months")
-            out = _attach(out, months, self.cal_by)
+            out = attach(out, months, self.cal_by)
         if "monthly_target" in self.need:
             targets = self.agent_targets()
-            out = _attach(out, targets, [a for a in self.noncal_by if _dimension_of(a) == "agents"])
+            out = attach(out, targets, [a for a in self.noncal_by if _dimension_of(a) == "agents"])
         return self.finish(out)
 
     def finish(self, out: DataFrame) -> DataFrame:
@@ -415,7 +420,7 @@ def _full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
                          *[c for c in right.columns if c not in keys])
 
 
-def _attach(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join a small per-key table (null-safe on keys)."""
     if not keys:
         return left.crossJoin(F.broadcast(small))
@@ -431,7 +436,8 @@ def evaluate(star: Star, measures: Sequence[str], by: Sequence[str] = (),
 
     ``known`` names dimensions whose unknown or null references drop instead
     of forming a blank member. Apply a role first with
-    ``salesmart.operators.roles.for_roles``.
+    ``salesmart.operators.roles.for_roles``, or keep several roles apart with
+    ``with_roles``: each then has rows of its own, told apart by the first column.
     """
     return _Request(star, measures, by, filters or {}, known).run()
 
@@ -456,7 +462,7 @@ def evaluate_levels(star: Star, measures: Sequence[str], levels: Sequence[tuple[
     frames = []
     for label, by in levels:
         df = _Request(star, measures, by, filters or {}, known).run(shared)
-        frames.append(df.select(F.lit(label).alias("level"),
+        frames.append(df.select(*star.apart_by, F.lit(label).alias("level"),
                                 *[(F.col(a) if a in by else F.lit(None)).alias(a) for a in all_by],
                                 *measures))
     out = frames[0]

@@ -1,10 +1,9 @@
 """Refresh every report dataset for every report role and write report-ready tables.
 
-The current fact is materialised once in the shared checkpoint folder (a
-lineage cut), so the eighteen datasets for five roles read it instead of
-re-deriving each sale's current version 90 times. Each dataset is written
-once, as one table partitioned by ``role_name``, so a report for one role
-reads only its folder.
+The current sales are written once as columns, so each dataset reads only
+those that it needs. It is computed for all roles in one pass and written as
+one table partitioned by ``role_name``, so a report for one role reads only
+its folder.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.roles import ROLES, for_roles
+from salesmart.operators.roles import ROLES, with_roles
 from salesmart.plans import reports
 from salesmart.plans.star import Star
-from salesmart.session import cut_lineage
+from salesmart.session import written
 
 # The datasets behind the dashboard visuals, page by page.
 DATASETS = {
@@ -44,20 +43,13 @@ DATASETS = {
 
 def refresh_by_role(star: Star, root: str, roles: tuple[str, ...] = ROLES) -> DataFrame:
     """Write every dataset for every role below ``root``; return rows per (role, dataset)."""
-    current = star.with_sales(cut_lineage(star.sales))
-    written = []
-    for name, build in DATASETS.items():
-        per_role = None
-        for role in roles:
-            part = build(current.with_sales(for_roles(current.sales, [role])))
-            part = part.select(F.lit(role).alias("role_name"), *part.columns)
-            per_role = part if per_role is None else per_role.unionByName(part)
-        path = os.path.join(root, name)
-        per_role.write.mode("overwrite").partitionBy("role_name").parquet(path)
-        written.append((name, path))
     spark = star.spark
+    seen = with_roles(written(star.sales, "current_sales")).where(F.col("role_name").isin(*roles))
+    current = star.with_sales(seen, apart=spark.createDataFrame([(r,) for r in roles], "role_name string"))
     counts = None
-    for name, path in written:
+    for name, build in DATASETS.items():
+        path = os.path.join(root, name)
+        build(current).write.mode("overwrite").partitionBy("role_name").parquet(path)
         c = spark.read.parquet(path).groupBy("role_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows")) \
             .select("role_name", F.lit(name).alias("dataset"), "rows")
         counts = c if counts is None else counts.unionByName(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.plans.measures import evaluate, evaluate_levels
+from salesmart.plans.measures import attach, evaluate, evaluate_levels
 from salesmart.plans.star import Star
 
 CORE_MEASURES = [
@@ -126,15 +126,14 @@ def agent_matrix(star: Star) -> DataFrame:
 def agent_vs_target(star: Star) -> DataFrame:
     """Revenue per agent with the agents' mean monthly target as reference line."""
     per_agent = evaluate(star, ["revenue"], by=["agent_name"], known=["agents"])
-    reference = evaluate(star, ["monthly_target"]).select(F.col("monthly_target").alias("reference_target"))
-    return per_agent.crossJoin(F.broadcast(reference)).orderBy("agent_name")
+    reference = evaluate(star, ["monthly_target"]).withColumnRenamed("monthly_target", "reference_target")
+    return attach(per_agent, reference, star.apart_by).orderBy("agent_name")
 
 
 def attainment_gauge(star: Star, low: float = 0.0, high: float = 1.5, goal: float = 1.0) -> DataFrame:
     """Overall target attainment with the gauge's fixed scale."""
     g = evaluate(star, ["target_attainment"])
-    return g.select("target_attainment", F.lit(low).alias("gauge_min"),
-                    F.lit(high).alias("gauge_max"), F.lit(goal).alias("gauge_goal"))
+    return g.withColumns({"gauge_min": F.lit(low), "gauge_max": F.lit(high), "gauge_goal": F.lit(goal)})
 
 
 # ---------------------------------------------------------------- products page
@@ -157,7 +156,8 @@ def top_ten_products(star: Star, n: int = 10) -> DataFrame:
     """Product names with the most revenue; names tied at the cut stay."""
     df = evaluate(star, ["revenue"], by=["product_name"], known=["products"])
     # Product names come from a fixed catalogue, so this window is bounded.
-    ranked = df.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.col("revenue").desc())))
+    ranked = df.withColumn("revenue_rank", F.rank().over(
+        Window.partitionBy(*star.apart_by).orderBy(F.col("revenue").desc())))
     return ranked.where(F.col("revenue_rank") <= n).orderBy("revenue_rank", "product_name")
 
 

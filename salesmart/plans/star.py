@@ -35,16 +35,20 @@ class Star:
     ``is_completed`` and ``is_cancelled``. ``customers`` has one row per
     ``customer_id``. All frames are lazy, and a raw export is opened only
     when a job uses it.
+
+    ``apart`` may hold the values of one column of the sales, such as the
+    roles that see them; measures are then evaluated for each of them at once.
     """
 
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame],
                  calendar_start: str = CALENDAR_START, calendar_end: str = CALENDAR_END,
-                 sales: DataFrame | None = None):
+                 sales: DataFrame | None = None, apart: DataFrame | None = None):
         self.spark = spark
         self.raw = raw
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self._sales = sales
+        self.apart = apart
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
@@ -67,12 +71,17 @@ class Star:
             star._derived["customers"] = customers
         return star
 
-    def with_sales(self, sales: DataFrame) -> "Star":
+    def with_sales(self, sales: DataFrame, apart: DataFrame | None = None) -> "Star":
         """The same star over another set of sales (for example, one role's)."""
-        other = Star(self.spark, self.raw, self.calendar_start, self.calendar_end, sales)
+        other = Star(self.spark, self.raw, self.calendar_start, self.calendar_end, sales, apart)
         other._derived = self._derived
         return other
 
+    @property
+    def apart_by(self) -> list[str]:
+        """The column whose values measures keep apart, if there is one."""
+        return [] if self.apart is None else self.apart.columns
+
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._derived:
             self._derived[name] = build()

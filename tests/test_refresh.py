@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 
 from salesmart import jobs
-from salesmart.operators.roles import ROLES
+from salesmart.operators.roles import ROLES, for_roles
 from salesmart.plans import refresh
 from salesmart.plans.star import Star
-from salesmart.session import work_folder
+from salesmart.session import work_folder, written
+from tests.helpers import normalised
 
 
 def test_refresh_writes_every_dataset_for_every_role(spark, sf0001):
     root = work_folder(spark, "refresh-test", fresh=True)
-    summary = refresh.refresh_by_role(Star.from_raw(spark, sf0001), root)
+    star = Star.from_raw(spark, sf0001)
+    summary = refresh.refresh_by_role(star, root)
     pairs = {(r.role_name, r.dataset) for r in summary.collect()}
     assert {d for _, d in pairs} == set(refresh.DATASETS)
     kpis = spark.read.parquet(os.path.join(root, "exec_kpis"))
@@ -21,3 +23,9 @@ def test_refresh_writes_every_dataset_for_every_role(spark, sf0001):
     assert set(by_role) == set(ROLES)
     seen = {r.role_name: r.revenue for r in jobs.role_filter(spark, sf0001).collect()}
     assert by_role == seen
+    # Computed for all roles at once, each dataset is what the role alone would see.
+    kept = star.with_sales(written(for_roles(star.sales, ["Norte"]), "north"))
+    for name, build in refresh.DATASETS.items():
+        alone = build(kept)
+        found = spark.read.parquet(os.path.join(root, name)).where("role_name = 'Norte'").select(*alone.columns)
+        assert normalised(found.collect()) == normalised(alone.collect()), name
