@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.labels import CANCELLED, COMPLETED, PENDING, loose
 from salesmart.plans.star import Star
-from salesmart.plans.steps import CUSTOMER_PARTS
+from salesmart.plans.steps import join_customers
 from salesmart.schema import SALE_FACTS
 
 # The one spelling of every label that reports use.
@@ -35,11 +35,7 @@ def checked_sales(star: Star) -> DataFrame:
     Nulls are no reason.
     """
     sales = star.sales.select(*SALE_COLUMNS).withColumns({name: spelled(name) for name in LABELS})
-    # One customer can hold a large part of all sales, so each customer's are dealt over several tasks.
-    customers = star.customers.select("customer_id", F.lit(True).alias("_customer"),
-                                      F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))).alias("_part"))
-    sales = sales.withColumn("_part", F.pmod(F.hash("sale_id"), F.lit(CUSTOMER_PARTS)))
-    sales = sales.join(customers, ["customer_id", "_part"], "left") \
+    sales = join_customers(sales, star.customers.select("customer_id", F.lit(True).alias("_customer")), "left") \
         .join(star.products.select("product_id", F.lit(True).alias("_product")), "product_id", "left") \
         .join(star.agents.select("agent_id", F.lit(True).alias("_agent")), "agent_id", "left")
     unknown = {name: ~F.col(name).isin(labels) for name, labels in LABELS.items()}

@@ -25,6 +25,18 @@ from salesmart.session import cut_lineage
 CUSTOMER_PARTS = 16
 
 
+def join_customers(sales: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """``sales`` joined to ``customers``, which have one row per ``customer_id``.
+
+    One customer can hold a large part of all sales, so each customer's are
+    dealt over several tasks. For that the customers are repeated, which Spark's
+    size estimate leaves out; the hint keeps it from collecting them all to broadcast them.
+    """
+    parts = customers.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
+    dealt = sales.withColumn("_part", F.pmod(F.hash("sale_id"), F.lit(CUSTOMER_PARTS)))
+    return dealt.join(parts.hint("merge"), ["customer_id", "_part"], how).drop("_part")
+
+
 def _money(c) -> F.Column:
     return c.cast(MONEY)
 
@@ -103,10 +115,7 @@ def join_own_aggregate(star: Star) -> DataFrame:
     # Kept, so that the sales are read once for both sides of the join.
     s = cut_lineage(completed(star).where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id", "sale_date"))
     first = s.groupBy("customer_id").agg(F.min("sale_date").alias("first_purchase"))
-    # One customer can hold a large part of all sales, so each customer's are dealt over several tasks.
-    first = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1))))
-    parts = s.select("sale_id", "customer_id", F.pmod(F.hash("sale_id"), F.lit(CUSTOMER_PARTS)).alias("part"))
-    return parts.join(first, ["customer_id", "part"]).select("sale_id", "customer_id", "first_purchase")
+    return join_customers(s.select("sale_id", "customer_id"), first).select("sale_id", "customer_id", "first_purchase")
 
 
 def left_self_join(star: Star) -> DataFrame:

@@ -36,6 +36,12 @@ def test_each_sale_is_clean_or_quarantined(spark, tmp_path):
     assert {r.sale_id: r.reasons for r in aside} == {"S2": ["calendar", "product"], "S3": ["status"]}
 
 
+def test_customers_are_not_broadcast_to_their_sales(spark):
+    star = Star.from_raw(spark, write_tables(spark, [sale("S1", "2024-01-02", 10)]))
+    plan = records.checked_sales(star)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [customer_id" in plan and "BroadcastHashJoin [customer_id" not in plan
+
+
 def test_a_second_cleaning_without_quarantined_sales_empties_that_table(spark, tmp_path):
     for product_id, aside in (("P9", 1), ("P1", 0)):
         star = Star.from_raw(spark, write_tables(spark, [sale("S1", "2024-01-02", 10, product=product_id)]))
