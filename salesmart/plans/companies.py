@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import MONEY
@@ -26,7 +26,8 @@ def one_character_apart(names: DataFrame, within: list[str]) -> DataFrame:
     Names are equal ``within`` the given columns. Every name is listed with each of its
     characters left out. Two that agree after leaving out the same place differ
     there only; one that equals another's shortened name lacks a character.
-    Each such group is linked to one of its own, so no pairs are compared.
+    Each such group is linked to one of its own, so no pairs are compared. Its
+    names are distinct, so it has at most one for each letter and digit there is.
     """
     size = F.length("name")
     left_out = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(
@@ -37,10 +38,10 @@ def one_character_apart(names: DataFrame, within: list[str]) -> DataFrame:
 
     long_names = names.where(size >= SHORTEST_NAME)
     shorter = long_names.select("node", *within, size.alias("size"), F.inline(left_out))
-    replaced = shorter.select("node", *marks("place", "rest"))
-    first = replaced.groupBy("mark_0", "mark_1").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    same_place = replaced.join(first, ["mark_0", "mark_1"]).select(F.col("node").alias("a"), "b")
-    whole = long_names.select(F.col("node").alias("b"), *marks("name"))
+    same_place = shorter.select(F.col("node").alias("a"), *marks("place", "rest")).select(
+        "a", F.min("a").over(Window.partitionBy("mark_0", "mark_1")).alias("b"))
+    # Spark's size estimate leaves out how often a name is listed; the hint keeps either side from being broadcast.
+    whole = long_names.select(F.col("node").alias("b"), *marks("name")).hint("merge")
     lacking = shorter.where(F.col("size") > SHORTEST_NAME).select(F.col("node").alias("a"), *marks("rest")).join(
         whole, ["mark_0", "mark_1"]).select("a", "b")
     return same_place.unionByName(lacking).where("a != b").distinct()

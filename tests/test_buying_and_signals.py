@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs, reference_sql
-from salesmart.plans import buying, signals
+from salesmart.plans import buying, companies, signals
 from salesmart.plans.star import Star
 from tests.builders import customer, sale, write_tables
 from tests.helpers import assert_same
@@ -25,6 +25,14 @@ def test_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
 
 
+def test_names_with_a_character_left_out_are_not_broadcast(spark):
+    names = spark.createDataFrame([("C1", "x", "almacenes"), ("C2", "x", "almacemes"), ("C3", "x", "almacenesa")],
+                                  "node string, town string, name string")
+    links = companies.one_character_apart(names, ["town"])
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {frozenset(r) for r in links.collect()} == {frozenset(("C1", "C2")), frozenset(("C1", "C3"))}
+
+
 def test_names_one_character_apart_are_one_company(spark):
     names = {"C1": "Panadería Sol", "C2": "PANADERIA  SOL", "C3": "Panaderia Soll", "C4": "Panaderia Sool x", "C5": "anaderia sol",
              "C6": "Sol", "C7": "Sal", "C8": "SOL.", "C9": "Panaderia Luz", "D1": "!!!", "D2": "...", "D3": "abcdefgh", "D4": "abcdefg"}
