@@ -10,7 +10,7 @@ groups) give each partition's starting offset; offset plus local index is
 the global position, and the NTILE size rule turns positions into tiles.
 
 The range partitioning samples its input, so the partitioned rows are
-written once to the shared checkpoint folder; counts and positions are then
+written once to the shared folder; counts and positions are then
 read from the same rows, also after a lost executor.
 """
 
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import cut_lineage
+from salesmart.session import written
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -58,7 +58,7 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "_position",
         .withColumn("_local", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS))
     )
-    ranged = cut_lineage(ranged)
+    ranged = written(ranged, "positions")
     counts = ranged.groupBy("_pid", *partition_by).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_local").alias("_first")
     )

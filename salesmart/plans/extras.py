@@ -16,7 +16,7 @@ from salesmart.operators.roles import for_roles
 from salesmart.plans.analyses import completed, customer_activity, score_rfm
 from salesmart.plans.measures import MEASURES, evaluate, evaluate_levels
 from salesmart.plans.star import Star
-from salesmart.session import cut_lineage
+from salesmart.session import cut_lineage, written
 
 ZONE_YEARS = {"zone_year": ("zone", "year"), "zone": ("zone",), "total": ()}
 
@@ -130,23 +130,24 @@ def _months(first: str, last: str) -> list[str]:
 def _snapshot_activity(star: Star, months: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Per (snapshot, customer) activity and per snapshot anchor, at the ends of ``months``.
 
-    Sales are reduced per customer and month, and each monthly row is
-    copied to the snapshots it belongs to (month end <= snapshot), so the
-    work is bounded by customers x snapshots, the size of the output.
+    Sales are reduced per customer and month and then added up month by month.
+    Each running total holds for the snapshots until the customer's next month
+    with sales, so every row of the result is made once.
     """
-    sales = completed(star)
     ends = F.array(*[F.last_day(F.to_date(F.lit(m + "-01"))) for m in months])
-    monthly = sales.groupBy("customer_id", F.last_day("sale_date").alias("_month_end")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"), F.count("amount").alias("_k"),
-        F.max("sale_date").alias("_max"))
-    spread = monthly.withColumn("_end", F.explode(F.filter(ends, lambda e: e >= F.col("_month_end"))))
-    spread = spread.withColumn("snapshot_month", F.date_format("_end", "yyyy-MM"))
-    anchors = spread.groupBy("snapshot_month").agg(F.max("_max").alias("anchor"))
-    activity = spread.groupBy("snapshot_month", "customer_id").agg(
-        F.sum("_n").alias("frequency"), F.sum("_sum").alias("_value"), F.sum("_k").alias("_amount_rows"),
-        F.max("_max").alias("last_purchase"))
-    activity = activity.join(star.customers.select("customer_id"), "customer_id")
-    return activity, anchors
+    monthly = completed(star).groupBy("customer_id", F.last_day("sale_date").alias("_from")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"), F.max("sale_date").alias("last_purchase"))
+    in_order = Window.partitionBy("customer_id").orderBy("_from")  # a customer has one row for each month
+    totals = monthly.select(
+        "customer_id", "last_purchase", "_from", F.lead("_from").over(in_order).alias("_until"),
+        F.sum("_n").over(in_order).alias("frequency"), F.sum("_sum").over(in_order).alias("_value"))
+    held = F.filter(ends, lambda e: (e >= F.col("_from")) & (F.col("_until").isNull() | (e < F.col("_until"))))
+    # Kept, so that the sales are read once for both the customers and the anchors.
+    activity = written(totals.withColumn("_end", F.explode(held)).select(
+        F.date_format("_end", "yyyy-MM").alias("snapshot_month"), "customer_id", "frequency", "_value", "last_purchase"),
+        "snapshot_activity")
+    anchors = activity.groupBy("snapshot_month").agg(F.max("last_purchase").alias("anchor"))
+    return activity.join(star.customers.select("customer_id"), "customer_id"), anchors
 
 
 def rfm_snapshots(star: Star, months: Sequence[str]) -> DataFrame:

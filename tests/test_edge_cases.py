@@ -232,3 +232,12 @@ def test_latest_version_wins_and_copies_count_once(spark):
     fact = rows_by(jobs.star_load(spark, folder), "sale_id")
     assert len(fact) == 2 and fact["S1"].is_cancelled and fact["S2"].is_completed
     assert jobs.sales_summary(spark, folder).first().revenue == 20
+
+
+def test_snapshots_repeat_totals_not_sales(spark):
+    folder = write_tables(spark, [sale("S1", "2024-01-02", 10), sale("S2", "2024-03-05", 20), sale("S3", "2024-03-06", 5)])
+    activity, _ = extras._snapshot_activity(Star.from_raw(spark, folder), ["2024-01", "2024-02", "2024-03", "2024-04"])
+    # Each row is made once and kept: nothing is repeated for the snapshots and added up again.
+    assert "Generate" not in activity._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.snapshot_month, r.frequency, int(r._value)) for r in activity.collect()) == [
+        ("2024-01", 1, 10), ("2024-02", 1, 10), ("2024-03", 3, 35), ("2024-04", 3, 35)]
