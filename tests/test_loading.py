@@ -14,6 +14,7 @@ from salesmart.plans.star import Star
 from salesmart.schema import PRODUCT_CATALOG
 from salesmart.session import cut_lineage
 from salesmart.sources.csv import BOM, read_csv, write_csv
+from tests.builders import sale, write_tables
 from tests.helpers import assert_same
 
 
@@ -132,6 +133,25 @@ def test_csv_dialect_round_trip(spark):
     assert loading.same_rows(df, back)
 
 
+def test_csv_export_keeps_no_second_copy_of_the_rows(spark, monkeypatch):
+    def kept(*_, **__):
+        raise AssertionError("the rows are kept a second time")
+
+    folder = write_tables(spark, [sale("S1", "2024-01-02", 10), sale("S2", "2024-01-03", None, customer=None)], agents=[])
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", kept)
+    found = {r.table_name: (r.rows_written, r.round_trip_equal) for r in jobs.csv_export(spark, folder).collect()}
+    assert found == {"sales": (2, True), "customers": (1, True), "products": (1, True), "agents": (0, True)}
+
+
+@pytest.mark.parametrize(("other", "same"), [
+    ([("b", None), ("a", None), ("a", None)], True), ([("a", None), ("b", None), ("b", None)], False),
+    ([("a", None), (None, "a"), ("b", None)], False), ([("a", ""), ("a", None), ("b", None)], False),
+    ([("a", None), ("b", None)], False)])
+def test_same_rows(spark, other, same):
+    rows = [("a", None), ("a", None), ("b", None)]
+    assert loading.same_rows(*[spark.createDataFrame(r, "x string, y string") for r in (rows, other)]) is same
+
+
 def test_merge_takes_the_rest_of_a_day_seen_in_part(spark):
     from salesmart.schema import SALE_FACTS
     from tests.builders import sale
