@@ -181,7 +181,12 @@ class _Request:
         Customers together with products, agents or days tell almost all sales
         apart. Such rows stay as they are, and the cells add them up once.
         """
-        fact = self.star.sales
+        columns = {DIMENSIONS[dim][0] for dim in self.dims} | set(self.apart)
+        columns |= {FACT_ATTRS[attr] for attr in [*self.by, *self.filters] if attr in FACT_ATTRS}
+        columns |= {"customer_id"} if "unique_customers" in self.need else set()
+        columns |= {"sale_date"} if self.uses_calendar or self.time else set()
+        fact = self.star.sales_by(columns)
+        number = F.col("sale_count") if "sale_count" in fact.columns else F.lit(1)
         for attr, value in self.filters.items():
             if attr in FACT_ATTRS:
                 fact = fact.where(_condition(F.col(FACT_ATTRS[attr]), value))
@@ -197,8 +202,8 @@ class _Request:
                 keys.append(F.col(FACT_ATTRS[attr]).alias(attr))
         keys.extend(F.col(attr) for attr in self.apart)
         ok = F.col("is_completed")
-        values = {"_rev": F.when(ok, F.col("amount")), "_tx": F.when(ok, F.lit(1)), "_units": F.when(ok, F.col("quantity")),
-                  "_cancel": F.when(F.col("is_cancelled"), F.lit(1)), "_rows": F.lit(1)}
+        values = {"_rev": F.when(ok, F.col("amount")), "_tx": F.when(ok, number), "_units": F.when(ok, F.col("quantity")),
+                  "_cancel": F.when(F.col("is_cancelled"), number), "_rows": number}
         if "unique_customers" in self.need and (set(self.dims) - {"customers"} or self.uses_calendar or self.time):
             return fact.select(*keys, *[v.alias(name) for name, v in values.items()])
         return fact.groupBy(*keys).agg(*[F.sum(v).alias(name) for name, v in values.items()])

@@ -1,9 +1,9 @@
 """Refresh every report dataset for every report role and write report-ready tables.
 
-The current sales are written once as columns, so each dataset reads only
-those that it needs. It is computed for all roles in one pass and written as
-one table partitioned by ``role_name``, so a report for one role reads only
-its folder.
+The current sales are written once, and so are their sums by agent, product
+and customer. Most datasets read only sums, which hardly grow with the sales.
+Each dataset is computed for all roles in one pass and written as one table
+partitioned by ``role_name``, so a report for one role reads only its folder.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.labels import loose
 from salesmart.operators.roles import ROLES, with_roles
 from salesmart.plans import reports
-from salesmart.plans.star import Star
+from salesmart.plans.star import Star, summed_sales
 from salesmart.session import written
 
 # The datasets behind the dashboard visuals, page by page.
@@ -40,12 +41,23 @@ DATASETS = {
     "trend_kpis": reports.trend_kpis,
 }
 
+# What the datasets need sums by, beside the roles.
+SUMMED_BY = [("sale_date", "agent_id"), ("sale_date", "product_id"), ("customer_id",)]
+
 
 def refresh_by_role(star: Star, root: str, roles: tuple[str, ...] = ROLES) -> DataFrame:
     """Write every dataset for every role below ``root``; return rows per (role, dataset)."""
     spark = star.spark
-    seen = with_roles(written(star.sales, "current_sales")).where(F.col("role_name").isin(*roles))
-    current = star.with_sales(seen, apart=spark.createDataFrame([(r,) for r in roles], "role_name string"))
+    sales = written(star.sales, "current_sales")
+
+    def seen(rows: DataFrame) -> DataFrame:
+        return with_roles(rows).where(F.col("role_name").isin(*roles))
+
+    folded = sales.withColumn("zone", loose("zone"))  # as roles match it, so there are few zones
+    summed = [written(summed_sales(folded, "zone", *by), "summed_sales") for by in SUMMED_BY]
+    # Without the folded zone, which is not the one on the sale.
+    current = star.with_sales(seen(sales), apart=spark.createDataFrame([(r,) for r in roles], "role_name string"),
+                              summed=tuple(seen(rows).drop("zone") for rows in summed))
     counts = None
     for name, build in DATASETS.items():
         path = os.path.join(root, name)

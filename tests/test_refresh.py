@@ -7,8 +7,10 @@ import os
 from salesmart import jobs
 from salesmart.operators.roles import ROLES, for_roles
 from salesmart.plans import refresh
-from salesmart.plans.star import Star
+from salesmart.plans.measures import evaluate
+from salesmart.plans.star import Star, summed_sales
 from salesmart.session import work_folder, written
+from tests.builders import agent, sale, write_tables
 from tests.helpers import normalised
 
 
@@ -29,3 +31,15 @@ def test_refresh_writes_every_dataset_for_every_role(spark, sf0001):
         alone = build(kept)
         found = spark.read.parquet(os.path.join(root, name)).where("role_name = 'Norte'").select(*alone.columns)
         assert normalised(found.collect()) == normalised(alone.collect()), name
+
+
+def test_measures_read_summed_sales_that_have_their_columns(spark):
+    star = Star.from_raw(spark, write_tables(spark, [
+        sale("S1", "2024-01-02", 10), sale("S2", "2024-01-02", 20, quantity=3), sale("S3", "2024-01-02", 5, status="Anulada")],
+        agents=[agent("A1")]))
+    none = star.sales.where("sale_id IS NULL")
+    summed = star.with_sales(none, summed=(summed_sales(star.sales, "sale_date", "agent_id"),))
+    measures = ["revenue", "transactions", "units_sold", "cancellation_rate"]
+    found = evaluate(summed, measures, by=["agent_name", "year"]).collect()
+    assert found == evaluate(star, measures, by=["agent_name", "year"]).collect() and found[0].transactions == 2
+    assert evaluate(summed, ["revenue"], by=["category"]).count() == 0  # these sums have no products
